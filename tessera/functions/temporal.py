@@ -55,12 +55,12 @@ def format_date(c: ColumnOrName) -> Column:
 def date_from_parts(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """Date from three text or numeric columns; an impossible date gives NULL."""
     text = F.concat_ws("-", _col(year).cast("string"), _col(month).cast("string"), _col(day).cast("string"))
-    return F.try_to_date(text, F.lit("y-M-d"))
+    return F.try_to_date(text, "y-M-d")
 
 
 def parse_date(c: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to date; unparsable text gives NULL."""
-    return F.try_to_date(_col(c), F.lit(fmt))
+    return F.try_to_date(_col(c), fmt)
 
 
 def parse_timestamp(c: ColumnOrName, fmt: str | None = None) -> Column:
