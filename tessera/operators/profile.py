@@ -118,8 +118,8 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for s in stats[1:]:
         base = base.unionByName(s)
     quart = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
-    wide = quart.groupBy("column").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("value"))
-    wide = wide.select("column", F.col("0.25").alias("p25"), F.col("0.5").alias("p50"), F.col("0.75").alias("p75"))
+    wide = quart.groupBy("column").agg(*[F.max(F.when(F.col("q") == q, F.col("value"))).alias(name)
+                                         for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
     return base.join(wide, "column", "left").select(
         "column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
