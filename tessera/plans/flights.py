@@ -368,3 +368,78 @@ def flight_key_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_delay_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_delay_quantiles(_records(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, over the raw tables registered under their names) ------
+
+_STRIP_SQL = "regexp_replace({c}, '^[\\s\\x{{00a0}}]+|[\\s\\x{{00a0}}]+$', '', 'g')"
+
+CLEAN_AIRCRAFT_SQL = """WITH s AS (SELECT """ + ", ".join(
+    _STRIP_SQL.format(c=c) + f" AS {c}" for c in AIRCRAFT_COLUMNS) + """ FROM aircraft_registry)
+SELECT n_number, serial_number, mfr_model_code, eng_mfr_code, year_mfr,
+  CASE type_aircraft """ + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in AIRCRAFT_TYPES.items()) + """ END AS type_aircraft,
+  CASE type_engine """ + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in ENGINE_TYPES.items()) + """ END AS type_engine
+FROM s WHERE type_aircraft IN (""" + ", ".join(f"'{k}'" for k in AIRCRAFT_TYPES) + """)
+  AND type_engine IN (""" + ", ".join(f"'{k}'" for k in ENGINE_TYPES) + """)
+  AND year_mfr NOT IN ('', '0', '195', '196', '197', '199')
+  AND n_number IS NOT NULL AND serial_number IS NOT NULL AND mfr_model_code IS NOT NULL
+  AND eng_mfr_code IS NOT NULL AND year_mfr IS NOT NULL"""
+
+DIM_AIRCRAFT_SQL = f"""SELECT DISTINCT n_number, serial_number, mfr_model_code AS aircraft_mfr_model_code,
+       eng_mfr_code AS engine_mfr_code FROM ({CLEAN_AIRCRAFT_SQL})"""
+
+CLEAN_AIRPORTS_SQL = "SELECT * FROM airports WHERE iata <> '\\N' AND country = 'United States'"
+
+DIM_AIRPORTS_SQL = f"""SELECT DISTINCT iata AS iata_airport_code, name AS airport_name, city, latitude, longitude,
+       altitude FROM ({CLEAN_AIRPORTS_SQL})"""
+
+DIM_AIRLINES_SQL = "SELECT DISTINCT iata_code AS iata_airline_code, airline AS airline_name FROM airlines"
+
+_DATES_SQL = ("SELECT DISTINCT TRY_CAST(YEAR || '-' || lpad(MONTH, 2, '0') || '-' || lpad(DAY, 2, '0') AS DATE) "
+              "AS date FROM flight_records")
+
+DIM_FLIGHT_DATES_SQL = f"""SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day, CAST(dayofweek(date) AS INTEGER) AS weekday
+FROM ({_DATES_SQL}) WHERE date IS NOT NULL"""
+
+MISSING_FLIGHT_DATES_SQL = f"""SELECT CAST(d AS DATE) AS date
+FROM generate_series(DATE '2015-01-01', DATE '2015-12-31', INTERVAL 1 DAY) g(d)
+WHERE CAST(d AS DATE) NOT IN (SELECT date FROM ({_DATES_SQL}) WHERE date IS NOT NULL)"""
+
+DIM_CLOCK_TIMES_SQL = """WITH t AS (""" + " UNION ".join(
+    f"SELECT substr({c}, 1, 2) || ':' || substr({c}, 3, 2) AS time FROM flight_records WHERE {c} IS NOT NULL"
+    for c in CLOCKS) + """)
+SELECT DISTINCT time, substr(time, 1, 2) AS hour, substr(time, 4, 2) AS minute FROM t WHERE time <> ''"""
+
+AIRLINE_VALUE_COUNTS_SQL = """SELECT AIRLINE AS airline, count(*) AS flights FROM flight_records
+WHERE AIRLINE IS NOT NULL GROUP BY AIRLINE"""
+
+AIRCRAFT_REPEATED_KEYS_SQL = """WITH m AS (SELECT regexp_replace(n_number, '^\\s+|\\s+$', '', 'g') AS mark,
+       count(*) AS n FROM aircraft_registry GROUP BY 1)
+SELECT sum(n) AS rows, count(mark) AS marks, sum(n - 1) AS repeated_rows FROM m"""
+
+FLIGHT_DUPLICATE_ROWS_SQL = """SELECT count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM flight_records))
+       AS distinct_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flight_records)) AS duplicate_rows
+FROM flight_records"""
+
+CANCELLED_BUT_ARRIVED_SQL = """SELECT YEAR, MONTH, DAY, AIRLINE, FLIGHT_NUMBER, SCHEDULED_DEPARTURE,
+       CANCELLATION_REASON, ARRIVAL_TIME FROM flight_records WHERE CANCELLED = '1' AND ARRIVAL_TIME IS NOT NULL"""
+
+FLIGHT_KEY_DUPLICATES_SQL = """SELECT YEAR, MONTH, DAY, AIRLINE, FLIGHT_NUMBER, SCHEDULED_DEPARTURE, count(*) AS rows
+FROM flight_records GROUP BY ALL HAVING count(*) > 1"""
+
+ORACLES = {
+    "clean_aircraft": CLEAN_AIRCRAFT_SQL,
+    "dim_aircraft": DIM_AIRCRAFT_SQL,
+    "clean_airports": CLEAN_AIRPORTS_SQL,
+    "dim_airports": DIM_AIRPORTS_SQL,
+    "dim_airlines": DIM_AIRLINES_SQL,
+    "dim_flight_dates": DIM_FLIGHT_DATES_SQL,
+    "missing_flight_dates": MISSING_FLIGHT_DATES_SQL,
+    "dim_clock_times": DIM_CLOCK_TIMES_SQL,
+    "airline_value_counts": AIRLINE_VALUE_COUNTS_SQL,
+    "aircraft_repeated_keys": AIRCRAFT_REPEATED_KEYS_SQL,
+    "flight_duplicate_rows": FLIGHT_DUPLICATE_ROWS_SQL,
+    "cancelled_but_arrived": CANCELLED_BUT_ARRIVED_SQL,
+    "flight_key_duplicates": FLIGHT_KEY_DUPLICATES_SQL,
+}

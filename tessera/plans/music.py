@@ -399,3 +399,82 @@ def log_file_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_song_listeners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, _ = _inputs(spark, tables_dir)
     return approx_song_listeners(log)
+
+
+# Reference SQL (DuckDB dialect, over the raw tables registered under their names) ------
+
+_PLAYS_SQL = "plays AS (SELECT * FROM play_log WHERE page = 'NextSong')"
+_FACT_SQL = (_PLAYS_SQL + ", fact AS (SELECT p.level, c.song_id, c.artist_id FROM plays p JOIN song_catalog c "
+             "ON p.song = c.title AND p.artist = c.artist_name AND p.length = c.duration)")
+_USER_ID_SQL = ("CASE WHEN regexp_full_match(trim(userId), '[+-]?[0-9]+') THEN TRY_CAST(trim(userId) AS INTEGER) END")
+
+TOP_SONGS_SQL = f"""WITH {_FACT_SQL}
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, song_id NULLS FIRST) AS INTEGER) AS rank, song_id,
+       count(*) AS plays
+FROM fact GROUP BY song_id ORDER BY plays DESC, song_id NULLS FIRST LIMIT 10"""
+
+TOP_ARTISTS_SQL = f"""WITH {_FACT_SQL}
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, artist_id NULLS FIRST) AS INTEGER) AS rank, artist_id,
+       count(*) AS plays
+FROM fact GROUP BY artist_id ORDER BY plays DESC, artist_id NULLS FIRST LIMIT 10"""
+
+PLAYS_BY_LEVEL_SQL = f"WITH {_FACT_SQL} SELECT level, count(*) AS plays FROM fact GROUP BY level"
+
+PLAYS_BY_LEVEL_SONG_SQL = f"WITH {_FACT_SQL} SELECT level, song_id, count(*) AS plays FROM fact GROUP BY level, song_id"
+
+DIM_SONGS_SQL = """SELECT DISTINCT song_id, title, artist_id, CAST(year AS INTEGER) AS year, duration
+FROM song_catalog WHERE song_id IS NOT NULL"""
+
+DIM_ARTISTS_SQL = """SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM song_catalog WHERE artist_id IS NOT NULL"""
+
+USER_VERSIONS_SQL = f"""WITH {_PLAYS_SQL}, u AS (SELECT {_USER_ID_SQL} AS user_id, firstName AS first_name,
+       lastName AS last_name, gender, level FROM plays)
+SELECT DISTINCT * FROM u WHERE user_id IS NOT NULL"""
+
+DIM_USERS_SQL = f"""WITH {_PLAYS_SQL}, u AS (SELECT {_USER_ID_SQL} AS user_id, firstName AS first_name,
+       lastName AS last_name, gender, level, ts, sessionId, itemInSession FROM plays)
+SELECT DISTINCT user_id, first_name, last_name, gender, level FROM (
+  SELECT *, rank() OVER (PARTITION BY user_id ORDER BY ts DESC, sessionId DESC, itemInSession DESC) AS r
+  FROM u WHERE user_id IS NOT NULL) WHERE r = 1"""
+
+DIM_TIME_SQL = f"""WITH {_PLAYS_SQL}, s AS (SELECT DISTINCT make_timestamp(CAST(floor(ts / 1000) AS BIGINT) * 1000000)
+       AS start_time FROM plays)
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) AS INTEGER) AS weekday FROM s"""
+
+LOG_FILE_MANIFEST_SQL = """SELECT file_path, 'log' AS source, count(*) AS records FROM play_log GROUP BY file_path
+UNION ALL SELECT file_path, 'song' AS source, count(*) AS records FROM song_catalog GROUP BY file_path"""
+
+PLAY_KEY_COLLISIONS_SQL = f"""WITH {_PLAYS_SQL}, k AS (SELECT sessionId AS session_id,
+       make_timestamp(CAST(floor(ts / 1000) AS BIGINT) * 1000000) AS start_time FROM plays)
+SELECT md5(CAST(session_id AS VARCHAR) || strftime(start_time, '%Y-%m-%d %H:%M:%S')) AS songplay_id, session_id,
+       start_time, count(*) AS plays
+FROM k GROUP BY ALL HAVING count(*) > 1"""
+
+MATCHED_PLAYS_SQL = f"""WITH {_PLAYS_SQL}, p AS (SELECT row_number() OVER () AS rid, * FROM plays),
+m AS (SELECT p.rid, min(c.song_id) AS song_id FROM p JOIN song_catalog c ON p.song = c.title
+      AND p.artist = c.artist_name AND p.length = c.duration WHERE c.song_id IS NOT NULL GROUP BY p.rid),
+a AS (SELECT m.rid, m.song_id, min(c.artist_id) AS artist_id FROM m JOIN p USING (rid) JOIN song_catalog c
+      ON p.song = c.title AND p.artist = c.artist_name AND p.length = c.duration AND c.song_id = m.song_id
+      GROUP BY m.rid, m.song_id)
+SELECT make_timestamp(p.ts * 1000) AS start_time, CAST(p.sessionId AS INTEGER) AS session_id,
+       CAST(p.itemInSession AS INTEGER) AS item_in_session, a.song_id, a.artist_id
+FROM p JOIN a USING (rid) WHERE a.artist_id IS NOT NULL"""
+
+ORACLES = {
+    "top_songs": TOP_SONGS_SQL,
+    "top_artists": TOP_ARTISTS_SQL,
+    "plays_by_level": PLAYS_BY_LEVEL_SQL,
+    "plays_by_level_song": PLAYS_BY_LEVEL_SONG_SQL,
+    "dim_songs": DIM_SONGS_SQL,
+    "dim_artists": DIM_ARTISTS_SQL,
+    "dim_users": DIM_USERS_SQL,
+    "user_versions": USER_VERSIONS_SQL,
+    "dim_time": DIM_TIME_SQL,
+    "log_file_manifest": LOG_FILE_MANIFEST_SQL,
+    "play_key_collisions": PLAY_KEY_COLLISIONS_SQL,
+    "matched_plays": MATCHED_PLAYS_SQL,
+}

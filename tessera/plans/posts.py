@@ -196,3 +196,54 @@ def latest_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive, _, _ = _inputs(spark, tables_dir)
     return post_sample(archive)
+
+
+# Reference SQL (DuckDB dialect, over the raw tables registered under their names) ------
+
+POST_KEY_CONFLICTS_SQL = """SELECT 'archive' AS source, tweet_id, count(*) AS rows FROM post_archive GROUP BY tweet_id
+HAVING count(*) > 1
+UNION ALL SELECT 'predictions', tweet_id, count(*) FROM image_predictions GROUP BY tweet_id HAVING count(*) > 1
+UNION ALL SELECT 'engagement', id, count(*) FROM post_engagement GROUP BY id HAVING count(*) > 1"""
+
+_MASTER_SQL = """WITH a AS (SELECT * FROM post_archive WHERE tweet_id IN
+      (SELECT tweet_id FROM post_archive GROUP BY 1 HAVING count(*) = 1)),
+p AS (SELECT * FROM image_predictions WHERE tweet_id IN
+      (SELECT tweet_id FROM image_predictions GROUP BY 1 HAVING count(*) = 1)),
+e AS (SELECT id AS tweet_id, retweet_count, favorite_count AS favourite_count FROM post_engagement WHERE id IN
+      (SELECT id FROM post_engagement GROUP BY 1 HAVING count(*) = 1)),
+m AS (SELECT * FROM a JOIN p USING (tweet_id) JOIN e USING (tweet_id)
+      WHERE retweeted_status_id IS NULL
+        AND NOT (p1_dog IS NOT DISTINCT FROM false AND p2_dog IS NOT DISTINCT FROM false
+                 AND p3_dog IS NOT DISTINCT FROM false))
+SELECT tweet_id, CASE WHEN name IN ('None', 'a', 'an', 'the') THEN NULL ELSE name END AS name,
+       CASE WHEN rating_denominator = 0 THEN NULL ELSE rating_numerator / rating_denominator END AS rating,
+       retweet_count, favourite_count FROM m"""
+
+TOP_DOG_NAMES_SQL = f"""WITH master AS ({_MASTER_SQL})
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, name) AS INTEGER) AS rank, name, count(*) AS posts
+FROM master WHERE name IS NOT NULL GROUP BY name ORDER BY posts DESC, name LIMIT 10"""
+
+FAVOURITES_ON_RETWEETS_FIT_SQL = f"""WITH master AS ({_MASTER_SQL})
+SELECT regr_slope(favourite_count, retweet_count) AS slope, regr_intercept(favourite_count, retweet_count)
+       AS intercept, regr_r2(favourite_count, retweet_count) AS r2, regr_count(favourite_count, retweet_count) AS n
+FROM master"""
+
+LATEST_POSTS_SQL = """SELECT CAST(row_number() OVER (ORDER BY ts DESC, tweet_id DESC) AS INTEGER) AS rank, tweet_id,
+       ts AS timestamp, text FROM (SELECT tweet_id, CAST(strptime(timestamp, '%Y-%m-%d %H:%M:%S %z') AS TIMESTAMP) AS ts,
+       text FROM post_archive) ORDER BY ts DESC, tweet_id DESC LIMIT 5"""
+
+ENGAGEMENT_SUMMARY_SQL = """SELECT 'retweet_count' AS "column", count(retweet_count) AS count,
+       avg(retweet_count) AS mean, stddev_samp(retweet_count) AS std, CAST(min(retweet_count) AS DOUBLE) AS min,
+       quantile_cont(retweet_count, 0.25) AS p25, quantile_cont(retweet_count, 0.5) AS p50,
+       quantile_cont(retweet_count, 0.75) AS p75, CAST(max(retweet_count) AS DOUBLE) AS max FROM post_engagement
+UNION ALL SELECT 'favorite_count', count(favorite_count), avg(favorite_count), stddev_samp(favorite_count),
+       min(favorite_count), quantile_cont(favorite_count, 0.25), quantile_cont(favorite_count, 0.5),
+       quantile_cont(favorite_count, 0.75), max(favorite_count) FROM post_engagement"""
+
+ORACLES = {
+    "post_key_conflicts": POST_KEY_CONFLICTS_SQL,
+    "top_dog_names": TOP_DOG_NAMES_SQL,
+    "favourites_on_retweets_fit": FAVOURITES_ON_RETWEETS_FIT_SQL,
+    "latest_posts": LATEST_POSTS_SQL,
+    "engagement_summary": ENGAGEMENT_SUMMARY_SQL,
+}

@@ -9,8 +9,17 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
+          "boolean": T.BooleanType(), "timestamp": T.TimestampType()}
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """``"name type, name type"`` to a StructType (usable before any session exists)."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name]))
+    return T.StructType(fields)
 
 
 # Music service -------------------------------------------------------------------------
