@@ -96,3 +96,28 @@ def test_hourly_stream_matches_batch_counts(spark, data_root, scratch):
     assert got["plays"].tolist() == exp["plays"].tolist()
     assert got["listeners"].tolist() == exp["listeners"].tolist()
     assert [pd.Timestamp(t) for t in got["window_start"]] == [pd.Timestamp(t) for t in exp["window_start"]]
+
+
+def test_user_table_jobs_match_whole_log_answers(spark, data_root):
+    from tessera.plans import users
+
+    tables = _tables(data_root)
+    log = read_table(spark, tables, "play_log")
+    first_seen = sorted(map(tuple, music.dim_users(log, "rowstore").collect()))
+    latest = sorted(map(tuple, music.dim_users(log, "warehouse").collect()))
+    assert sorted(map(tuple, users.users_insert_ignore_job(spark, tables).collect())) == first_seen
+    assert sorted(map(tuple, users.users_upsert_job(spark, tables).collect())) == latest
+    split = users.user_constraint_split_job(spark, tables)
+    accepted = split.where("status = 'accepted'").select(*music.USER_COLUMNS)
+    assert sorted(map(tuple, accepted.collect())) == latest
+    assert split.count() == music.plays(log).count()
+
+
+def test_play_ids_continue_dense_from_zero(spark, data_root):
+    from tessera.plans import users
+
+    got = users.play_ids_continue_job(spark, _tables(data_root)).toPandas()
+    assert sorted(got["play_id"]) == list(range(len(got)))
+    ordered = got.sort_values("play_id")
+    keys = list(zip(ordered["ts"], ordered["session_id"], ordered["item_in_session"]))
+    assert keys == sorted(keys)
