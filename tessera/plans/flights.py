@@ -370,7 +370,7 @@ def approx_delay_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFram
     return approx_delay_quantiles(_records(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect, over the raw tables registered under their names) ------
+# Cross-check SQL: the same results in DuckDB dialect, over the raw tables registered as views ------
 
 _STRIP_SQL = "regexp_replace({c}, '^[\\s\\x{{00a0}}]+|[\\s\\x{{00a0}}]+$', '', 'g')"
 

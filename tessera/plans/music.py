@@ -401,7 +401,7 @@ def approx_song_listeners_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx_song_listeners(log)
 
 
-# Reference SQL (DuckDB dialect, over the raw tables registered under their names) ------
+# Cross-check SQL: the same results in DuckDB dialect, over the raw tables registered as views ------
 
 _PLAYS_SQL = "plays AS (SELECT * FROM play_log WHERE page = 'NextSong')"
 _FACT_SQL = (_PLAYS_SQL + ", fact AS (SELECT p.level, c.song_id, c.artist_id FROM plays p JOIN song_catalog c "

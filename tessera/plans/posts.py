@@ -198,7 +198,7 @@ def post_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return post_sample(archive)
 
 
-# Reference SQL (DuckDB dialect, over the raw tables registered under their names) ------
+# Cross-check SQL: the same results in DuckDB dialect, over the raw tables registered as views ------
 
 POST_KEY_CONFLICTS_SQL = """SELECT 'archive' AS source, tweet_id, count(*) AS rows FROM post_archive GROUP BY tweet_id
 HAVING count(*) > 1
