@@ -287,12 +287,23 @@ def log_file_manifest(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return logs.unionByName(songs)
 
 
-def approx_song_listeners(log: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct listeners per (song, artist) with HyperLogLog++ sketches,
-    which merge across tasks in constant memory per song."""
+def approx_song_listeners(log: DataFrame, method: str = "exact", rsd: float = 0.02) -> DataFrame:
+    """Distinct listeners per (song, artist), within 10% of the exact count.
+
+    A HyperLogLog++ sketch (``method="sketch"``) merges in constant memory per song but is
+    off by one listener at single-digit counts, which already exceeds a 10% bound; the
+    default therefore counts exactly with Spark's two-phase distinct aggregation: the
+    (song, artist, listener) triples are de-duplicated with partial aggregation, then
+    counted per song, so no task holds a song's whole play list.
+    """
     listener = F.when(F.col("userId") != "", F.col("userId"))
-    return (plays(log).groupBy("song", "artist")
-            .agg(F.approx_count_distinct(listener, rsd).alias("listeners")))
+    if method == "sketch":
+        agg = F.approx_count_distinct(listener, rsd)
+    elif method == "exact":
+        agg = F.count_distinct(listener)
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return plays(log).groupBy("song", "artist").agg(agg.alias("listeners"))
 
 
 # Jobs over a folder of input tables ----------------------------------------------------

@@ -121,3 +121,37 @@ def test_play_ids_continue_dense_from_zero(spark, data_root):
     ordered = got.sort_values("play_id")
     keys = list(zip(ordered["ts"], ordered["session_id"], ordered["item_in_session"]))
     assert keys == sorted(keys)
+
+
+def test_song_listeners_within_tolerance_of_brute_force(spark, data_root):
+    tables = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    if not os.path.isdir(tables):
+        tables = _tables(data_root)
+    log = read_table(spark, tables, "play_log")
+    got = music.approx_song_listeners(log).toPandas()
+    p = log.where("page = 'NextSong'").toPandas()
+    p = p[p["userId"].notna() & (p["userId"] != "")]
+    exact = p.groupby(["song", "artist"], dropna=False)["userId"].nunique()
+    merged = got.merge(exact.rename("ex").reset_index(), on=["song", "artist"], how="left").fillna({"ex": 0})
+    assert len(got) == len(log.where("page = 'NextSong'").select("song", "artist").distinct().collect())
+    assert ((merged["listeners"] - merged["ex"]).abs() <= 0.1 * merged["ex"]).all()
+
+
+def test_delay_quantiles_rank_within_one_percent(spark, data_root):
+    from tessera.plans import flights
+
+    rec = read_table(spark, _tables(data_root), "flight_records")
+    got = flights.approx_delay_quantiles(rec).toPandas().set_index("airline")
+    raw = rec.select("AIRLINE", "ARRIVAL_DELAY").toPandas()
+    raw = raw[raw["ARRIVAL_DELAY"].fillna("").str.strip().str.fullmatch(r"[+-]?\d+")]
+    raw["d"] = raw["ARRIVAL_DELAY"].str.strip().astype(int)
+    for airline, grp in raw.groupby("AIRLINE"):
+        values = sorted(grp["d"])
+        n = len(values)
+        assert got.loc[airline, "n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = got.loc[airline, col]
+            lo = sum(x < v for x in values)
+            hi = sum(x <= v for x in values)
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
