@@ -71,15 +71,17 @@ def conform(df: DataFrame, schema: T.StructType, strict: bool = False) -> DataFr
 
 
 def patch_by_key(df: DataFrame, key: str, patches: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Overwrite chosen cells for chosen keys from a patch table (one row per key)."""
+    """Overwrite chosen cells for chosen keys from a patch table (one row per key).
+
+    A patched integer column is widened to double, so fractional corrections fit.
+    """
     renamed = patches.select(F.col(key), *[F.col(c).alias(f"__patch_{c}") for c in columns])
     joined = df.join(renamed, on=key, how="left")
     out = []
     for c in df.columns:
-        if c in columns:
-            out.append(F.coalesce(F.col(f"__patch_{c}"), F.col(c)).cast(df.schema[c].dataType).alias(c)
-                       if not isinstance(df.schema[c].dataType, T.IntegralType)
-                       else F.coalesce(F.col(f"__patch_{c}").cast("double"), F.col(c).cast("double")).alias(c))
-        else:
+        if c not in columns:
             out.append(F.col(c))
+            continue
+        target = T.DoubleType() if isinstance(df.schema[c].dataType, T.IntegralType) else df.schema[c].dataType
+        out.append(F.coalesce(F.col(f"__patch_{c}").cast(target), F.col(c).cast(target)).alias(c))
     return joined.select(*out)

@@ -190,8 +190,7 @@ def build_music_star(spark: SparkSession, log: DataFrame, catalog: DataFrame, ou
         if variant == "lake" and name == "songs":
             write_partitioned(df, paths[name], ["year", "artist_id"], spread=["song_id"])
         elif variant == "lake" and name in ("time", "songplays"):
-            frame = df if name == "songplays" else df
-            write_partitioned(frame, paths[name], ["year", "month"], spread=["start_time"])
+            write_partitioned(df, paths[name], ["year", "month"], spread=["start_time"])
         else:
             write_parquet(df, paths[name])
     return paths
