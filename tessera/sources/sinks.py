@@ -15,8 +15,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def _write_tasks(df: DataFrame, tasks: int | None) -> int:
+    # An explicit count: adaptive execution would otherwise merge a small-in-bytes input
+    # into one task, which then writes every output folder alone.
+    return tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], spread: Sequence[str] = (),
-                      mode: str = "overwrite", dynamic: bool = False) -> None:
+                      mode: str = "overwrite", dynamic: bool = False, tasks: int | None = None) -> None:
     """Parquet partitioned into ``by=value`` folders.
 
     Rows are range-partitioned on the partition columns followed by ``spread`` columns,
@@ -25,7 +31,8 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], spread: Seque
     ``dynamic`` replaces only the folders present in ``df``.
     """
     spread_cols = list(spread)
-    shaped = df.repartitionByRange(*[F.col(c) for c in [*by, *spread_cols]]).sortWithinPartitions(*by)
+    shaped = (df.repartitionByRange(_write_tasks(df, tasks), *[F.col(c) for c in [*by, *spread_cols]])
+              .sortWithinPartitions(*by))
     writer = shaped.write.mode(mode).partitionBy(*by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -109,7 +116,7 @@ def upsert(spark: SparkSession, root: str, batch: DataFrame, key: Sequence[str],
 
 
 def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str], clustering: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", tasks: int | None = None) -> None:
     """Store a copy laid out for lookups by ``partition_key`` (then ``clustering``).
 
     Rows are range-partitioned and sorted by the full key, so each file covers a narrow
@@ -117,7 +124,8 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str], clusteri
     and row group.  A partition key holding many rows spreads over several files.
     """
     keys = [*partition_key, *clustering]
-    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
+    (df.repartitionByRange(_write_tasks(df, tasks), *keys).sortWithinPartitions(*keys)
+     .write.mode(mode).parquet(path))
 
 
 def write_sorted(df: DataFrame, path: str, sort_key: Sequence[str], mode: str = "overwrite") -> None:
