@@ -25,7 +25,8 @@ from tessera.operators.quality import (
     QualityCheckError,
 )
 from tessera.operators.relational import drop_columns, drop_null_rows, filter_not_in
-from tessera.schemas import FLIGHT_COLUMNS
+from tessera.schemas import AIRCRAFT_REGISTRY, AIRLINES, AIRPORTS, FLIGHT_COLUMNS, FLIGHT_RECORDS
+from tessera.sources.files import stage_csv_positional
 from tessera.session import configure, work_dir
 from tessera.sources.sinks import write_parquet, write_sorted
 from tessera.sources.tables import read_table
@@ -69,6 +70,21 @@ SORT_KEYS = {"flights": ["flight_id"], "aircraft": ["n_number"], "airlines": ["i
              "airports": ["iata_airport_code"], "date": ["date"], "time": ["time"]}
 
 
+# Raw files -----------------------------------------------------------------------------
+
+def read_flight_files(spark: SparkSession, flights: str, aircraft: str, airports: str, airlines: str,
+                      airports_encoding: str = "ISO-8859-1") -> dict[str, DataFrame]:
+    """The four raw CSV inputs with headers, every field as text bound by position to the
+    declared columns; the airport list is read in its Latin-1 encoding."""
+    return {
+        "flight_records": stage_csv_positional(spark, flights, FLIGHT_RECORDS),
+        "aircraft_registry": stage_csv_positional(spark, aircraft, AIRCRAFT_REGISTRY),
+        "airports": (spark.read.schema(AIRPORTS).option("header", True).option("escape", '"')
+                     .option("encoding", airports_encoding).csv(airports)),
+        "airlines": stage_csv_positional(spark, airlines, AIRLINES),
+    }
+
+
 # Cleaning ------------------------------------------------------------------------------
 
 def clean_aircraft(raw: DataFrame) -> DataFrame:

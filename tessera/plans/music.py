@@ -27,7 +27,9 @@ from tessera.operators.joins import join_inner, join_rounded, lookup_first
 from tessera.operators.keys import first_per_key, latest_per_key, row_ids, sequence_id
 from tessera.operators.ordering import top_k
 from tessera.operators.quality import check_not_null, combine, enforce
+from tessera.schemas import PLAY_LOG, SONG_CATALOG
 from tessera.session import configure, work_dir
+from tessera.sources.files import scan_json_tree
 from tessera.sources.sinks import write_parquet, write_partitioned
 from tessera.sources.tables import read_table
 
@@ -60,6 +62,14 @@ def start_time(variant: str) -> Column:
     return from_epoch_ms("ts") if variant in ("lake", "rowstore") else from_epoch_ms_truncated("ts")
 
 
+def read_music_files(spark: SparkSession, song_root: str, log_root: str) -> tuple[DataFrame, DataFrame]:
+    """(play log, song catalogue) from trees of JSON-lines files, any depth, declared schemas.
+
+    ``file_path`` holds each record's path below its root (``log_data/2018/11/...``).
+    """
+    return scan_json_tree(spark, log_root, PLAY_LOG), scan_json_tree(spark, song_root, SONG_CATALOG)
+
+
 def stage_log(log: DataFrame) -> DataFrame:
     """Staged play log: every row and column kept, ``userId`` converted leniently to bigint."""
     return log.select(*[parse_integer("userId", "bigint").alias("userId") if c == "userId" else F.col(c)

@@ -18,6 +18,7 @@ from tessera.operators import profile
 from tessera.operators.joins import unique_rows_by_key
 from tessera.operators.ordering import sample_rows, top_k
 from tessera.operators.relational import drop_all_false, patch_by_key
+from tessera.schemas import IMAGE_PREDICTIONS, POST_ARCHIVE, POST_ENGAGEMENT
 from tessera.session import configure
 from tessera.sources.tables import read_table
 
@@ -29,6 +30,17 @@ MASTER_COLUMNS = ["tweet_id", "timestamp", "text", "name", "dog_stage", "rating_
                   "rating", "img_num", "breed", "retweet_count", "favourite_count"]
 
 
+def read_post_files(spark: SparkSession, archive_csv: str, predictions_tsv: str,
+                    engagement_json: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three raw inputs with declared fields: the archive as CSV (quoted text may span
+    lines), the predictions as TSV and the engagement as JSON lines."""
+    archive = (spark.read.schema(POST_ARCHIVE).option("header", True).option("multiLine", True)
+               .option("escape", '"').csv(archive_csv))
+    predictions = spark.read.schema(IMAGE_PREDICTIONS).option("header", True).option("sep", "\t").csv(predictions_tsv)
+    engagement = spark.read.schema(POST_ENGAGEMENT).json(engagement_json)
+    return archive, predictions, engagement
+
+
 def key_conflicts(archive: DataFrame, predictions: DataFrame, engagement: DataFrame) -> DataFrame:
     """Every id repeated within an input, with the input's name and the count."""
     out = []
