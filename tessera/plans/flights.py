@@ -444,7 +444,36 @@ CANCELLED_BUT_ARRIVED_SQL = """SELECT YEAR, MONTH, DAY, AIRLINE, FLIGHT_NUMBER,
 FLIGHT_KEY_DUPLICATES_SQL = """SELECT YEAR, MONTH, DAY, AIRLINE, FLIGHT_NUMBER, SCHEDULED_DEPARTURE, count(*) AS rows
 FROM flight_records GROUP BY ALL HAVING count(*) > 1"""
 
+_CLOCK_SQL = "coalesce(substr({c}, 1, 2) || ':' || substr({c}, 3, 2), '')"
+
+CLEAN_FLIGHTS_SQL = """SELECT strftime(TRY_CAST(YEAR || '-' || lpad(MONTH, 2, '0') || '-' || lpad(DAY, 2, '0') AS DATE),
+       '%Y-%m-%d') AS date, AIRLINE AS airline, FLIGHT_NUMBER AS flight_number, substr(TAIL_NUMBER, 2, 5) AS n_number,
+       ORIGIN_AIRPORT AS origin_airport, DESTINATION_AIRPORT AS destination_airport, """ + \
+    _CLOCK_SQL.format(c="SCHEDULED_DEPARTURE") + " AS sched_dep, " + _CLOCK_SQL.format(c="DEPARTURE_TIME") + \
+    """ AS dep_time, DEPARTURE_DELAY AS departure_delay, TAXI_OUT AS taxi_out, """ + \
+    _CLOCK_SQL.format(c="WHEELS_OFF") + """ AS wheels_off, SCHEDULED_TIME AS scheduled_time,
+       ELAPSED_TIME AS elapsed_time, AIR_TIME AS air_time, DISTANCE AS distance, """ + \
+    _CLOCK_SQL.format(c="WHEELS_ON") + " AS wheels_on, TAXI_IN AS taxi_in, " + \
+    _CLOCK_SQL.format(c="SCHEDULED_ARRIVAL") + " AS sched_arr, " + _CLOCK_SQL.format(c="ARRIVAL_TIME") + \
+    """ AS arr_time, ARRIVAL_DELAY AS arrival_delay, DIVERTED AS diverted, CANCELLED AS cancelled,
+       CASE CANCELLATION_REASON """ + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in CANCELLATION_REASONS.items()) + \
+    """ ELSE CANCELLATION_REASON END AS cancellation_reason FROM flight_records"""
+
+FLIGHT_SCHEMA_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS \"column\", 'string' AS type, count({c}) AS non_null "
+    f"FROM flight_records" for i, c in enumerate(FLIGHT_COLUMNS))
+
+FLIGHT_NULL_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) - count({c}) AS nulls FROM flight_records" for c in FLIGHT_COLUMNS)
+
+FLIGHT_DISTINCT_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(DISTINCT {c}) AS distinct_values FROM flight_records" for c in FLIGHT_COLUMNS)
+
 ORACLES = {
+    "clean_flights": CLEAN_FLIGHTS_SQL,
+    "flight_schema_profile": FLIGHT_SCHEMA_PROFILE_SQL,
+    "flight_null_profile": FLIGHT_NULL_PROFILE_SQL,
+    "flight_distinct_profile": FLIGHT_DISTINCT_PROFILE_SQL,
     "clean_aircraft": CLEAN_AIRCRAFT_SQL,
     "dim_aircraft": DIM_AIRCRAFT_SQL,
     "clean_airports": CLEAN_AIRPORTS_SQL,

@@ -484,7 +484,13 @@ SELECT make_timestamp(p.ts * 1000) AS start_time, CAST(p.sessionId AS INTEGER) A
        CAST(p.itemInSession AS INTEGER) AS item_in_session, a.song_id, a.artist_id
 FROM p JOIN a USING (rid) WHERE a.artist_id IS NOT NULL"""
 
+STAGED_LOG_EVENTS_SQL = """SELECT artist, auth, firstName, gender, itemInSession, lastName, length, level, location,
+       method, page, registration, sessionId, song, status, ts, userAgent,
+       CASE WHEN regexp_full_match(trim(userId), '[+-]?[0-9]+') THEN TRY_CAST(trim(userId) AS BIGINT) END AS userId,
+       file_path FROM play_log"""
+
 ORACLES = {
+    "staged_log_events": STAGED_LOG_EVENTS_SQL,
     "top_songs": TOP_SONGS_SQL,
     "top_artists": TOP_ARTISTS_SQL,
     "plays_by_level": PLAYS_BY_LEVEL_SQL,

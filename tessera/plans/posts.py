@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import first_flagged, merge_labels, normalize_label, nullify, parse_timestamp, ratio
 from tessera.operators import profile
@@ -93,8 +94,11 @@ def top_dog_names(master: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _breeds(master: DataFrame, metric, name: str, k: int) -> DataFrame:
+    """Top ``k`` breeds by a metric, ties by breed.  A floating metric is compared rounded to
+    nine places, so equal means that differ only by summation order still tie."""
     stats = master.where(F.col("breed").isNotNull()).groupBy("breed").agg(metric.alias(name))
-    return top_k(stats, [F.col(name).desc_nulls_last(), F.col("breed").asc()], k).select(
+    key = F.round(F.col(name), 9) if isinstance(stats.schema[name].dataType, T.DoubleType) else F.col(name)
+    return top_k(stats, [key.desc_nulls_last(), F.col("breed").asc()], k).select(
         F.col("rank").cast("int"), "breed", name)
 
 
@@ -227,8 +231,16 @@ m AS (SELECT * FROM a JOIN p USING (tweet_id) JOIN e USING (tweet_id)
       WHERE retweeted_status_id IS NULL
         AND NOT (p1_dog IS NOT DISTINCT FROM false AND p2_dog IS NOT DISTINCT FROM false
                  AND p3_dog IS NOT DISTINCT FROM false))
-SELECT tweet_id, CASE WHEN name IN ('None', 'a', 'an', 'the') THEN NULL ELSE name END AS name,
+SELECT tweet_id, CAST(strptime(timestamp, '%Y-%m-%d %H:%M:%S %z') AS TIMESTAMP) AS timestamp, text,
+       CASE WHEN name IN ('None', 'a', 'an', 'the') THEN NULL ELSE name END AS name,
+       NULLIF(concat_ws(', ', NULLIF(doggo, 'None'), NULLIF(floofer, 'None'), NULLIF(pupper, 'None'),
+                        NULLIF(puppo, 'None')), '') AS dog_stage,
+       CAST(rating_numerator AS DOUBLE) AS rating_numerator, rating_denominator,
        CASE WHEN rating_denominator = 0 THEN NULL ELSE rating_numerator / rating_denominator END AS rating,
+       CAST(img_num AS SMALLINT) AS img_num,
+       array_to_string(list_transform(regexp_extract_all(replace(
+         CASE WHEN p1_dog THEN p1 WHEN NOT p1_dog THEN (CASE WHEN p2_dog THEN p2 WHEN NOT p2_dog THEN p3 END) END,
+         '-', '_'), '(\\pL+|\\PL+)'), lambda x: upper(x[1]) || lower(x[2:])), '') AS breed,
        retweet_count, favourite_count FROM m"""
 
 TOP_DOG_NAMES_SQL = f"""WITH master AS ({_MASTER_SQL})
@@ -252,7 +264,40 @@ UNION ALL SELECT 'favorite_count', count(favorite_count), avg(favorite_count), s
        min(favorite_count), quantile_cont(favorite_count, 0.25), quantile_cont(favorite_count, 0.5),
        quantile_cont(favorite_count, 0.75), max(favorite_count) FROM post_engagement"""
 
+POSTS_MASTER_SQL = _MASTER_SQL
+
+
+def _breed_rank_sql(metric: str, name: str, order: str | None = None) -> str:
+    order = order or metric
+    return f"""WITH master AS ({_MASTER_SQL})
+SELECT CAST(row_number() OVER (ORDER BY {order} DESC NULLS LAST, breed) AS INTEGER) AS rank, breed, {metric} AS {name}
+FROM master WHERE breed IS NOT NULL GROUP BY breed ORDER BY {order} DESC NULLS LAST, breed LIMIT 10"""
+
+
+TOP_BREEDS_BY_RATING_SQL = _breed_rank_sql("avg(rating)", "mean_rating", "round(avg(rating), 9)")
+TOP_BREEDS_BY_RETWEETS_SQL = _breed_rank_sql("CAST(coalesce(sum(retweet_count), 0) AS BIGINT)", "retweets")
+TOP_BREEDS_BY_FAVOURITES_SQL = _breed_rank_sql("CAST(coalesce(sum(favourite_count), 0) AS BIGINT)", "favourites")
+
+_METRICS = ["retweet_count", "favourite_count", "rating"]
+ENGAGEMENT_CORRELATIONS_SQL = f"WITH master AS ({_MASTER_SQL})\n" + "\nUNION ALL ".join(
+    f"SELECT '{x}' AS x, '{y}' AS y, regr_sxy({y}, {x}) / NULLIF(sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})), 0) "
+    f"AS r FROM master" for x in _METRICS for y in _METRICS)
+
+FAVOURITE_HISTOGRAM_SQL = f"""WITH master AS ({_MASTER_SQL}),
+b AS (SELECT min(favourite_count) AS lo, max(favourite_count) AS hi FROM master),
+c AS (SELECT CASE WHEN b.hi = b.lo THEN 1 ELSE least(CAST(floor((favourite_count - b.lo) / ((b.hi - b.lo) / 20.0))
+                  AS INTEGER) + 1, 20) END AS bin, count(*) AS posts FROM master, b GROUP BY 1)
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * (b.hi - b.lo) / 20.0 AS lower,
+       b.lo + g.bin * (b.hi - b.lo) / 20.0 AS upper, coalesce(c.posts, 0) AS posts
+FROM (SELECT range AS bin FROM range(1, 21)) g, b LEFT JOIN c ON c.bin = g.bin"""
+
 ORACLES = {
+    "posts_master": POSTS_MASTER_SQL,
+    "top_breeds_by_rating": TOP_BREEDS_BY_RATING_SQL,
+    "top_breeds_by_retweets": TOP_BREEDS_BY_RETWEETS_SQL,
+    "top_breeds_by_favourites": TOP_BREEDS_BY_FAVOURITES_SQL,
+    "engagement_correlations": ENGAGEMENT_CORRELATIONS_SQL,
+    "favourite_histogram": FAVOURITE_HISTOGRAM_SQL,
     "post_key_conflicts": POST_KEY_CONFLICTS_SQL,
     "top_dog_names": TOP_DOG_NAMES_SQL,
     "favourites_on_retweets_fit": FAVOURITES_ON_RETWEETS_FIT_SQL,

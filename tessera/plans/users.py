@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.keys import first_per_key, identity_id, latest_per_key, sequence_id
 from tessera.operators.quality import enforce_constraints
-from tessera.plans.music import PLAY_ORDER, USER_COLUMNS, plays, user_id, user_rows
+from tessera.plans.music import DIM_USERS_SQL, PLAY_ORDER, USER_COLUMNS, plays, user_id, user_rows
 from tessera.session import configure, work_dir
 from tessera.sources.files import select_run_dates
 from tessera.sources.sinks import insert_ignore, read_current, upsert, write_parquet, write_version
@@ -112,3 +112,19 @@ def play_ids_continue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_events_for_date_job(spark: SparkSession, tables_dir: str, run_date: date = date(2018, 11, 12)) -> DataFrame:
     return log_events_for_date(_log(spark, tables_dir), run_date)
+
+
+# Cross-check SQL: the same results in DuckDB dialect, over the raw tables registered as views ------
+
+LOG_EVENTS_FOR_DATE_SQL = "SELECT * FROM play_log WHERE starts_with(file_path, 'log_data/2018/11/2018-11-12')"
+
+USERS_INSERT_IGNORE_SQL = DIM_USERS_SQL.replace("ORDER BY ts DESC, sessionId DESC, itemInSession DESC",
+                                                "ORDER BY ts, sessionId, itemInSession")
+
+USERS_UPSERT_SQL = DIM_USERS_SQL
+
+ORACLES = {
+    "log_events_for_date": LOG_EVENTS_FOR_DATE_SQL,
+    "users_insert_ignore": USERS_INSERT_IGNORE_SQL,
+    "users_upsert": USERS_UPSERT_SQL,
+}
