@@ -225,7 +225,12 @@ def build_flights_star(spark: SparkSession, records: DataFrame, registry: DataFr
     paths = {}
     for name, df in tables.items():
         paths[name] = f"{base}/star/{name}"
-        write_sorted(df, paths[name], SORT_KEYS[name])
+        if name == "flights":
+            # flight_id carries the partition index in its high bits and rises within each
+            # partition, so the partitions written in order are already sorted by it
+            write_parquet(df, paths[name])
+        else:
+            write_sorted(df, paths[name], SORT_KEYS[name])
     stored = {name: spark.read.parquet(p) for name, p in paths.items()}
     return paths, enforce(star_checks(stored), strict)
 
