@@ -30,7 +30,7 @@ from tessera.operators.quality import check_not_null, combine, enforce
 from tessera.schemas import PLAY_LOG, SONG_CATALOG
 from tessera.session import configure, work_dir
 from tessera.sources.files import scan_json_tree
-from tessera.sources.sinks import write_parquet, write_partitioned
+from tessera.sources.sinks import insert_ignore, path_exists, write_parquet, write_partitioned
 from tessera.sources.tables import read_table
 
 VARIANTS = ("warehouse", "lake", "rowstore", "scheduled")
@@ -197,7 +197,11 @@ def build_music_star(spark: SparkSession, log: DataFrame, catalog: DataFrame, ou
     tables = music_star(log, catalog, variant)
     paths = {name: f"{output.rstrip('/')}/{name}" for name in tables}
     for name, df in tables.items():
-        if variant == "lake" and name == "songs":
+        if variant == "rowstore" and name in ("users", "songs") and path_exists(spark, paths[name]):
+            # stored keys win: only keys not yet stored are added
+            key = "user_id" if name == "users" else "song_id"
+            insert_ignore(spark, paths[name], df, [key], [key])
+        elif variant == "lake" and name == "songs":
             write_partitioned(df, paths[name], ["year", "artist_id"], spread=["song_id"])
         elif variant == "lake" and name in ("time", "songplays"):
             write_partitioned(df, paths[name], ["year", "month"], spread=["start_time"])
@@ -322,9 +326,20 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables_dir, "play_log"), read_table(spark, tables_dir, "song_catalog")
 
 
+def stage_inputs(spark: SparkSession, log: DataFrame, catalog: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+    """Write the typed staging tables (every row and field) and return them read back."""
+    base = output.rstrip("/")
+    write_parquet(log, f"{base}/staging_events")
+    write_parquet(catalog, f"{base}/staging_songs")
+    return (spark.read.schema(log.schema).parquet(f"{base}/staging_events"),
+            spark.read.schema(catalog.schema).parquet(f"{base}/staging_songs"))
+
+
 def _star_job(spark: SparkSession, tables_dir: str, variant: str) -> DataFrame:
     log, catalog = _inputs(spark, tables_dir)
     out = work_dir(spark, f"music_star_{variant}")
+    if variant == "warehouse":
+        log, catalog = stage_inputs(spark, log, catalog, out)
     paths = build_music_star(spark, log, catalog, out, variant)
     return spark.read.parquet(paths["songplays"])
 

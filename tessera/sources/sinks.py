@@ -73,6 +73,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists on its (Hadoop) filesystem."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version of a versioned table, or None."""
     fs, hroot = _fs(spark, root)

@@ -155,3 +155,15 @@ def test_delay_quantiles_rank_within_one_percent(spark, data_root):
             hi = sum(x <= v for x in values)
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_rowstore_rebuild_keeps_stored_users(spark, data_root, scratch):
+    tables = _tables(data_root)
+    log = read_table(spark, tables, "play_log")
+    catalog = read_table(spark, tables, "song_catalog")
+    first, later = log.where("ts < 1542326400000"), log
+    music.build_music_star(spark, first, catalog, scratch, "rowstore")
+    music.build_music_star(spark, later, catalog, scratch, "rowstore")
+    stored = sorted(map(tuple, spark.read.parquet(f"{scratch}/users").collect()))
+    assert stored == sorted(map(tuple, music.dim_users(log, "rowstore").collect()))
+    assert spark.read.parquet(f"{scratch}/songs").count() == music.dim_songs(catalog, "rowstore").count()
