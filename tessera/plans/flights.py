@@ -287,6 +287,29 @@ def approx_delay_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFra
                     F.col("q")[2].alias("p99")))
 
 
+# Analyst reports over the star ----------------------------------------------------------
+
+def cancellation_summary(clean: DataFrame) -> DataFrame:
+    """Cancelled flights per airline and decoded reason, with the airline's flight count and
+    the cancellation rate; one aggregation pass, then a join of two per-airline aggregates."""
+    per_airline = clean.groupBy("airline").agg(F.count(F.lit(1)).alias("airline_flights"))
+    cancelled = (clean.where(F.col("cancelled") == "1")
+                 .groupBy("airline", F.col("cancellation_reason").alias("reason"))
+                 .agg(F.count(F.lit(1)).alias("cancelled")))
+    return cancelled.join(per_airline, "airline").select(
+        "airline", "reason", "cancelled", "airline_flights",
+        (F.col("cancelled") / F.col("airline_flights")).alias("rate"))
+
+
+def delay_by_aircraft_type(fact: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Flights, mean arrival delay and flights arriving more than ``late_minutes`` late, per
+    aircraft type and engine type of the enriched fact (delays read as integers)."""
+    delay = parse_integer("arrival_delay", "int")
+    return fact.groupBy("aircraft_type", "engine_type").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg(delay).alias("mean_arrival_delay"),
+        F.count_if(delay > late_minutes).alias("late_flights"))
+
+
 # Jobs -------------------------------------------------------------------------------
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -391,6 +414,14 @@ def approx_delay_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFram
     return approx_delay_quantiles(_records(spark, tables_dir))
 
 
+def cancellation_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cancellation_summary(clean_flights(_records(spark, tables_dir)))
+
+
+def delay_by_aircraft_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delay_by_aircraft_type(fact_flights_job(spark, tables_dir))
+
+
 # Cross-check SQL: the same results in DuckDB dialect, over the raw tables registered as views ------
 
 _STRIP_SQL = "regexp_replace({c}, '^[\\s\\x{{00a0}}]+|[\\s\\x{{00a0}}]+$', '', 'g')"
@@ -474,7 +505,25 @@ FLIGHT_NULL_PROFILE_SQL = "\nUNION ALL ".join(
 FLIGHT_DISTINCT_PROFILE_SQL = "\nUNION ALL ".join(
     f"SELECT '{c}' AS \"column\", count(DISTINCT {c}) AS distinct_values FROM flight_records" for c in FLIGHT_COLUMNS)
 
+CANCELLATION_SUMMARY_SQL = f"""WITH c AS ({CLEAN_FLIGHTS_SQL}),
+a AS (SELECT airline, count(*) AS airline_flights FROM c GROUP BY airline)
+SELECT c.airline, c.cancellation_reason AS reason, count(*) AS cancelled, a.airline_flights,
+       count(*) / a.airline_flights AS rate
+FROM c JOIN a ON c.airline = a.airline WHERE c.cancelled = '1'
+GROUP BY c.airline, c.cancellation_reason, a.airline_flights"""
+
+DELAY_BY_AIRCRAFT_TYPE_SQL = f"""WITH c AS ({CLEAN_FLIGHTS_SQL}), k AS ({CLEAN_AIRCRAFT_SQL}),
+f AS (SELECT k.type_aircraft AS aircraft_type, k.type_engine AS engine_type,
+             CASE WHEN regexp_full_match(trim(c.arrival_delay), '[+-]?[0-9]+')
+                  THEN TRY_CAST(trim(c.arrival_delay) AS INTEGER) END AS d
+      FROM c JOIN k ON c.n_number = k.n_number)
+SELECT aircraft_type, engine_type, count(*) AS flights, avg(d) AS mean_arrival_delay,
+       count(*) FILTER (WHERE d > 15) AS late_flights
+FROM f GROUP BY aircraft_type, engine_type"""
+
 ORACLES = {
+    "cancellation_summary": CANCELLATION_SUMMARY_SQL,
+    "delay_by_aircraft_type": DELAY_BY_AIRCRAFT_TYPE_SQL,
     "clean_flights": CLEAN_FLIGHTS_SQL,
     "flight_schema_profile": FLIGHT_SCHEMA_PROFILE_SQL,
     "flight_null_profile": FLIGHT_NULL_PROFILE_SQL,
