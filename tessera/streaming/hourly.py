@@ -1,10 +1,18 @@
 """Streaming count of plays and distinct listeners per event-time hour.
 
-The play log is read as a stream of files.  Event time is the play's ``ts``; a
-watermark of two days lets rows that arrive in a later day's file still count, and
-bounds the state kept per open hour.  Each micro-batch's changed hours are merged
-into a result table written as a new version (replacing the same version on a
-replay), so a restart from the checkpoint neither loses nor repeats an hour.
+The play log is read as a stream of files.  Event time is the play's ``ts``; a watermark
+of two days lets rows that arrive in a later day's file still count, and bounds the state.
+
+The hour key is salted: state is kept per (hour, bucket), where the bucket is a hash of the
+listener id, and each state row holds the plays and the set of listeners of its bucket only.
+A listener always falls in the same bucket, so the hour's distinct listeners are the sum of
+its buckets' set sizes, and an hour holding a very large share of the plays spreads its
+state over ``buckets`` keys (and tasks) instead of one ever-growing set.
+
+Each micro-batch (update mode) yields the changed (hour, bucket) rows with their running
+totals; they replace the stored rows with the same key in a bucket table written as a new
+version per batch (replacing the same version on a replay), so a restart from the
+checkpoint neither loses nor repeats an hour.  Reading sums the buckets per hour.
 """
 
 from __future__ import annotations
@@ -16,33 +24,18 @@ from pyspark.sql import types as T
 from tessera.schemas import PLAY_LOG
 from tessera.sources.sinks import read_current
 
-RESULT_SCHEMA = "window_start timestamp, plays bigint, listeners bigint"
+BUCKET_SCHEMA = "window_start timestamp, bucket int, plays bigint, listeners bigint"
 
 
-def hourly_counts(stream: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """Running plays and listener sets per hour window of a stream of log rows."""
+def hourly_bucket_counts(stream: DataFrame, lateness: str = "2 days", buckets: int = 32) -> DataFrame:
+    """Running plays and listener sets per (hour window, listener bucket) of a log stream."""
+    listener = F.when(F.col("userId") != "", F.col("userId"))
     plays = (stream.where(F.col("page") == "NextSong")
-             .withColumn("event_time", F.timestamp_millis("ts"))
+             .select(F.timestamp_millis("ts").alias("event_time"), listener.alias("listener"))
              .withWatermark("event_time", lateness))
-    listener = F.when(F.col("userId") != "", F.col("userId"))
-    return plays.groupBy(F.window("event_time", "1 hour")).agg(
-        F.count(F.lit(1)).alias("plays"), F.collect_set(listener).alias("listener_set"))
-
-
-def _merge(spark: SparkSession, root: str, changed: DataFrame, batch_id: int) -> None:
-    rows = changed.select(F.col("window.start").alias("window_start"), "plays",
-                          F.size("listener_set").cast("bigint").alias("listeners"))
-    base = root.rstrip("/")
-    previous = None
-    for version in range(batch_id, 0, -1):
-        path = f"{base}/v={version:06d}"
-        if _committed(spark, path):
-            previous = path
-            break
-    if previous is not None:
-        stored = spark.read.schema(RESULT_SCHEMA).parquet(previous)
-        rows = stored.join(rows.select("window_start"), "window_start", "left_anti").unionByName(rows)
-    rows.write.mode("overwrite").parquet(f"{base}/v={batch_id + 1:06d}")
+    bucket = F.pmod(F.xxhash64(F.coalesce("listener", F.lit(""))), F.lit(buckets)).cast("int")
+    return plays.groupBy(F.window("event_time", "1 hour"), bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("plays"), F.collect_set("listener").alias("listener_set"))
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
@@ -51,12 +44,26 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _merge(spark: SparkSession, root: str, changed: DataFrame, batch_id: int) -> None:
+    """Replace the changed (hour, bucket) rows in the newest table written by an earlier batch."""
+    base = root.rstrip("/")
+    rows = changed.select(F.col("window.start").alias("window_start"), "bucket", "plays",
+                          F.size("listener_set").cast("bigint").alias("listeners"))
+    previous = next((f"{base}/v={v:06d}" for v in range(batch_id, 0, -1) if _committed(spark, f"{base}/v={v:06d}")),
+                    None)
+    if previous is not None:
+        stored = spark.read.schema(BUCKET_SCHEMA).parquet(previous)
+        rows = stored.join(rows.select("window_start", "bucket"), ["window_start", "bucket"], "left_anti") \
+            .unionByName(rows)
+    rows.write.mode("overwrite").parquet(f"{base}/v={batch_id + 1:06d}")
+
+
 def run_hourly_plays(spark: SparkSession, source: str, result: str, checkpoint: str,
                      schema: T.StructType = PLAY_LOG, fmt: str = "json", files_per_batch: int = 1,
-                     lateness: str = "2 days", max_batches: int | None = None) -> None:
+                     lateness: str = "2 days", buckets: int = 32, max_batches: int | None = None) -> None:
     """Process every available file under ``source`` (resuming from ``checkpoint``)."""
     stream = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch).load(source)
-    query = (hourly_counts(stream, lateness).writeStream.outputMode("update")
+    query = (hourly_bucket_counts(stream, lateness, buckets).writeStream.outputMode("update")
              .foreachBatch(lambda df, bid: _merge(spark, result, df, bid))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     if max_batches is None:
@@ -68,5 +75,7 @@ def run_hourly_plays(spark: SparkSession, source: str, result: str, checkpoint:
 
 
 def read_hourly(spark: SparkSession, result: str) -> DataFrame:
-    """The newest committed result table."""
-    return read_current(spark, result, RESULT_SCHEMA)
+    """Plays and distinct listeners per hour: the newest committed bucket table, summed."""
+    buckets = read_current(spark, result, BUCKET_SCHEMA)
+    return buckets.groupBy("window_start").agg(F.sum("plays").cast("bigint").alias("plays"),
+                                               F.sum("listeners").cast("bigint").alias("listeners"))
