@@ -20,7 +20,8 @@ from tessera.operators.joins import unique_rows_by_key
 from tessera.operators.ordering import sample_rows, top_k
 from tessera.operators.relational import drop_all_false, patch_by_key
 from tessera.schemas import IMAGE_PREDICTIONS, POST_ARCHIVE, POST_ENGAGEMENT
-from tessera.session import configure
+from tessera.session import configure, work_dir
+from tessera.sources.sinks import write_parquet
 from tessera.sources.tables import read_table
 
 # Name values that stand for "no name".
@@ -156,10 +157,8 @@ def _master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def posts_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the master table, store it as Parquet and return the stored rows."""
-    from tessera.session import work_dir
-    from tessera.sources.sinks import write_parquet
-
+    """Build the master table and the quarantine of repeated ids, store both as Parquet and
+    return the stored master rows."""
     out = work_dir(spark, "posts_master")
     archive, predictions, engagement = _inputs(spark, tables_dir)
     write_parquet(posts_master(archive, predictions, engagement), f"{out}/master")
