@@ -164,7 +164,10 @@ def fact_plays(log: DataFrame, catalog: DataFrame, variant: str = "warehouse") -
                         F.col("itemInSession").alias("_item"), F.col("ts").alias("_ts"))
     cols = FACT_COLUMNS[1:]
     if variant == "lake":
-        numbered = sequence_id(base, ["start_time", "session_id", "_item"], name="songplay_id", start=1)
+        # song and artist ids break ties between the matches of one play, so the ids are
+        # repeatable whatever the input partitioning
+        numbered = sequence_id(base, ["start_time", "session_id", "_item", "song_id", "artist_id"],
+                               name="songplay_id", start=1)
         return numbered.select("songplay_id", *cols, F.year("start_time").alias("year"),
                                F.month("start_time").alias("month"))
     if variant == "scheduled":
