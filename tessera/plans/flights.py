@@ -521,7 +521,25 @@ SELECT aircraft_type, engine_type, count(*) AS flights, avg(d) AS mean_arrival_d
        count(*) FILTER (WHERE d > 15) AS late_flights
 FROM f GROUP BY aircraft_type, engine_type"""
 
+FLIGHTS_STAR_CHECKS_SQL = f"""WITH c AS ({CLEAN_FLIGHTS_SQL}), k AS ({CLEAN_AIRCRAFT_SQL}),
+f AS (SELECT c.* FROM c JOIN k ON c.n_number = k.n_number),
+g AS (SELECT count(*) AS n FROM f GROUP BY date, airline, flight_number, sched_dep, sched_arr),
+aircraft AS ({DIM_AIRCRAFT_SQL}), airlines_d AS ({DIM_AIRLINES_SQL}), airports_d AS ({DIM_AIRPORTS_SQL}),
+dates AS ({DIM_FLIGHT_DATES_SQL}), times AS ({DIM_CLOCK_TIMES_SQL}),
+r AS (
+  SELECT 'flights.unique' AS "check", (SELECT count(*) FROM g WHERE n > 1) AS observed, 0 AS expected
+  UNION ALL SELECT 'aircraft.n_number', (SELECT count(*) FROM aircraft WHERE n_number IS NULL), 0
+  UNION ALL SELECT 'airlines.iata_airline_code', (SELECT count(*) FROM airlines_d WHERE iata_airline_code IS NULL), 0
+  UNION ALL SELECT 'airlines.airline_name', (SELECT count(*) FROM airlines_d WHERE airline_name IS NULL), 0
+  UNION ALL SELECT 'airports.iata_airport_code', (SELECT count(*) FROM airports_d WHERE iata_airport_code IS NULL), 0
+  UNION ALL SELECT 'date.date', (SELECT count(*) FROM dates WHERE date IS NULL), 0
+  UNION ALL SELECT 'time.time', (SELECT count(*) FROM times WHERE time IS NULL), 0
+  UNION ALL SELECT 'date.rows', (SELECT count(*) FROM dates), 365)
+SELECT "check", CAST(observed AS BIGINT) AS observed, CAST(expected AS BIGINT) AS expected,
+       observed = expected AS passed FROM r"""
+
 ORACLES = {
+    "flights_star_checks": FLIGHTS_STAR_CHECKS_SQL,
     "cancellation_summary": CANCELLATION_SUMMARY_SQL,
     "delay_by_aircraft_type": DELAY_BY_AIRCRAFT_TYPE_SQL,
     "clean_flights": CLEAN_FLIGHTS_SQL,

@@ -507,7 +507,34 @@ STAGED_LOG_EVENTS_SQL = """SELECT artist, auth, firstName, gender, itemInSession
        CASE WHEN regexp_full_match(trim(userId), '[+-]?[0-9]+') THEN TRY_CAST(trim(userId) AS BIGINT) END AS userId,
        file_path FROM play_log"""
 
+def _null_check(name: str, source: str, column: str) -> str:
+    return (f"SELECT '{name}' AS \"check\", count(*) FILTER (WHERE {column} IS NULL) AS observed, "
+            f"CAST(0 AS BIGINT) AS expected, count(*) FILTER (WHERE {column} IS NULL) = 0 AS passed FROM {source}")
+
+
+MUSIC_STAR_CHECKS_SQL = f"""WITH {_PLAYS_SQL},
+fact AS (SELECT p.ts, {_USER_ID_SQL.replace('userId', 'p.userId')} AS user_id FROM plays p JOIN song_catalog c
+         ON p.song = c.title AND p.artist = c.artist_name AND p.length = c.duration),
+users AS (SELECT DISTINCT {_USER_ID_SQL} AS user_id FROM plays WHERE {_USER_ID_SQL} IS NOT NULL),
+songs AS (SELECT DISTINCT song_id FROM song_catalog WHERE song_id IS NOT NULL),
+artists AS (SELECT DISTINCT artist_id FROM song_catalog WHERE artist_id IS NOT NULL),
+time AS (SELECT DISTINCT ts // 1000 AS start_time FROM plays)
+""" + "\nUNION ALL ".join([
+    _null_check("staging_events.artist", "play_log", "artist"),
+    _null_check("staging_events.song", "play_log", "song"),
+    _null_check("staging_events.length", "play_log", "length"),
+    _null_check("staging_songs.song_id", "song_catalog", "song_id"),
+    _null_check("staging_songs.artist_id", "song_catalog", "artist_id"),
+    _null_check("songplays.start_time", "fact", "ts"),
+    _null_check("songplays.user_id", "fact", "user_id"),
+    _null_check("users.user_id", "users", "user_id"),
+    _null_check("songs.song_id", "songs", "song_id"),
+    _null_check("artists.artist_id", "artists", "artist_id"),
+    _null_check("time.start_time", "time", "start_time"),
+])
+
 ORACLES = {
+    "music_star_checks": MUSIC_STAR_CHECKS_SQL,
     "staged_log_events": STAGED_LOG_EVENTS_SQL,
     "top_songs": TOP_SONGS_SQL,
     "top_artists": TOP_ARTISTS_SQL,

@@ -123,7 +123,21 @@ USERS_INSERT_IGNORE_SQL = DIM_USERS_SQL.replace("ORDER BY ts DESC, sessionId DES
 
 USERS_UPSERT_SQL = DIM_USERS_SQL
 
+USER_CONSTRAINT_SPLIT_SQL = """WITH c AS (
+  SELECT CASE WHEN regexp_full_match(trim(userId), '[+-]?[0-9]+') THEN TRY_CAST(trim(userId) AS INTEGER) END
+         AS user_id, firstName AS first_name, lastName AS last_name, gender, level, ts, sessionId AS session_id,
+         itemInSession AS item_in_session
+  FROM play_log WHERE page = 'NextSong')
+SELECT user_id, first_name, last_name, gender, level, ts, session_id, item_in_session,
+       CASE WHEN user_id IS NULL THEN 'null key'
+            WHEN row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, session_id DESC, item_in_session DESC,
+                 first_name DESC NULLS LAST, last_name DESC NULLS LAST, gender DESC NULLS LAST,
+                 level DESC NULLS LAST) = 1 THEN 'accepted'
+            ELSE 'duplicate key' END AS status
+FROM c"""
+
 ORACLES = {
+    "user_constraint_split": USER_CONSTRAINT_SPLIT_SQL,
     "log_events_for_date": LOG_EVENTS_FOR_DATE_SQL,
     "users_insert_ignore": USERS_INSERT_IGNORE_SQL,
     "users_upsert": USERS_UPSERT_SQL,
