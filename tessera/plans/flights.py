@@ -79,8 +79,7 @@ def read_flight_files(spark: SparkSession, flights: str, aircraft: str, airports
     return {
         "flight_records": stage_csv_positional(spark, flights, FLIGHT_RECORDS),
         "aircraft_registry": stage_csv_positional(spark, aircraft, AIRCRAFT_REGISTRY),
-        "airports": (spark.read.schema(AIRPORTS).option("header", True).option("escape", '"')
-                     .option("encoding", airports_encoding).csv(airports)),
+        "airports": stage_csv_positional(spark, airports, AIRPORTS, encoding=airports_encoding),
         "airlines": stage_csv_positional(spark, airlines, AIRLINES),
     }
 

@@ -103,3 +103,13 @@ def test_partitioned_dynamic_overwrite_keeps_other_dates(spark, scratch):
     sinks.write_partitioned(b, f"{scratch}/p", ["d"], dynamic=True)
     got = sorted((str(r["d"]), r["v"]) for r in spark.read.parquet(f"{scratch}/p").collect())
     assert got == [("2018-11-01", 1), ("2018-11-02", 3)]
+
+
+def test_csv_reader_keeps_quoted_empty_text(spark, scratch):
+    path = os.path.join(scratch, "a.csv")
+    with open(path, "w") as fh:
+        fh.write('n,serial,year\nA1,"",1999\nA2,,2001\n')
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("n", "serial", "year")])
+    got = sorted(tuple(r) for r in files.stage_csv_positional(spark, path, schema).collect())
+    assert got == [("A1", "", "1999"), ("A2", None, "2001")]
