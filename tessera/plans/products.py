@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators.keys import latest_per_key
 from tessera.operators.markup import Selector, extract_fields, extract_links, follow_links
 from tessera.session import configure, work_dir
+from tessera.sources.files import csv_reader
 from tessera.sources.sinks import write_csv
 from tessera.sources.tables import read_table
 
@@ -105,8 +106,6 @@ def product_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``''``, so the export round-trips.
     """
     out = work_dir(spark, "product_table")
-    write_csv(product_table(_pages(spark, tables_dir)), out)
-    return (spark.read.schema("title string, price string, rating string").option("header", True)
-            .option("escape", '"').option("emptyValue", "").csv(out)
-            .select(F.coalesce("title", F.lit("")).alias("title"), F.coalesce("price", F.lit("")).alias("price"),
-                    F.coalesce("rating", F.lit("")).alias("rating")))
+    table = product_table(_pages(spark, tables_dir))
+    write_csv(table, out)
+    return csv_reader(spark, table.schema).csv(out)
