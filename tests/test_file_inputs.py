@@ -4,7 +4,6 @@ results as fed from the Parquet tables.  The files are exported from the small t
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from tessera.plans import flights, music, posts
 from tessera.sources.tables import read_table

@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tessera.functions import (
     date_from_parts, decode_codes, first_flagged, format_clock, hash_key, merge_labels, normalize_label, nullify,

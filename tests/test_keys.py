@@ -2,7 +2,6 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tessera.operators.keys import first_per_key, latest_per_key, sequence_id
 from tessera.operators.quality import enforce_constraints

@@ -6,7 +6,6 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.plans import music
-from tessera.schemas import PLAY_LOG
 from tessera.sources.tables import read_table
 from tessera.streaming import hourly, incremental
 
