@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-
 from tessera.functions import (
     date_from_parts, decode_codes, first_flagged, format_clock, hash_key, merge_labels, normalize_label, nullify,
     parse_decimal, parse_integer, ratio, replace_values, slice_text, strip, time_parts, weekday_number,
