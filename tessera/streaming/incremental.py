@@ -24,7 +24,7 @@ from tessera.operators.quality import enforce
 from tessera.plans import music
 from tessera.schemas import PLAY_LOG
 from tessera.session import configure, work_dir
-from tessera.sources.files import select_run_dates
+from tessera.sources.files import scan_run_dates, select_run_dates
 from tessera.sources.sinks import current_version, read_current, upsert, write_parquet, write_partitioned, write_version
 from tessera.sources.tables import read_table
 
@@ -80,6 +80,14 @@ def load_date_range(spark: SparkSession, log: DataFrame, catalog: DataFrame, sta
     return enforce(report, strict)
 
 
+def load_date_range_from_files(spark: SparkSession, log_root: str, catalog: DataFrame, start: date, end: date,
+                               target: str, strict: bool = False) -> DataFrame:
+    """As :func:`load_date_range`, reading only the log files under the run dates' rendered
+    path prefixes below ``log_root``."""
+    log = scan_run_dates(spark, log_root, LOG_PREFIX, run_dates(start, end), PLAY_LOG)
+    return load_date_range(spark, log, catalog, start, end, target, strict)
+
+
 def load_new_files(spark: SparkSession, source: str, catalog: DataFrame, target: str, checkpoint: str,
                    schema: T.StructType = PLAY_LOG, fmt: str = "json", files_per_batch: int | None = None,
                    max_batches: int | None = None) -> None:

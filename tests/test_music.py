@@ -166,3 +166,28 @@ def test_rowstore_rebuild_keeps_stored_users(spark, data_root, scratch):
     stored = sorted(map(tuple, spark.read.parquet(f"{scratch}/users").collect()))
     assert stored == sorted(map(tuple, music.dim_users(log, "rowstore").collect()))
     assert spark.read.parquet(f"{scratch}/songs").count() == music.dim_songs(catalog, "rowstore").count()
+
+
+def test_daily_load_from_log_files_reads_only_those_dates(spark, data_root, scratch):
+    import datetime as dt
+    import json
+
+    tables = os.path.join(data_root, "sf0.001")
+    log = read_table(spark, tables, "play_log")
+    catalog = read_table(spark, tables, "song_catalog")
+    root = os.path.join(scratch, "logs")
+    for row in log.toPandas().to_dict("records"):
+        path = os.path.join(root, row.pop("file_path"))
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "a") as fh:
+            fh.write(json.dumps({k: (None if isinstance(v, float) and v != v else v) for k, v in row.items()}) + "\n")
+    day = dt.date(2018, 11, 12)
+    report = incremental.load_date_range_from_files(spark, root, catalog, day, day + dt.timedelta(days=1),
+                                                    os.path.join(scratch, "star"))
+    assert report.count() == 11
+    got = spark.read.parquet(os.path.join(scratch, "star", "songplays"))
+    assert {str(r[0]) for r in got.select("load_date").distinct().collect()} == {"2018-11-12", "2018-11-13"}
+    expected = incremental.scheduled_fact(
+        log.where(F.col("file_path").startswith("log_data/2018/11/2018-11-12")
+                  | F.col("file_path").startswith("log_data/2018/11/2018-11-13")), catalog)
+    assert got.count() == expected.count()
