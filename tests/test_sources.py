@@ -113,3 +113,17 @@ def test_csv_reader_keeps_quoted_empty_text(spark, scratch):
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("n", "serial", "year")])
     got = sorted(tuple(r) for r in files.stage_csv_positional(spark, path, schema).collect())
     assert got == [("A1", "", "1999"), ("A2", None, "2001")]
+
+
+def test_scan_run_dates_skips_dates_without_files(spark, scratch):
+    import datetime as dt
+
+    path = os.path.join(scratch, "log_data/2018/11/2018-11-02-events.json")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as fh:
+        fh.write('{"page": "NextSong", "ts": 2}\n')
+    days = [dt.date(2018, 11, 1), dt.date(2018, 11, 2)]
+    got = files.scan_run_dates(spark, scratch, "log_data/{year}/{month:02d}/{date}", days, PLAY_LOG)
+    assert [(r["ts"], r["file_path"]) for r in got.collect()] == [(2, "log_data/2018/11/2018-11-02-events.json")]
+    none = files.scan_run_dates(spark, scratch, "log_data/{year}/{month:02d}/{date}", days[:1], PLAY_LOG)
+    assert none.count() == 0 and none.columns == PLAY_LOG.fieldNames()
