@@ -111,6 +111,15 @@ def write_version(spark: SparkSession, root: str, df: DataFrame) -> str:
     return path
 
 
+def prune_own_versions(spark: SparkSession, written: list[str], keep: int = 2) -> None:
+    """Delete versions this run wrote itself, except the newest ``keep`` (the newest is what
+    readers use; the one before it is what a replayed batch rebuilds from)."""
+    while len(written) > keep:
+        path = written.pop(0)
+        fs, hpath = _fs(spark, path)
+        fs.delete(hpath, True)
+
+
 def upsert(spark: SparkSession, root: str, batch: DataFrame, key: Sequence[str],
            order: Sequence[Column | str]) -> str:
     """Merge a batch into a versioned table: the batch's latest row per key replaces the

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.schemas import PLAY_LOG
-from tessera.sources.sinks import read_current
+from tessera.sources.sinks import prune_own_versions, read_current
 
 BUCKET_SCHEMA = "window_start timestamp, bucket int, plays bigint, listeners bigint"
 
@@ -44,8 +44,9 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _merge(spark: SparkSession, root: str, changed: DataFrame, batch_id: int) -> None:
-    """Replace the changed (hour, bucket) rows in the newest table written by an earlier batch."""
+def _merge(spark: SparkSession, root: str, changed: DataFrame, batch_id: int) -> str:
+    """Replace the changed (hour, bucket) rows in the newest table written by an earlier batch;
+    returns the folder of the version written."""
     base = root.rstrip("/")
     rows = changed.select(F.col("window.start").alias("window_start"), "bucket", "plays",
                           F.size("listener_set").cast("bigint").alias("listeners"))
@@ -55,7 +56,9 @@ def _merge(spark: SparkSession, root: str, changed: DataFrame, batch_id: int) ->
         stored = spark.read.schema(BUCKET_SCHEMA).parquet(previous)
         rows = stored.join(rows.select("window_start", "bucket"), ["window_start", "bucket"], "left_anti") \
             .unionByName(rows)
-    rows.write.mode("overwrite").parquet(f"{base}/v={batch_id + 1:06d}")
+    path = f"{base}/v={batch_id + 1:06d}"
+    rows.write.mode("overwrite").parquet(path)
+    return path
 
 
 def run_hourly_plays(spark: SparkSession, source: str, result: str, checkpoint: str,
@@ -63,8 +66,16 @@ def run_hourly_plays(spark: SparkSession, source: str, result: str, checkpoint:
                      lateness: str = "2 days", buckets: int = 32, max_batches: int | None = None) -> None:
     """Process every available file under ``source`` (resuming from ``checkpoint``)."""
     stream = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch).load(source)
+    written: list[str] = []  # versions written by this run, oldest first
+
+    def process(changed: DataFrame, batch_id: int) -> None:
+        path = _merge(spark, result, changed, batch_id)
+        if path not in written:
+            written.append(path)
+        prune_own_versions(spark, written)
+
     query = (hourly_bucket_counts(stream, lateness, buckets).writeStream.outputMode("update")
-             .foreachBatch(lambda df, bid: _merge(spark, result, df, bid))
+             .foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     if max_batches is None:
         query.awaitTermination()

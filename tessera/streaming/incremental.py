@@ -25,7 +25,9 @@ from tessera.plans import music
 from tessera.schemas import PLAY_LOG
 from tessera.session import configure, work_dir
 from tessera.sources.files import scan_run_dates, select_run_dates
-from tessera.sources.sinks import current_version, read_current, upsert, write_parquet, write_partitioned, write_version
+from tessera.sources.sinks import (
+    current_version, prune_own_versions, read_current, upsert, write_parquet, write_partitioned, write_version,
+)
 from tessera.sources.tables import read_table
 
 LOG_PREFIX = "log_data/{year}/{month:02d}/{date}"
@@ -103,6 +105,7 @@ def load_new_files(spark: SparkSession, source: str, catalog: DataFrame, target:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.load(source)
+    written: list[str] = []  # users versions written by this run, oldest first
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fact = music.fact_plays(batch, catalog, "warehouse")
@@ -111,9 +114,11 @@ def load_new_files(spark: SparkSession, source: str, catalog: DataFrame, target:
         users = music.user_rows(batch, keep_order=True)
         order = list(music.PLAY_ORDER)
         if current_version(spark, f"{base}/users") is None:
-            write_version(spark, f"{base}/users", latest_per_key(users, ["user_id"], order))
+            path = write_version(spark, f"{base}/users", latest_per_key(users, ["user_id"], order))
         else:
-            upsert(spark, f"{base}/users", users, ["user_id"], order)
+            path = upsert(spark, f"{base}/users", users, ["user_id"], order)
+        written.append(path)
+        prune_own_versions(spark, written)
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -87,6 +87,8 @@ def test_hourly_stream_matches_batch_counts(spark, data_root, scratch):
     hourly.run_hourly_plays(spark, f"{scratch}/src", f"{scratch}/res", f"{scratch}/cp", files_per_batch=3,
                             max_batches=2)
     hourly.run_hourly_plays(spark, f"{scratch}/src", f"{scratch}/res", f"{scratch}/cp", files_per_batch=3)
+    versions = [d for d in os.listdir(f"{scratch}/res") if d.startswith("v=")]
+    assert len(versions) <= 4  # each run keeps only the newest two versions it wrote
     got = hourly.read_hourly(spark, f"{scratch}/res").toPandas().sort_values("window_start").reset_index(drop=True)
     p = log.where("page = 'NextSong'").toPandas()
     p["window_start"] = pd.to_datetime(p["ts"], unit="ms").dt.floor("h")
