@@ -284,11 +284,16 @@ ENGAGEMENT_CORRELATIONS_SQL = f"WITH master AS ({_MASTER_SQL})\n" + "\nUNION ALL
 
 FAVOURITE_HISTOGRAM_SQL = f"""WITH master AS ({_MASTER_SQL}),
 b AS (SELECT min(favourite_count) AS lo, max(favourite_count) AS hi FROM master),
-c AS (SELECT CASE WHEN b.hi = b.lo THEN 1 ELSE least(CAST(floor((favourite_count - b.lo) / ((b.hi - b.lo) / 20.0))
-                  AS INTEGER) + 1, 20) END AS bin, count(*) AS posts FROM master, b GROUP BY 1)
-SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * (b.hi - b.lo) / 20.0 AS lower,
-       b.lo + g.bin * (b.hi - b.lo) / 20.0 AS upper, coalesce(c.posts, 0) AS posts
-FROM (SELECT range AS bin FROM range(1, 21)) g, b LEFT JOIN c ON c.bin = g.bin"""
+binned AS (SELECT CASE WHEN (SELECT hi FROM b) = (SELECT lo FROM b) THEN 1
+                       ELSE least(CAST(floor((favourite_count - (SELECT lo FROM b))
+                                  / (((SELECT hi FROM b) - (SELECT lo FROM b)) / 20.0)) AS INTEGER) + 1, 20) END AS bin
+           FROM master),
+c AS (SELECT bin, count(*) AS posts FROM binned GROUP BY bin)
+SELECT CAST(g.bin AS INTEGER) AS bin,
+       (SELECT lo FROM b) + (g.bin - 1) * ((SELECT hi FROM b) - (SELECT lo FROM b)) / 20.0 AS lower,
+       (SELECT lo FROM b) + g.bin * ((SELECT hi FROM b) - (SELECT lo FROM b)) / 20.0 AS upper,
+       coalesce(c.posts, 0) AS posts
+FROM (SELECT range AS bin FROM range(1, 21)) g LEFT JOIN c ON c.bin = g.bin"""
 
 ORACLES = {
     "posts_master": POSTS_MASTER_SQL,
