@@ -44,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.tables_dir or not args.output:
         parser.error("need a known JOB, TABLES_DIR and OUTPUT (see --list)")
-    spark = configure(SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate())
+    spark = configure(SparkSession.builder.appName(f"tessera-{args.job}")
+                      .config("spark.ui.enabled", "false").getOrCreate())
     result = jobs[args.job](spark, args.tables_dir)
     writer = result.write.mode("overwrite")
     if args.format == "csv":

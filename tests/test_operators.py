@@ -15,7 +15,7 @@ from tessera.sources import files, sinks
 
 def test_stage_json_paths(spark, scratch):
     path = os.path.join(scratch, "songs.json")
-    with open(path, "w") as fh:
+    with open(path, "w") as fh:  # made-up song records, one line deliberately not JSON
         fh.write('{"song_id": "S1", "meta": {"year": 1999}}\n{"song_id": "S2", "meta": {"year": "x"}}\nnot json\n')
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("year", T.LongType())])
     got = [tuple(r) for r in files.stage_json_paths(spark, path, ["$.song_id", "$.meta.year"], schema).collect()]

@@ -12,6 +12,7 @@ from tessera.sources import files, sinks
 
 
 def test_json_tree_keeps_relative_paths(spark, scratch):
+    # made-up log records for the test
     for rel, rows in {"log_data/2018/11/2018-11-01-events.json": [{"page": "NextSong", "ts": 1, "userId": "39"}],
                       "log_data/2018/11/2018-11-02-events.json": [{"page": "Home", "ts": 2, "userId": ""}]}.items():
         path = os.path.join(scratch, rel)
@@ -28,7 +29,7 @@ def test_json_tree_keeps_relative_paths(spark, scratch):
 
 def test_stage_json_auto_is_lenient(spark, scratch):
     path = os.path.join(scratch, "e.json")
-    with open(path, "w") as fh:
+    with open(path, "w") as fh:  # made-up records, one with values that do not convert
         fh.write('{"userId": "39.0", "ts": 5}\n{"userId": "abc", "ts": "x"}\n')
     schema = __import__("pyspark.sql.types", fromlist=["StructType"]).StructType.fromJson(
         {"type": "struct", "fields": [{"name": "userId", "type": "long", "nullable": True, "metadata": {}},
@@ -50,7 +51,7 @@ def test_csv_round_trip_keeps_text_and_latin1(spark, scratch):
 
 def test_load_rejects_reports_bad_lines(spark, scratch):
     path = os.path.join(scratch, "s.csv")
-    with open(path, "w") as fh:
+    with open(path, "w") as fh:  # made-up lines, one deliberately malformed
         fh.write("a,b\n1,2\nx,3\n4,\n")
     schema = "a int, b int"
     from pyspark.sql import types as T
