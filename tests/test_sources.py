@@ -52,12 +52,12 @@ def test_csv_round_trip_keeps_text_and_latin1(spark, scratch):
 def test_load_rejects_reports_bad_lines(spark, scratch):
     path = os.path.join(scratch, "s.csv")
     with open(path, "w") as fh:  # made-up lines, one deliberately malformed
-        fh.write("a,b\n1,2\nx,3\n4,\n")
+        fh.write('a,b\n1,2\nx,3\n4,\n1,2,3\n7\n"5,6",8\n')
     schema = "a int, b int"
     from pyspark.sql import types as T
     st = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])
     got = sorted((r["raw"], r["reason"]) for r in files.load_rejects(spark, path, st).collect())
-    assert got == [("x,3", "a")]
+    assert got == [('"5,6",8', "a"), ("1,2,3", "malformed"), ("7", "malformed"), ("x,3", "a")]
 
 
 def test_zip_members_and_manifest(spark, scratch):
