@@ -6,9 +6,11 @@ that its results depend on (UTC time zone) or that keep skewed joins fast.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _RUNTIME_DEFAULTS = {
@@ -24,7 +26,12 @@ _RUNTIME_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs rely on and return the session."""
+    """Apply the runtime settings the jobs rely on and return the session.
+
+    Functions of this package that run inside tasks are sent to the workers with the job,
+    so the package need not be installed there or lie on their Python path.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     for key, value in _RUNTIME_DEFAULTS.items():
         spark.conf.set(key, value)
     return spark
