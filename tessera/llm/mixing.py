@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +52,38 @@ def share_targets(sizes: Mapping[str | None, int], weights: Sequence[float], mos
         full |= over
 
 
+def _by_source(values: Mapping[str | None, float], source: Column) -> Column:
+    """A number per source; sources are as few as the weights someone sets for them."""
+    named = [F.lit(x) for s, v in values.items() if s is not None for x in (s, float(v))]
+    null = F.lit(float(values[None])) if None in values else F.lit(None).cast("double")
+    return F.when(source.isNull(), null).otherwise(F.try_element_at(F.create_map(*named), source) if named else null)
+
+
+@dataclass
+class Mix:
+    """How often to take each document: sizes in words, targets and coefficients per source, and the few
+    documents of which one copy more or less is taken."""
+    sizes: dict[str | None, int]
+    documents: dict[str | None, int]
+    targets: dict[str | None, float]
+    coefficients: dict[str | None, tuple[float, float]]
+    seed: int
+    changes: dict[int, int] = field(default_factory=dict)
+
+    def draw(self, id_: Column) -> Column:
+        return F.pmod(F.xxhash64(id_.cast("bigint"), F.lit(self.seed)), F.lit(1 << 40)) / float(1 << 40)
+
+    def copies(self, id_: Column, source: Column, size: Column) -> Column:
+        """Whole copies of a document from its id, source and size."""
+        mean = _by_source({s: max(1.0, n / self.documents[s]) for s, n in self.sizes.items()}, source)
+        level, slope = (_by_source({s: c[i] for s, c in self.coefficients.items()}, source) for i in (0, 1))
+        copies = F.floor(F.least(F.exp(level + slope * size / mean), F.lit(float(MAX_COPIES))) + self.draw(id_))
+        if self.changes:
+            changes = F.create_map(*[F.lit(x) for k, v in self.changes.items() for x in (k, v)])
+            copies = copies + F.coalesce(F.try_element_at(changes, id_.cast("bigint")), F.lit(0))
+        return F.greatest(F.lit(0), F.least(F.lit(MAX_COPIES), copies)).cast("int")
+
+
 def _newton(lengths: DataFrame, sizes: Mapping, documents: Mapping, targets: Mapping) -> dict[str | None, tuple[float, float]]:
     """Coefficients (a, b) of each source, so that rates exp(a + b * length / mean length), cut at
     ``MAX_COPIES``, meet its target and keep its mean length."""
@@ -61,8 +94,9 @@ def _newton(lengths: DataFrame, sizes: Mapping, documents: Mapping, targets: Map
     for _ in range(_STEPS):
         if not open_sources:
             break
-        z = F.col("size") / _by_source({s: sizes[s] / documents[s] for s in open_sources})
-        eta = _by_source({s: found[s][0] for s in open_sources}) + z * _by_source({s: found[s][1] for s in open_sources})
+        z = F.col("size") / _by_source({s: sizes[s] / documents[s] for s in open_sources}, F.col("source"))
+        level, slope = (_by_source({s: found[s][i] for s in open_sources}, F.col("source")) for i in (0, 1))
+        eta = level + slope * z
         rate = F.least(F.exp(eta), F.lit(float(MAX_COPIES))) * F.col("n")
         curve = F.when(eta < math.log(MAX_COPIES), rate).otherwise(0.0)
         sums = (lengths.where(_source_in(open_sources)).groupBy("source")
@@ -83,51 +117,31 @@ def _newton(lengths: DataFrame, sizes: Mapping, documents: Mapping, targets: Map
     return found
 
 
-def _by_source(values: Mapping[str | None, float]) -> Column:
-    """A number per source; sources are as few as the weights someone sets for them."""
-    named = [F.lit(x) for s, v in values.items() if s is not None for x in (s, float(v))]
-    null = F.lit(float(values[None])) if None in values else F.lit(None).cast("double")
-    return F.when(F.col("source").isNull(), null).otherwise(F.try_element_at(F.create_map(*named), F.col("source")) if named else null)
-
-
 def _source_in(sources: set) -> Column:
     named = F.col("source").isin([s for s in sources if s is not None])
     return F.coalesce(named, F.lit(None in sources))
 
 
-def mix(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id", text_col: str = "text",
-        source_col: str = "source", seed: int = 11) -> DataFrame:
-    """(``id_col``, ``size``, ``source_size``, ``target``, ``copies``) for every row of ``docs``.
+def plan_mix(rows: DataFrame, weights: Sequence[float], seed: int = 11) -> Mix:
+    """Plan a mix of ``rows`` (``id`` bigint, ``source`` string, ``size`` in words) by the weights of
+    :func:`share_targets`.
 
-    Sizes are in words.  ``copies``, at most ``MAX_COPIES``, is how often the mix takes the document; the
-    copies of a source add up to its target but for about its shortest document.  Documents without
-    words get the same chance as others and weigh nothing.  Null is a source of its own.  Reruns give the
-    same copies.  Rows that share an id and a size get the same number of copies; rows without an id
-    are rounded together.
+    The copies of a source add up to its target but for about its shortest document.  Documents without words
+    get the same chance as others and weigh nothing.  Null is a source of its own.  Reruns give the same copies.
+    Rows that share an id are rounded alike, and so are rows without one.  No rows give an empty plan.
     """
-    rows = store(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(source_col).cast("string").alias("source"),
-                             word_count(F.col(text_col)).alias("size")), "mix_sizes")
     lengths = store(rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix_lengths")
     totals = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("words"), F.sum("n").alias("n")).collect()
-    if not totals:
-        return rows.select(F.col("id").alias(id_col), "size", F.lit(0).cast("bigint").alias("source_size"),
-                           F.lit(0.0).alias("target"), F.lit(0).cast("bigint").alias("copies"))
     sizes, documents = {r["source"]: r["words"] for r in totals}, {r["source"]: r["n"] for r in totals}
-    targets = share_targets(sizes, weights)
-    found = _newton(lengths, sizes, documents, targets)
+    targets = share_targets(sizes, weights) if sizes else {}
+    plan = Mix(sizes, documents, targets, _newton(lengths, sizes, documents, targets), seed)
+    plan.changes = _even_out(rows, plan)
+    return plan
 
-    mean = _by_source({s: max(1.0, sizes[s] / documents[s]) for s in sizes})
-    eta = _by_source({s: f[0] for s, f in found.items()}) + _by_source({s: f[1] for s, f in found.items()}) * F.col("size") / mean
-    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    rate = F.least(F.exp(eta), F.lit(float(MAX_COPIES)))
-    rounded = rows.select("*", draw.alias("draw"), F.floor(rate + draw).cast("bigint").alias("copies"))
-    return _even_out(rounded, targets).select(
-        F.col("id").alias(id_col), "size", _by_source(sizes).cast("bigint").alias("source_size"),
-        _by_source(targets).alias("target"), "copies")
 
-
-def _even_out(rounded: DataFrame, targets: Mapping[str | None, float]) -> DataFrame:
-    """Take one copy more or less of a few documents, so that each source's words meet its target."""
+def _even_out(rows: DataFrame, plan: Mix) -> dict[int, int]:
+    """The documents to take once more or once less, so that each source's words meet its target."""
+    rounded = rows.select("*", plan.draw(F.col("id")).alias("draw"), plan.copies(F.col("id"), F.col("source"), F.col("size")).alias("copies"))
     taken = {r["source"]: r["words"] for r in rounded.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("words")).collect()}
     spare = rounded.where("size > 0 AND id IS NOT NULL").select(
         "source", "id", "size", "draw", "copies", F.explode(F.array(F.lit(-1), F.lit(1))).alias("change"))
@@ -137,18 +151,33 @@ def _even_out(rounded: DataFrame, targets: Mapping[str | None, float]) -> DataFr
              .agg(F.min(F.struct("draw", "size", "id")).alias("pick")).select("source", "change", "pick.*").collect())
     changes: dict[int, int] = {}
     for pick in sorted(spare, key=lambda p: (-p["size"], p["draw"])):
-        missing = targets[pick["source"]] - taken[pick["source"]]
+        missing = plan.targets[pick["source"]] - taken[pick["source"]]
         if pick["id"] not in changes and abs(missing - pick["change"] * pick["size"]) < abs(missing):
             changes[pick["id"]] = pick["change"]
             taken[pick["source"]] += pick["change"] * pick["size"]
-    if not changes:
-        return rounded
-    change = F.try_element_at(F.create_map(*[F.lit(x) for k, v in changes.items() for x in (k, v)]), F.col("id"))
-    return rounded.withColumn("copies", F.greatest(F.lit(0), F.least(F.lit(MAX_COPIES), F.col("copies") + F.coalesce(change, F.lit(0)))).cast("bigint"))
+    return changes
+
+
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(source_col).cast("string").alias("source"),
+                       word_count(F.col(text_col)).alias("size"))
+
+
+def mix_sources(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id", text_col: str = "text",
+                source_col: str = "source") -> DataFrame:
+    """The mixed corpus: the columns of ``docs``, each row as often as :func:`plan_mix` takes it."""
+    plan = plan_mix(store(_sized(docs, id_col, text_col, source_col), "mix_sizes"), weights)
+    copies = plan.copies(F.col(id_col), F.col(source_col).cast("string"), word_count(F.col(text_col)))
+    taken = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), copies.alias("copies")).where("copies > 0")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def mixed_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a 5:2:1 mix of the sources takes from every document."""
     configure(spark)
-    mixed = mix(read_corpus_table(spark, tables_dir, "documents"), weights=(5, 2, 1))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+    rows = store(_sized(read_corpus_table(spark, tables_dir, "documents"), "doc_id", "text", "source"), "mix_sizes")
+    plan = plan_mix(rows, weights=(5, 2, 1))
+    copies = plan.copies(F.col("id"), F.col("source"), F.col("size"))
+    return rows.select(F.col("id").alias("doc_id"), "size", _by_source(plan.sizes, F.col("source")).cast("bigint").alias("source_size"),
+                       _by_source(plan.targets, F.col("source")).alias("target"), (F.col("size") * copies).cast("bigint").alias("taken"),
+                       copies.alias("copies"))
