@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tessera.functions.text import ColumnOrName, _col
+from tessera.functions.text import ColumnOrName, _col, strip
 
 INTEGER_LITERAL = r"^[+-]?[0-9]+$"
 DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -18,22 +18,22 @@ def parse_integer(c: ColumnOrName, type_name: str = "int") -> Column:
 
     Anything else, including ``''``, ``'4.0'`` and out-of-range values, gives NULL.
     """
-    text = F.trim(_col(c).cast("string"))
+    text = strip(_col(c).cast("string"))
     return F.when(text.rlike(INTEGER_LITERAL), text.try_cast(type_name))
 
 
 def parse_decimal(c: ColumnOrName, precision: int = 18, scale: int = 5) -> Column:
     """A decimal literal rounded half up to ``scale`` places; anything else gives NULL."""
-    text = F.trim(_col(c).cast("string"))
+    text = strip(_col(c).cast("string"))
     return F.when(text.rlike(DECIMAL_LITERAL), text.try_cast(f"decimal({precision},{scale})"))
 
 
 def is_integer_literal(c: ColumnOrName) -> Column:
-    return F.coalesce(F.trim(_col(c)).rlike(INTEGER_LITERAL), F.lit(False))
+    return F.coalesce(strip(c).rlike(INTEGER_LITERAL), F.lit(False))
 
 
 def is_decimal_literal(c: ColumnOrName) -> Column:
-    return F.coalesce(F.trim(_col(c)).rlike(DECIMAL_LITERAL), F.lit(False))
+    return F.coalesce(strip(c).rlike(DECIMAL_LITERAL), F.lit(False))
 
 
 def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:

@@ -1,14 +1,14 @@
 """Row selection per key and generated keys.
 
-Per-key selection is written as an aggregate (``max_by``/``min_by`` over a struct),
+Per-key selection is written as an aggregate (``max``/``min`` of a struct),
 not as a window: aggregates combine partially before the shuffle, so a key that owns
 a large share of the rows costs one small partial result per task instead of one
 task sorting all of that key's rows.
 
 Dense numbering avoids the single-partition global window: rows are range-partitioned
 on the sort key plus a unique tie-breaker (so even one value held by a third of the
-rows spreads over many tasks), numbered inside each partition, materialised with a
-reliable checkpoint, and shifted by the running count of the partitions before them.
+rows spreads over many tasks), numbered inside each partition, written to the shared
+work folder, and shifted by the running count of the partitions before them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shared_root
+from tessera.session import write_stage
 
 OrderSpec = Sequence[Column | str]
 
@@ -29,19 +29,26 @@ def _cols(spec: OrderSpec) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in spec]
 
 
+def _ordered_row(df: DataFrame, order: OrderSpec) -> tuple[Column, list[Column]]:
+    """One struct holding the order values first and every other column once, and the
+    expressions that take the columns of ``df`` back out of it."""
+    named = [c for c in order if isinstance(c, str)]
+    fields = [F.col(c) if isinstance(c, str) else c.alias(f"__order{i}") for i, c in enumerate(order)]
+    rest = [F.col(c) for c in df.columns if c not in named]
+    return F.struct(*fields, *rest), [F.col(f"__row.{c}").alias(c) for c in df.columns]
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], order: OrderSpec) -> DataFrame:
     """The row greatest in ``order`` for each key.  Ties fall to the remaining columns,
     so the choice is deterministic and exact copies tie harmlessly."""
-    rest = [F.col(c) for c in df.columns]
-    best = F.max_by(F.struct(*rest), F.struct(*_cols(order), *rest))
-    return df.groupBy(*key).agg(best.alias("__row")).select("__row.*")
+    row, columns = _ordered_row(df, order)
+    return df.groupBy(*key).agg(F.max(row).alias("__row")).select(*columns)
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: OrderSpec) -> DataFrame:
     """The row smallest in ``order`` for each key (first in arrival order)."""
-    rest = [F.col(c) for c in df.columns]
-    best = F.min_by(F.struct(*rest), F.struct(*_cols(order), *rest))
-    return df.groupBy(*key).agg(best.alias("__row")).select("__row.*")
+    row, columns = _ordered_row(df, order)
+    return df.groupBy(*key).agg(F.min(row).alias("__row")).select(*columns)
 
 
 def row_ids(df: DataFrame, name: str, sort_within: Sequence[str] = ()) -> DataFrame:
@@ -61,21 +68,19 @@ def sequence_id(df: DataFrame, order: OrderSpec, name: str = "seq", start: int |
 
     Rows equal in every ``order`` column take consecutive numbers in an open order.
     """
-    spark = df.sparkSession
-    shared_root(spark)  # makes sure a reliable checkpoint folder is set
     within = list(within)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tie = "__tie"
     staged = df.withColumn(tie, F.monotonically_increasing_id())
     sort_spec = [F.col(c) for c in within] + _cols(order) + [F.col(tie)]
     ranged = (staged.repartitionByRange(n_parts, *sort_spec)
               .sortWithinPartitions(*sort_spec)
               .withColumn("__pos", F.monotonically_increasing_id()))
-    ranged = ranged.select(
+    ranged = write_stage(ranged.select(
         *df.columns, *[F.col(c).alias(f"__w_{c}") for c in within],
         F.shiftrightunsigned("__pos", _LOCAL_BITS).alias("__part"),
         (F.col("__pos").bitwiseAND((1 << _LOCAL_BITS) - 1)).alias("__local"),
-    ).checkpoint(eager=True)
+    ), "sequence")
     wcols = [f"__w_{c}" for c in within]
     counts = ranged.groupBy("__part", *wcols).agg(F.count(F.lit(1)).alias("__n"),
                                                  F.min("__local").alias("__first"))

@@ -138,7 +138,11 @@ def links_column(html: ColumnOrName, selector: Selector) -> Column:
 
 
 def fields_column(html: ColumnOrName, selectors: Sequence[tuple[str, Selector]]) -> Column:
-    """Struct of named text fields per page, one parse per page for all fields."""
+    """Struct of named text fields per page, one parse per page for all fields.
+
+    Declared nondeterministic, so that Spark neither moves a filter on the fields below a join
+    nor parses a page again for it.
+    """
     names = [n for n, _ in selectors]
     sels = [s for _, s in selectors]
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
@@ -147,7 +151,7 @@ def fields_column(html: ColumnOrName, selectors: Sequence[tuple[str, Selector]])
     def _fields(pages: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([page_fields(h, sels) for h in pages], columns=names, index=pages.index)
 
-    return _fields(_col(html))
+    return _fields.asNondeterministic()(_col(html))
 
 
 def extract_links(pages: DataFrame, selector: Selector, keep: Sequence[str], html: str = "html") -> DataFrame:

@@ -163,7 +163,8 @@ def distribution(df: DataFrame, col: str, bins: int, name: str = "rows") -> Data
     if width == 0:
         b = F.lit(1)
     else:
-        b = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+        # multiplying first keeps values on a bin's lower edge out of the bin before
+        b = F.least(F.floor((v - F.lit(lo)) * bins / F.lit(hi - lo)).cast("int") + 1, F.lit(bins))
     counts = df.where(v.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("__n"))
     return (all_bins.join(counts, "bin", "left")
             .select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),

@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import write_stage
+
 CHECK_SCHEMA = "check string, observed bigint, expected bigint, passed boolean"
 
 
@@ -103,26 +105,28 @@ def enforce(report: DataFrame, strict: bool) -> DataFrame:
     return report
 
 
-def enforce_constraints(df: DataFrame, not_null: Sequence[str], key: Sequence[str],
-                        order: Sequence[Column | str], status: str = "status") -> DataFrame:
-    """Apply declared NOT NULL and primary-key constraints to candidate rows.
+def enforce_constraints(df: DataFrame, not_null: Sequence[str], key: Sequence[str], order: Sequence[Column | str],
+                        status: str = "status", max_length: Mapping[str, int] | None = None) -> DataFrame:
+    """Apply declared NOT NULL, length and primary-key constraints to candidate rows.
 
-    Each row gets ``status``: ``'accepted'``, ``'null key'`` or ``'duplicate key'``.  Per
-    key exactly one row, the greatest in ``order``, is accepted; its exact copies are
-    rejected as duplicates.  The winner is found by an aggregate and matched back by a
-    row tag, so a key holding many rows never lands in one sorting task.
+    Each row gets ``status``: ``'accepted'``, ``'null key'``, ``'too long: <column>'`` for text of more
+    characters than ``max_length`` allows, or ``'duplicate key'``.  Per key exactly one of the remaining
+    rows, the greatest in ``order``, is accepted; its exact copies are rejected as duplicates.  Rows are
+    numbered and stored first, so that both readings see the same numbers.  The winner is found by an
+    aggregate and matched back by number, so a key holding many rows never lands in one sorting task.
     """
     tag = "__tag"
-    tagged = df.withColumn(tag, F.monotonically_increasing_id())
+    tagged = write_stage(df.withColumn(tag, F.monotonically_increasing_id()), "constraint_candidates")
     null_key = F.lit(False)
     for c in not_null:
         null_key = null_key | F.col(c).isNull()
+    too_long = F.coalesce(F.lit(None).cast("string"), *[F.when(F.length(c) > n, F.lit(f"too long: {c}"))
+                                                        for c, n in (max_length or {}).items()])
     ordering = [F.col(c) if isinstance(c, str) else c for c in order]
-    candidates = tagged.where(~null_key)
-    winners = (candidates.groupBy(*key)
-               .agg(F.max_by(F.col(tag), F.struct(*ordering, *[F.col(c) for c in df.columns], F.col(tag)))
-                    .alias("__win")))
-    marked = tagged.join(winners.select(F.col("__win").alias(tag), F.lit(True).alias("__accepted")), tag, "left")
-    return marked.select(*df.columns, F.when(null_key, F.lit("null key"))
+    winners = (tagged.where(~null_key & too_long.isNull()).groupBy(*key)
+               .agg(F.max(F.struct(*[c.alias(f"__order{i}") for i, c in enumerate(ordering)],
+                                   *[F.col(c) for c in df.columns], F.col(tag))).alias("__win")))
+    marked = tagged.join(winners.select(F.col(f"__win.{tag}").alias(tag), F.lit(True).alias("__accepted")), tag, "left")
+    return marked.select(*df.columns, F.when(null_key, F.lit("null key")).when(too_long.isNotNull(), too_long)
                          .when(F.col("__accepted"), F.lit("accepted"))
                          .otherwise(F.lit("duplicate key")).alias(status))

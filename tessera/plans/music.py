@@ -332,6 +332,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 def stage_inputs(spark: SparkSession, log: DataFrame, catalog: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Write the typed staging tables (every row and field) and return them read back."""
     base = output.rstrip("/")
+    log = stage_log(log)
     write_parquet(log, f"{base}/staging_events")
     write_parquet(catalog, f"{base}/staging_songs")
     return (spark.read.schema(log.schema).parquet(f"{base}/staging_events"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.keys import latest_per_key
 from tessera.operators.markup import Selector, extract_fields, extract_links, follow_links
-from tessera.session import configure, work_dir
+from tessera.session import configure, work_dir, write_stage
 from tessera.sources.files import csv_reader
 from tessera.sources.sinks import write_csv
 from tessera.sources.tables import read_table
@@ -60,10 +60,10 @@ def listing_detail_pairs(pages: DataFrame) -> DataFrame:
 def product_table(pages: DataFrame) -> DataFrame:
     """Title, price and rating per (link, detail fetch) pair; pages without a title dropped.
 
-    Detail pages are parsed once per fetch, then joined to the links, so a page linked
-    many times is still parsed once.
+    The links are extracted once and stored.  Only pages they point to are parsed, once per fetch,
+    however often a page is linked.
     """
-    links = listing_links(pages).select("position", "href", F.col("url").alias("listing_url"))
+    links = write_stage(listing_links(pages).select("position", "href", F.col("url").alias("listing_url")), "product_links")
     targets = links.select(F.concat(F.lit(SITE_ORIGIN), F.col("href")).alias("url")).distinct()
     linked = pages.join(targets, "url", "left_semi")
     fields = extract_fields(linked, DETAIL_FIELDS, ["url"])

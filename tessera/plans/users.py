@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tessera.operators.keys import first_per_key, identity_id, latest_per_key, sequence_id
 from tessera.operators.quality import enforce_constraints
 from tessera.plans.music import DIM_USERS_SQL, PLAY_ORDER, USER_COLUMNS, plays, user_id, user_rows
+from tessera.schemas import PLAY_LOG
 from tessera.session import configure, work_dir
-from tessera.sources.files import select_run_dates
+from tessera.sources.files import scan_run_dates, select_run_dates
 from tessera.sources.sinks import insert_ignore, read_current, upsert, write_parquet, write_version
 from tessera.sources.tables import read_table
 
@@ -80,6 +81,11 @@ def log_events_for_date(log: DataFrame, run_date: date) -> DataFrame:
     return select_run_dates(log, LOG_PREFIX, [run_date])
 
 
+def read_log_events_for_date(spark: SparkSession, log_root: str, run_date: date) -> DataFrame:
+    """As :func:`log_events_for_date`, reading only the files under the date's path prefix below ``log_root``."""
+    return scan_run_dates(spark, log_root, LOG_PREFIX, [run_date], PLAY_LOG)
+
+
 # Jobs -------------------------------------------------------------------------------
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:

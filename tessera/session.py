@@ -11,7 +11,7 @@ import tempfile
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _RUNTIME_DEFAULTS = {
     # Every timestamp in the inputs is UTC; rendering and parsing must agree.
@@ -62,6 +62,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tessera-work/{name}/{uuid.uuid4().hex}"
 
 
+def write_stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared work folder and read it back, so that later
+    steps neither repeat its work nor depend on the executors that did it."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one input table (a Parquet file or folder) under a data folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -3,16 +3,12 @@
 The play log is read as a stream of files.  Event time is the play's ``ts``; a watermark
 of two days lets rows that arrive in a later day's file still count, and bounds the state.
 
-The hour key is salted: state is kept per (hour, bucket), where the bucket is a hash of the
-listener id, and each state row holds the plays and the set of listeners of its bucket only.
-A listener always falls in the same bucket, so the hour's distinct listeners are the sum of
-its buckets' set sizes, and an hour holding a very large share of the plays spreads its
-state over ``buckets`` keys (and tasks) instead of one ever-growing set.
+State is one play count per (hour, listener), so its rows have a fixed size and an hour that
+holds a very large share of the plays spreads over all tasks.
 
-Each micro-batch (update mode) yields the changed (hour, bucket) rows with their running
-totals; they replace the stored rows with the same key in a bucket table written as a new
-version per batch (replacing the same version on a replay), so a restart from the
-checkpoint neither loses nor repeats an hour.  Reading sums the buckets per hour.
+Each micro-batch (update mode) yields the (hour, listener) counts that changed, with their running
+totals, and appends them as a folder of its own (replaced on a replay); nothing stored before is
+written again.  Totals only grow, so a reader takes the largest per hour and listener.
 """
 
 from __future__ import annotations
@@ -22,60 +18,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.schemas import PLAY_LOG
-from tessera.sources.sinks import prune_own_versions, read_current
+from tessera.sources.sinks import write_parquet
 
-BUCKET_SCHEMA = "window_start timestamp, bucket int, plays bigint, listeners bigint"
+COUNT_SCHEMA = "window_start timestamp, listener string, plays bigint, batch_id int"
 
 
-def hourly_bucket_counts(stream: DataFrame, lateness: str = "2 days", buckets: int = 32) -> DataFrame:
-    """Running plays and listener sets per (hour window, listener bucket) of a log stream."""
+def hourly_listener_counts(stream: DataFrame, lateness: str = "2 days") -> DataFrame:
+    """Running plays per (hour window, listener) of a log stream; logged-out plays have no listener."""
     listener = F.when(F.col("userId") != "", F.col("userId"))
     plays = (stream.where(F.col("page") == "NextSong")
              .select(F.timestamp_millis("ts").alias("event_time"), listener.alias("listener"))
              .withWatermark("event_time", lateness))
-    bucket = F.pmod(F.xxhash64(F.coalesce("listener", F.lit(""))), F.lit(buckets)).cast("int")
-    return plays.groupBy(F.window("event_time", "1 hour"), bucket.alias("bucket")).agg(
-        F.count(F.lit(1)).alias("plays"), F.collect_set("listener").alias("listener_set"))
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def _merge(spark: SparkSession, root: str, changed: DataFrame, batch_id: int) -> str:
-    """Replace the changed (hour, bucket) rows in the newest table written by an earlier batch;
-    returns the folder of the version written."""
-    base = root.rstrip("/")
-    rows = changed.select(F.col("window.start").alias("window_start"), "bucket", "plays",
-                          F.size("listener_set").cast("bigint").alias("listeners"))
-    previous = next((f"{base}/v={v:06d}" for v in range(batch_id, 0, -1) if _committed(spark, f"{base}/v={v:06d}")),
-                    None)
-    if previous is not None:
-        stored = spark.read.schema(BUCKET_SCHEMA).parquet(previous)
-        rows = stored.join(rows.select("window_start", "bucket"), ["window_start", "bucket"], "left_anti") \
-            .unionByName(rows)
-    path = f"{base}/v={batch_id + 1:06d}"
-    rows.write.mode("overwrite").parquet(path)
-    return path
+    return plays.groupBy(F.window("event_time", "1 hour"), "listener").agg(F.count(F.lit(1)).alias("plays"))
 
 
 def run_hourly_plays(spark: SparkSession, source: str, result: str, checkpoint: str,
                      schema: T.StructType = PLAY_LOG, fmt: str = "json", files_per_batch: int = 1,
-                     lateness: str = "2 days", buckets: int = 32, max_batches: int | None = None) -> None:
+                     lateness: str = "2 days", max_batches: int | None = None) -> None:
     """Process every available file under ``source`` (resuming from ``checkpoint``)."""
     stream = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch).load(source)
-    written: list[str] = []  # versions written by this run, oldest first
 
     def process(changed: DataFrame, batch_id: int) -> None:
-        path = _merge(spark, result, changed, batch_id)
-        if path not in written:
-            written.append(path)
-        prune_own_versions(spark, written)
+        write_parquet(changed.select(F.col("window.start").alias("window_start"), "listener", "plays"),
+                      f"{result.rstrip('/')}/batch_id={batch_id}")
 
-    query = (hourly_bucket_counts(stream, lateness, buckets).writeStream.outputMode("update")
-             .foreachBatch(process)
+    query = (hourly_listener_counts(stream, lateness).writeStream.outputMode("update").foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     if max_batches is None:
         query.awaitTermination()
@@ -86,7 +53,8 @@ def run_hourly_plays(spark: SparkSession, source: str, result: str, checkpoint:
 
 
 def read_hourly(spark: SparkSession, result: str) -> DataFrame:
-    """Plays and distinct listeners per hour: the newest committed bucket table, summed."""
-    buckets = read_current(spark, result, BUCKET_SCHEMA)
-    return buckets.groupBy("window_start").agg(F.sum("plays").cast("bigint").alias("plays"),
-                                               F.sum("listeners").cast("bigint").alias("listeners"))
+    """Plays and distinct listeners per hour from all batches so far."""
+    totals = (spark.read.schema(COUNT_SCHEMA).parquet(result).groupBy("window_start", "listener")
+              .agg(F.max("plays").alias("plays")))
+    return totals.groupBy("window_start").agg(F.sum("plays").cast("bigint").alias("plays"),
+                                              F.count("listener").alias("listeners"))

@@ -23,10 +23,11 @@ from tessera.operators.keys import latest_per_key
 from tessera.operators.quality import enforce
 from tessera.plans import music
 from tessera.schemas import PLAY_LOG
-from tessera.session import configure, work_dir
+from tessera.session import configure, work_dir, write_stage
 from tessera.sources.files import scan_run_dates, select_run_dates
 from tessera.sources.sinks import (
-    current_version, prune_own_versions, read_current, upsert, write_parquet, write_partitioned, write_version,
+    current_version, path_exists, prune_own_versions, read_current, write_parquet, write_partitioned,
+    write_version,
 )
 from tessera.sources.tables import read_table
 
@@ -55,20 +56,35 @@ def scheduled_fact(log: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("sessionId").cast("int").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
 
 
+def _replace_dates(rows: DataFrame, path: str, dates: list[date], spread: list[str]) -> None:
+    """Replace the ``load_date`` partitions of ``dates``; those without rows any more become empty."""
+    spark, rows = rows.sparkSession, write_stage(rows, "loaded_dates")
+    write_partitioned(rows, path, ["load_date"], spread=spread, dynamic=True)
+    filled = {r[0] for r in rows.select("load_date").distinct().collect()}
+    for day in dates:
+        if day not in filled and path_exists(spark, f"{path}/load_date={day}"):
+            write_parquet(rows.drop("load_date").limit(0), f"{path}/load_date={day}")
+
+
 def load_date_range(spark: SparkSession, log: DataFrame, catalog: DataFrame, start: date, end: date,
                     target: str, strict: bool = False) -> DataFrame:
     """Load the plays of run dates ``start``..``end`` into the star under ``target``.
 
-    Replaces only those dates' fact partitions, reloads the four dimensions from the
-    stored fact's dates, and returns the eleven null checks.
+    Replaces only those dates' partitions of the fact and of the user versions seen per date,
+    reloads the four dimensions from all stored dates, and returns the eleven null checks.
     """
     base = target.rstrip("/")
-    selected = select_run_dates(log, LOG_PREFIX, run_dates(start, end))
-    write_partitioned(scheduled_fact(selected, catalog), f"{base}/songplays", ["load_date"],
-                      spread=["start_time"], dynamic=True)
+    dates = run_dates(start, end)
+    selected = select_run_dates(log, LOG_PREFIX, dates)
+    seen = music.plays(selected).select("*", run_date_of().alias("load_date"))
+    versions = (seen.select("load_date", music.user_id().alias("user_id"), F.col("firstName").alias("first_name"),
+                            F.col("lastName").alias("last_name"), "gender", "level")
+                .where(F.col("user_id").isNotNull()).distinct())
+    _replace_dates(scheduled_fact(selected, catalog), f"{base}/songplays", dates, spread=["start_time"])
+    _replace_dates(versions, f"{base}/user_versions", dates, spread=["user_id"])
     fact = spark.read.parquet(f"{base}/songplays")
     dims = {
-        "users": music.dim_users(selected, "scheduled"),
+        "users": spark.read.parquet(f"{base}/user_versions").select(*music.USER_COLUMNS).distinct(),
         "songs": music.dim_songs(catalog, "scheduled"),
         "artists": music.dim_artists(catalog, "scheduled"),
         "time": fact.select("start_time").distinct().select(
@@ -90,6 +106,17 @@ def load_date_range_from_files(spark: SparkSession, log_root: str, catalog: Data
     return load_date_range(spark, log, catalog, start, end, target, strict)
 
 
+def _next_play_id(spark: SparkSession, base: str, batch_id: int) -> int:
+    """One more than the largest id written by the batches before ``batch_id``."""
+    for earlier in range(batch_id - 1, -1, -1):  # ids grow, so the last batch with rows has the largest
+        path = f"{base}/songplays/batch_id={earlier}"
+        if path_exists(spark, path):
+            largest = spark.read.parquet(path).agg(F.max("songplay_id")).first()[0]
+            if largest is not None:
+                return largest + 1
+    return 0
+
+
 def load_new_files(spark: SparkSession, source: str, catalog: DataFrame, target: str, checkpoint: str,
                    schema: T.StructType = PLAY_LOG, fmt: str = "json", files_per_batch: int | None = None,
                    max_batches: int | None = None) -> None:
@@ -98,7 +125,9 @@ def load_new_files(spark: SparkSession, source: str, catalog: DataFrame, target:
     Runs until every available file is processed (or ``max_batches`` micro-batches ran,
     which simulates a stop); a later call resumes from ``checkpoint``.  Fact rows of a
     batch are written to ``songplays/batch_id=<n>``, replaced if the batch is replayed.
-    ``songplay_id`` is the batch id in the high bits and a per-batch row id below.
+    ``songplay_id`` numbers each batch on from the largest id of the batches before it, so a
+    replayed batch gets the same range again.  Of a user's stored and new rows the latest play's is
+    kept, whatever order the files arrive in.
     """
     base = target.rstrip("/")
     reader = spark.readStream.schema(schema).format(fmt)
@@ -109,14 +138,13 @@ def load_new_files(spark: SparkSession, source: str, catalog: DataFrame, target:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fact = music.fact_plays(batch, catalog, "warehouse")
-        fact = fact.withColumn("songplay_id", F.col("songplay_id") + F.lit(batch_id << 44))
+        fact = fact.withColumn("songplay_id", F.col("songplay_id") + F.lit(_next_play_id(spark, base, batch_id)))
         write_parquet(fact, f"{base}/songplays/batch_id={batch_id}")
         users = music.user_rows(batch, keep_order=True)
         order = list(music.PLAY_ORDER)
-        if current_version(spark, f"{base}/users") is None:
-            path = write_version(spark, f"{base}/users", latest_per_key(users, ["user_id"], order))
-        else:
-            path = upsert(spark, f"{base}/users", users, ["user_id"], order)
+        if current_version(spark, f"{base}/users") is not None:
+            users = read_current(spark, f"{base}/users", users.schema).unionByName(users)
+        path = write_version(spark, f"{base}/users", latest_per_key(users, ["user_id"], order))
         written.append(path)
         prune_own_versions(spark, written)
 
