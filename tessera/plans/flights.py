@@ -176,6 +176,13 @@ def fact_flights(clean: DataFrame, aircraft: DataFrame, how: str = "inner") -> D
                                          "n_number"]).select(*FACT_COLUMNS)
 
 
+def flights_by_airport_month(fact: DataFrame) -> DataFrame:
+    """Flights, cancellations and mean arrival delay per origin airport and month of the fact."""
+    return fact.groupBy("origin_airport", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(F.col("cancelled") == "1").alias("cancellations"),
+        F.avg(parse_integer("arrival_delay")).alias("mean_arrival_delay"))
+
+
 def flights_star(records: DataFrame, registry: DataFrame, airports: DataFrame, airlines: DataFrame) -> dict[str, DataFrame]:
     clean = clean_flights(records)
     aircraft = clean_aircraft(registry)
@@ -373,6 +380,10 @@ def fact_flights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                         clean_aircraft(_read(spark, tables_dir, "aircraft_registry")))
 
 
+def flights_by_airport_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flights_by_airport_month(fact_flights_job(spark, tables_dir))
+
+
 def flight_schema_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_schema(_records(spark, tables_dir))
 
@@ -537,7 +548,15 @@ r AS (
 SELECT "check", CAST(observed AS BIGINT) AS observed, CAST(expected AS BIGINT) AS expected,
        observed = expected AS passed FROM r"""
 
+FLIGHTS_BY_AIRPORT_MONTH_SQL = f"""SELECT f.origin_airport, CAST(year(CAST(f.date AS DATE)) AS INTEGER) AS year,
+       CAST(month(CAST(f.date AS DATE)) AS INTEGER) AS month, count(*) AS flights,
+       count(*) FILTER (f.cancelled = '1') AS cancellations,
+       avg(CASE WHEN regexp_full_match(trim(f.arrival_delay), '[+-]?[0-9]+') THEN CAST(trim(f.arrival_delay) AS INTEGER) END)
+         AS mean_arrival_delay
+FROM ({CLEAN_FLIGHTS_SQL}) f JOIN ({CLEAN_AIRCRAFT_SQL}) a USING (n_number) GROUP BY ALL"""
+
 ORACLES = {
+    "flights_by_airport_month": FLIGHTS_BY_AIRPORT_MONTH_SQL,
     "flights_star_checks": FLIGHTS_STAR_CHECKS_SQL,
     "cancellation_summary": CANCELLATION_SUMMARY_SQL,
     "delay_by_aircraft_type": DELAY_BY_AIRCRAFT_TYPE_SQL,

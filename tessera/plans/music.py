@@ -26,11 +26,13 @@ from tessera.functions import (
 from tessera.operators.joins import join_inner, join_rounded, lookup_first
 from tessera.operators.keys import first_per_key, latest_per_key, row_ids, sequence_id
 from tessera.operators.ordering import top_k
-from tessera.operators.quality import check_not_null, combine, enforce
+from tessera.operators.quality import check_not_null, combine, enforce, run_checks
 from tessera.schemas import PLAY_LOG, SONG_CATALOG
 from tessera.session import configure, work_dir
 from tessera.sources.files import scan_json_tree
-from tessera.sources.sinks import insert_ignore, path_exists, write_parquet, write_partitioned
+from tessera.sources.sinks import (
+    insert_ignore, load_dimension, load_fact, path_exists, reset_tables, write_parquet, write_partitioned,
+)
 from tessera.sources.tables import read_table
 
 VARIANTS = ("warehouse", "lake", "rowstore", "scheduled")
@@ -226,6 +228,38 @@ def star_null_checks(staged_log: DataFrame, staged_songs: DataFrame, star: dict[
     ])
 
 
+#: Columns that must hold no NULL in the catalogue tables.
+CATALOG_NOT_NULL = {
+    "staging_events": ["song", "artist", "length"], "staging_songs": ["title", "artist_name", "duration"],
+    "users": ["user_id"], "songs": ["song_id"], "artists": ["artist_id"], "songplays": ["session_id", "start_time"],
+}
+
+
+def build_catalog_star(spark: SparkSession, log: DataFrame, catalog: DataFrame, location: str,
+                       strict: bool = False) -> DataFrame:
+    """Declare the staging and star tables anew in the current database, fill them and check them by SQL.
+
+    The tables' files lie under ``location``, a fresh folder per run: dropping a table of an earlier run
+    removes its declaration only.  Returns one row per check with the rows of the checked table; ``strict``
+    raises if any fails, after all have run.
+    """
+    frames = {"staging_events": stage_log(log), "staging_songs": catalog}
+    declared = {name: ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+                for name, df in {**frames, **music_star(log, catalog)}.items()}
+    reset_tables(spark, declared, location_root=location)
+    for name, df in frames.items():
+        load_fact(df, name)
+    star = music_star(spark.table("staging_events"), spark.table("staging_songs"))
+    load_fact(star.pop("songplays"), "songplays")
+    for name, df in star.items():
+        load_dimension(df, name, truncate=True)
+    checks = {f"{table}.{c}": (f"SELECT count(*) FROM {table} WHERE `{c}` IS NULL", 0)
+              for table, columns in CATALOG_NOT_NULL.items() for c in columns}
+    rows = {t: F.lit(spark.table(t).count()) for t in CATALOG_NOT_NULL}
+    size = F.create_map(*[x for t, n in rows.items() for x in (F.lit(t), n)])
+    return run_checks(spark, checks, strict).withColumn("table_rows", size[F.split_part("check", F.lit("."), F.lit(1))])
+
+
 # Reports -------------------------------------------------------------------------------
 
 def songplay_counts(log: DataFrame, catalog: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -236,7 +270,7 @@ def songplay_counts(log: DataFrame, catalog: DataFrame, by: Sequence[str]) -> Da
     the catalogue.  Every matching catalogue row contributes the key's count, exactly as
     the fact's fan-out does.
     """
-    play_attrs = [c for c in by if c in ("level",)]
+    play_attrs = [c for c in by if c in ("level", "sessionId")]
     counted = (plays(log).groupBy("song", "artist", "length", *play_attrs)
                .agg(F.count(F.lit(1)).alias("__n")))
     cat = catalog.select("title", "artist_name", "duration", "song_id", "artist_id")
@@ -244,6 +278,13 @@ def songplay_counts(log: DataFrame, catalog: DataFrame, by: Sequence[str]) -> Da
     return joined.groupBy(*by).agg(F.sum("__n").alias("plays"))
 
 
+def plays_per_session(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Fact rows and distinct songs per listening session."""
+    songs = songplay_counts(log, catalog, ["sessionId", "song_id"])
+    return songs.groupBy(F.col("sessionId").cast("int").alias("session_id")).agg(
+        F.sum("plays").alias("plays"), F.count("song_id").alias("songs"))
+
+
 def top_songs(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played song ids, ties by id."""
     counts = songplay_counts(log, catalog, ["song_id"])
@@ -353,6 +394,15 @@ def music_star_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _star_job(spark, tables_dir, "warehouse")
 
 
+def music_star_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the star as catalogue tables and report its null checks."""
+    return build_catalog_star(spark, *_inputs(spark, tables_dir), work_dir(spark, "music_star_catalog"))
+
+
+def plays_per_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plays_per_session(*_inputs(spark, tables_dir))
+
+
 def music_star_lake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the partitioned lake star; return its songplays fact."""
     fact = _star_job(spark, tables_dir, "lake")
@@ -534,7 +584,13 @@ time AS (SELECT DISTINCT ts // 1000 AS start_time FROM plays)
     _null_check("time.start_time", "time", "start_time"),
 ])
 
+PLAYS_PER_SESSION_SQL = """SELECT CAST(p.sessionId AS INTEGER) AS session_id, count(*) AS plays,
+       count(DISTINCT c.song_id) AS songs
+FROM play_log p JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name AND p.length = c.duration
+WHERE p.page = 'NextSong' GROUP BY p.sessionId"""
+
 ORACLES = {
+    "plays_per_session": PLAYS_PER_SESSION_SQL,
     "music_star_checks": MUSIC_STAR_CHECKS_SQL,
     "staged_log_events": STAGED_LOG_EVENTS_SQL,
     "top_songs": TOP_SONGS_SQL,

@@ -10,23 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import first_flagged, merge_labels, normalize_label, nullify, parse_timestamp, ratio
+from tessera.functions.text import ColumnOrName
 from tessera.operators import profile
 from tessera.operators.joins import unique_rows_by_key
 from tessera.operators.ordering import sample_rows, top_k
 from tessera.operators.relational import drop_all_false, patch_by_key
 from tessera.schemas import IMAGE_PREDICTIONS, POST_ARCHIVE, POST_ENGAGEMENT
 from tessera.session import configure, work_dir
+from tessera.sources.files import csv_reader
 from tessera.sources.sinks import write_parquet
 from tessera.sources.tables import read_table
 
 # Name values that stand for "no name".
 NO_NAMES = ["None", "a", "an", "the"]
 STAGES = ["doggo", "floofer", "pupper", "puppo"]
+RATING = r"[0-9]+(?:\.[0-9]+)?/[0-9]+"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss Z"
 MASTER_COLUMNS = ["tweet_id", "timestamp", "text", "name", "dog_stage", "rating_numerator", "rating_denominator",
                   "rating", "img_num", "breed", "retweet_count", "favourite_count"]
@@ -36,8 +39,7 @@ def read_post_files(spark: SparkSession, archive_csv: str, predictions_tsv: str,
                     engagement_json: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three raw inputs with declared fields: the archive as CSV (quoted text may span
     lines), the predictions as TSV and the engagement as JSON lines."""
-    archive = (spark.read.schema(POST_ARCHIVE).option("header", True).option("multiLine", True)
-               .option("escape", '"').csv(archive_csv))
+    archive = csv_reader(spark, POST_ARCHIVE).option("multiLine", True).csv(archive_csv)
     predictions = spark.read.schema(IMAGE_PREDICTIONS).option("header", True).option("sep", "\t").csv(predictions_tsv)
     engagement = spark.read.schema(POST_ENGAGEMENT).json(engagement_json)
     return archive, predictions, engagement
@@ -88,6 +90,32 @@ def posts_master(archive: DataFrame, predictions: DataFrame, engagement: DataFra
         normalize_label(breed).alias("breed"), "retweet_count", "favourite_count")
 
 
+def text_rating(text: ColumnOrName = "text") -> Column:
+    """The last ``number/whole number`` of a text as a struct of two doubles, NULL without any.
+    Earlier ones are often dates or idioms."""
+    last = F.try_element_at(F.regexp_extract_all(text, F.lit(RATING), F.lit(0)), F.lit(-1))
+    return F.when(last.isNotNull(), F.struct(F.split_part(last, F.lit("/"), F.lit(1)).cast("double").alias("numerator"),
+                                             F.split_part(last, F.lit("/"), F.lit(2)).cast("double").alias("denominator")))
+
+
+def rating_corrections(master: DataFrame) -> DataFrame:
+    """Stored and text ratings of every master post; ``corrected`` where they differ."""
+    stored = master.select("tweet_id", F.col("rating_numerator").cast("bigint").alias("stored_numerator"),
+                           F.col("rating_denominator").alias("stored_denominator"), text_rating().alias("__read"))
+    read = stored.select("tweet_id", "stored_numerator", "stored_denominator",
+                         F.coalesce("__read.numerator", "stored_numerator").cast("double").alias("rating_numerator"),
+                         F.coalesce("__read.denominator", "stored_denominator").cast("double").alias("rating_denominator"))
+    differs = ((F.col("rating_numerator") != F.col("stored_numerator"))
+               | (F.col("rating_denominator") != F.col("stored_denominator")))
+    return read.select("*", ratio("rating_numerator", "rating_denominator").alias("rating"), differs.alias("corrected"))
+
+
+def stage_value_counts(master: DataFrame) -> DataFrame:
+    """Master posts per stage label, two stages of one post being a label of their own."""
+    return (master.where(F.col("dog_stage").isNotNull()).groupBy("dog_stage").agg(F.count(F.lit(1)).alias("posts"))
+            .orderBy(F.col("posts").desc(), "dog_stage"))
+
+
 def top_dog_names(master: DataFrame, k: int = 10) -> DataFrame:
     counts = master.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("posts"))
     return top_k(counts, [F.col("posts").desc(), F.col("name").asc()], k).select(
@@ -166,6 +194,21 @@ def posts_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/master")
 
 
+def rating_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the ratings again from the texts; store the corrected posts and the master rebuilt with them."""
+    inputs, out = _inputs(spark, tables_dir), work_dir(spark, "rating_corrections")
+    write_parquet(rating_corrections(posts_master(*inputs)), f"{out}/ratings")
+    ratings = spark.read.parquet(f"{out}/ratings")
+    write_parquet(ratings.where("corrected"), f"{out}/corrections")
+    patches = spark.read.parquet(f"{out}/corrections").select("tweet_id", "rating_numerator", "rating_denominator")
+    write_parquet(posts_master(*inputs, patches=patches), f"{out}/master")
+    return ratings
+
+
+def stage_value_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_value_counts(_master(spark, tables_dir))
+
+
 def post_key_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_conflicts(*_inputs(spark, tables_dir))
 
@@ -295,7 +338,20 @@ SELECT CAST(g.bin AS INTEGER) AS bin,
        coalesce(c.posts, 0) AS posts
 FROM (SELECT range AS bin FROM range(1, 21)) g LEFT JOIN c ON c.bin = g.bin"""
 
+STAGE_VALUE_COUNTS_SQL = f"""SELECT dog_stage, count(*) AS posts FROM ({POSTS_MASTER_SQL})
+WHERE dog_stage IS NOT NULL GROUP BY dog_stage"""
+
+RATING_CORRECTIONS_SQL = f"""WITH r AS (
+  SELECT tweet_id, CAST(rating_numerator AS BIGINT) AS sn, rating_denominator AS sd,
+         list_last(regexp_extract_all(text, '[0-9]+(?:\\.[0-9]+)?/[0-9]+')) AS last FROM ({POSTS_MASTER_SQL})),
+n AS (SELECT tweet_id, sn, sd, coalesce(CAST(split_part(last, '/', 1) AS DOUBLE), sn) AS rn,
+             coalesce(CAST(split_part(last, '/', 2) AS DOUBLE), sd) AS rd FROM r)
+SELECT tweet_id, sn AS stored_numerator, sd AS stored_denominator, rn AS rating_numerator, rd AS rating_denominator,
+       CASE WHEN rd <> 0 THEN rn / rd END AS rating, rn <> sn OR rd <> sd AS corrected FROM n"""
+
 ORACLES = {
+    "stage_value_counts": STAGE_VALUE_COUNTS_SQL,
+    "rating_corrections": RATING_CORRECTIONS_SQL,
     "posts_master": POSTS_MASTER_SQL,
     "top_breeds_by_rating": TOP_BREEDS_BY_RATING_SQL,
     "top_breeds_by_retweets": TOP_BREEDS_BY_RETWEETS_SQL,
