@@ -9,19 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_corpus_table, store
+from tessera.llm.common import read_corpus_table
 from tessera.llm.decontamination import find_leaks
 from tessera.llm.language import identify, train
 from tessera.llm.mixing import mix_sources
 from tessera.llm.sharding import hilbert_shards
 from tessera.llm.simhash import near_copies
-from tessera.session import configure
+from tessera.session import configure, write_stage
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose id isn't listed.  The list is stored first: Spark then knows its size and
     broadcasts it only if it is small."""
-    gone = store(ids.select(F.col("doc_id").alias("gone_id")).distinct(), "dropped_documents")
+    gone = write_stage(ids.select(F.col("doc_id").alias("gone_id")).distinct(), "dropped_documents")
     return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
 
 
@@ -68,5 +68,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sharded corpus of the ``documents`` under ``tables_dir``, with columns ``shard`` and ``slot``."""
     docs = read_corpus_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, tables_dir), name.replace(" ", "_"))
+        docs = write_stage(stage(spark, docs, tables_dir), name.replace(" ", "_"))
     return docs

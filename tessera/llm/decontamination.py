@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_corpus_table, store
+from tessera.llm.common import read_corpus_table
 from tessera.llm.words import WordValues, hash_word, window_hashes
-from tessera.session import configure
+from tessera.session import configure, write_stage
 
 WINDOW = 8
 MATCHED = 13
@@ -102,7 +102,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     begin at, ``changed`` the number of replaced values.  Windows of mostly placeholders prove nothing.  Rows without
     an id or without words are in no result; repeated rows are reported once.
     """
-    items = store(benchmark.select(F.col(item_col).cast("bigint").alias("id"), F.col(item_text_col).alias("text"))
+    items = write_stage(benchmark.select(F.col(item_col).cast("bigint").alias("id"), F.col(item_text_col).alias("text"))
                   .where("id IS NOT NULL").mapInArrow(lambda b: _template_windows(b, [], None), _COLUMNS), "benchmark_windows")
     # At most one number per slot of a filter of fixed size, however large the benchmark is.
     slots = items.select(F.expr(f"pmod(window, {_FILTER})").cast("int").alias("slot"), "length").distinct().toPandas()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import store
+from tessera.session import write_stage
 
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def components(edges: DataFrame) -> DataFrame:
     Loops and repeated edges do no harm; rows with a null end are ignored.
     """
     a, b = (F.col(c) for c in edges.columns[:2])
-    current = store(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+    current = write_stage(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
                     .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), "edges")
     seen = None
     while True:
@@ -50,6 +50,6 @@ def components(edges: DataFrame) -> DataFrame:
         if mark == seen or mark[0] == 0:
             break
         seen = mark
-        current = store(_small_star(_large_star(current)), "edges")
+        current = write_stage(_small_star(_large_star(current)), "edges")
     return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         current.select("v", "v").distinct())

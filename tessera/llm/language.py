@@ -19,8 +19,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_corpus_table, store
-from tessera.session import configure
+from tessera.llm.common import read_corpus_table
+from tessera.session import configure, write_stage
 
 ORDER = 4
 UNKNOWN = "und"
@@ -181,8 +181,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     sizes = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
     if not sizes:
         return None
-    limits = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, docs_per_language / n)])
-    sample = store(labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
+    limits = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, docs_per_language / n))])
+    sample = write_stage(labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                                    (share / limits[F.col(lang_col)]).alias("draw")).where("draw < 1"), "language_sample")
     words = (sample.where("draw < 0.75")
              .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_corpus_table, store, text_key
+from tessera.llm.common import read_corpus_table, text_key
 from tessera.llm.words import WordValues, hash_word, window_hashes, window_minima
-from tessera.session import configure
+from tessera.session import configure, write_stage
 
 RUN = 3
 _WINDOWS = "id bigint, version bigint, at int, run bigint, mark bigint, mark_at int, lines array<int>"
@@ -57,7 +57,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     text, id_ = F.col(text_col), F.col(id_col).cast("bigint")
     rows = docs.select(id_.alias("id"), text_key(text).alias("version"), text.alias("text"))
-    windows = store(rows.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(lambda b: _windows(b, run), _WINDOWS), "line_runs")
+    windows = write_stage(rows.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(lambda b: _windows(b, run), _WINDOWS), "line_runs")
 
     place = F.struct("id", "version", "mark_at")
     shared = (windows.groupBy("mark").agg(F.min(place).alias("first"), F.max(place).alias("last"))

@@ -18,8 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_corpus_table, store
-from tessera.session import configure
+from tessera.llm.common import read_corpus_table
+from tessera.session import configure, write_stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 3
@@ -130,7 +130,7 @@ def plan_mix(rows: DataFrame, weights: Sequence[float], seed: int = 11) -> Mix:
     get the same chance as others and weigh nothing.  Null is a source of its own.  Reruns give the same copies.
     Rows that share an id are rounded alike, and so are rows without one.  No rows give an empty plan.
     """
-    lengths = store(rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix_lengths")
+    lengths = write_stage(rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix_lengths")
     totals = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("words"), F.sum("n").alias("n")).collect()
     sizes, documents = {r["source"]: r["words"] for r in totals}, {r["source"]: r["n"] for r in totals}
     targets = share_targets(sizes, weights) if sizes else {}
@@ -166,7 +166,7 @@ def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> Data
 def mix_sources(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
     """The mixed corpus: the columns of ``docs``, each row as often as :func:`plan_mix` takes it."""
-    plan = plan_mix(store(_sized(docs, id_col, text_col, source_col), "mix_sizes"), weights)
+    plan = plan_mix(write_stage(_sized(docs, id_col, text_col, source_col), "mix_sizes"), weights)
     copies = plan.copies(F.col(id_col), F.col(source_col).cast("string"), word_count(F.col(text_col)))
     taken = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), copies.alias("copies")).where("copies > 0")
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
@@ -175,7 +175,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id
 def mixed_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a 5:2:1 mix of the sources takes from every document."""
     configure(spark)
-    rows = store(_sized(read_corpus_table(spark, tables_dir, "documents"), "doc_id", "text", "source"), "mix_sizes")
+    rows = write_stage(_sized(read_corpus_table(spark, tables_dir, "documents"), "doc_id", "text", "source"), "mix_sizes")
     plan = plan_mix(rows, weights=(5, 2, 1))
     copies = plan.copies(F.col("id"), F.col("source"), F.col("size"))
     return rows.select(F.col("id").alias("doc_id"), "size", _by_source(plan.sizes, F.col("source")).cast("bigint").alias("source_size"),

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_corpus_table, store, text_key
-from tessera.session import configure
+from tessera.llm.common import read_corpus_table, text_key
+from tessera.session import configure, write_stage
 
 _DIGITS = "0123456789"
 #: What is looked for: type, characters without which a text can't hold it, pattern.
@@ -156,7 +156,7 @@ def assign_surrogates(values: DataFrame, key: bytes) -> DataFrame:
     """(``kind``, ``value``, ``attempt``, ``surrogate``) for distinct (``kind``, ``value``), no surrogate twice within
     a type and none equal to an original of the type."""
     columns = "kind string, value string, attempt int, surrogate string"
-    assigned = store(values.withColumn("attempt", F.lit(0)).mapInArrow(lambda b: _draw(b, key), columns), "surrogates")
+    assigned = write_stage(values.withColumn("attempt", F.lit(0)).mapInArrow(lambda b: _draw(b, key), columns), "surrogates")
     while True:
         keepers = assigned.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "value")).alias("keeper"))
         taken = values.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("taken"))
@@ -165,7 +165,7 @@ def assign_surrogates(values: DataFrame, key: bytes) -> DataFrame:
         if judged.where("again").isEmpty():
             return assigned
         redrawn = judged.where("again").select("kind", "value", (F.col("attempt") + 1).alias("attempt"))
-        assigned = store(judged.where("NOT again").select(assigned.columns)
+        assigned = write_stage(judged.where("NOT again").select(assigned.columns)
                          .union(redrawn.mapInArrow(lambda b: _draw(b, key), columns)), "surrogates")
 
 
@@ -192,7 +192,7 @@ def replace_personal(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
     """
     text = F.col(text_col)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), text_key(text).alias("version"), text.alias("text"))
-    found = store(rows.where(text.isNotNull()).mapInArrow(_detect, _FOUND).select("version", "kind", "value").distinct(), "personal_data")
+    found = write_stage(rows.where(text.isNotNull()).mapInArrow(_detect, _FOUND).select("version", "kind", "value").distinct(), "personal_data")
     assigned = assign_surrogates(found.select("kind", "value").distinct(), key)
     entry = F.struct(F.concat_ws(" ", "kind", "value"), "surrogate")
     per_text = found.join(assigned, ["kind", "value"]).groupBy("version").agg(F.map_from_entries(F.collect_list(entry)).alias("new"))

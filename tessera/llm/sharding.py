@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.common import read_corpus_table, shuffle_parts, store
-from tessera.session import configure
+from tessera.llm.common import read_corpus_table, shuffle_parts
+from tessera.session import configure, write_stage
 
 BITS = 4
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row's place in its partition there
@@ -56,7 +56,7 @@ def _ordered_number(df: DataFrame, name: str) -> Column:
 def hilbert_shards(df: DataFrame, by: Sequence[str], shards: int, tie: str = "doc_id", bits: int = BITS) -> DataFrame:
     """All rows and columns of ``df`` with ``shard`` (from 0) and ``slot`` (from 0 in each shard).
 
-    Shards hold equally many rows, but for one.  Nulls come before all values.  Rows at one point of the
+    Shards hold equally many rows, but for one.  Nulls share the lowest bin.  Rows at one point of the
     curve are ordered by ``tie``, equal ones in no fixed order, so a value held by very many rows spreads
     over tasks and shards.  ``df`` must not have columns named ``shard`` or ``slot``; other names may be taken.
     """
@@ -66,7 +66,7 @@ def hilbert_shards(df: DataFrame, by: Sequence[str], shards: int, tie: str = "do
     cell = F.lit(0)
     for number, cuts in zip(numbers, edges):
         cuts = sorted(set(cuts or []))
-        bin_of = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c, n=number: n >= c)) if cuts else F.lit(0)
+        bin_of = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c, n=number: n > c)) if cuts else F.lit(0)
         cell = cell * (1 << bits) + F.when(number.isNull(), 0).otherwise(bin_of)
     dims = len(by)
     curve = [hilbert_index([c >> bits * (dims - 1 - i) & ((1 << bits) - 1) for i in range(dims)], bits)
@@ -77,7 +77,7 @@ def hilbert_shards(df: DataFrame, by: Sequence[str], shards: int, tie: str = "do
     placed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), place.alias("curve"), F.col(tie).alias("tie"))
     ranged = placed.repartitionByRange(shuffle_parts(df), *order, F.xxhash64("row")).sortWithinPartitions(*order)
     at = F.monotonically_increasing_id()
-    ranged = store(ranged.select("row", F.shiftright(at, _ROW_BITS).alias("part"),
+    ranged = write_stage(ranged.select("row", F.shiftright(at, _ROW_BITS).alias("part"),
                                  at.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("at")), "hilbert_order")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = ranged.groupBy("part").agg(F.count(F.lit(1)).alias("n"))

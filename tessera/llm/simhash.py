@@ -24,9 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_corpus_table, shuffle_parts, store
+from tessera.llm.common import read_corpus_table, shuffle_parts
 from tessera.llm.graph import components
-from tessera.session import configure
+from tessera.session import configure, write_stage
 
 MAX_BITS = 3
 _SEED = 42
@@ -165,13 +165,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     group.  Repeated rows give repeated results; a null id never becomes a ``component_id``
     unless its whole group has none.  An empty table gives an empty result.
     """
-    rows = store(fingerprints(docs, id_col, text_col, words), "fingerprints")
-    classes = store(rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "fingerprint_classes")
+    rows = write_stage(fingerprints(docs, id_col, text_col, words), "fingerprints")
+    classes = write_stage(rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "fingerprint_classes")
     roots = components(link_fingerprints(classes.select("fingerprint")))
     rooted = (classes.join(roots, classes["fingerprint"] == roots["node"], "left")
               .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = store(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint_labels")
+    labels = write_stage(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint_labels")
     return rows.join(labels, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_corpus_table, shuffle_parts, store
+from tessera.llm.common import read_corpus_table, shuffle_parts
 from tessera.llm.graph import components
-from tessera.session import configure
+from tessera.session import configure, write_stage
 
 #: At cosine 0.93 a table of 8 projections joins a pair with probability 0.17, all 32 tables with 0.997.
 TABLES = 32
@@ -132,17 +132,17 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
               & F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < math.inf))
               & F.exists("vector", lambda v: v != 0))
     usable = F.coalesce(usable, F.lit(False))
-    classes = store(rows.where(usable).groupBy("label", "vector")
+    classes = write_stage(rows.where(usable).groupBy("label", "vector")
                     .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("weight"))
                     .withColumn("id", F.coalesce("first_id", -F.abs(F.xxhash64("label", "vector")))), "vector_classes")
     hashed = classes.select("id", "vector").mapInArrow(
         partial(_hash_cells, tables=tables, projections=projections, width=width, seed=seed),
         "id bigint, codes array<int>")
-    hashed = store(classes.join(hashed, "id"), "vector_codes")
+    hashed = write_stage(classes.join(hashed, "id"), "vector_codes")
 
     slots = hashed.select("id", F.xxhash64("label", F.size("vector")).alias("space"), F.posexplode("codes").alias("table", "code"))
     slots = slots.select("id", "table", F.xxhash64("space", "table", "code").alias("bucket"))
-    sizes = store(slots.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "vector_buckets")
+    sizes = write_stage(slots.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "vector_buckets")
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     members = (slots.join(sizes, "bucket")
                .withColumn("side", F.pmod(F.xxhash64("id", "table"), parts).cast("int"))
@@ -151,7 +151,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                        F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")).alias("block")))
     blocks = (members.join(hashed.select("id", "weight", "vector", "codes"), "id")
               .repartition(shuffle_parts(vectors), "block").sortWithinPartitions("block"))
-    found = store(blocks.mapInArrow(partial(_compare_sorted, threshold=threshold),
+    found = write_stage(blocks.mapInArrow(partial(_compare_sorted, threshold=threshold),
                                     "id bigint, links bigint, root bigint"), "vector_links")
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -163,7 +163,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 .join(counts, "id", "left")
                 .select(F.col("label").alias("of_label"), F.col("vector").alias("of_vector"), "component_id",
                         (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links")))
-    labelled = store(labelled, "vector_labels")
+    labelled = write_stage(labelled, "vector_labels")
     joined = rows.join(labelled, usable & (F.col("label") == F.col("of_label"))
                        & (F.col("vector") == F.col("of_vector")), "left")
     component = F.when(F.col("n_links").isNull(), F.col("id")).otherwise(F.col("component_id"))
