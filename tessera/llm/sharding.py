@@ -53,6 +53,12 @@ def _ordered_number(df: DataFrame, name: str) -> Column:
     return F.conv(start, 16, 10).cast("double")
 
 
+def _bin(number: Column, cuts: list[float]) -> Column:
+    """How many of the cuts a number exceeds; none for null."""
+    exceeded = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda cut: number > cut)) if cuts else F.lit(0)
+    return F.when(number.isNull(), 0).otherwise(exceeded)
+
+
 def hilbert_shards(df: DataFrame, by: Sequence[str], shards: int, tie: str = "doc_id", bits: int = BITS) -> DataFrame:
     """All rows and columns of ``df`` with ``shard`` (from 0) and ``slot`` (from 0 in each shard).
 
@@ -65,9 +71,7 @@ def hilbert_shards(df: DataFrame, by: Sequence[str], shards: int, tie: str = "do
     edges = df.agg(*[F.percentile_approx(n, steps, 10000).alias(f"edges{i}") for i, n in enumerate(numbers)]).first()
     cell = F.lit(0)
     for number, cuts in zip(numbers, edges):
-        cuts = sorted(set(cuts or []))
-        bin_of = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c, n=number: n > c)) if cuts else F.lit(0)
-        cell = cell * (1 << bits) + F.when(number.isNull(), 0).otherwise(bin_of)
+        cell = cell * (1 << bits) + _bin(number, sorted(set(cuts or [])))
     dims = len(by)
     curve = [hilbert_index([c >> bits * (dims - 1 - i) & ((1 << bits) - 1) for i in range(dims)], bits)
              for c in range(1 << bits * dims)]
