@@ -196,8 +196,9 @@ def replace_personal(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
     assigned = assign_surrogates(found.select("kind", "value").distinct(), key)
     entry = F.struct(F.concat_ws(" ", "kind", "value"), "surrogate")
     per_text = found.join(assigned, ["kind", "value"]).groupBy("version").agg(F.map_from_entries(F.collect_list(entry)).alias("new"))
-    per_text = write_stage(per_text, "surrogates_per_text")  # joined as a table, so that Spark can split a text with very many copies
-    joined = rows.join(per_text, "version", "left").select("id", "text", "new", F.coalesce(F.size("new"), F.lit(0)).alias("replaced"))
+    # The negated key makes Spark shuffle both sides for the join, so it can split a text with very many copies.
+    per_text = per_text.select((-F.col("version")).alias("minus_version"), "new")
+    joined = rows.join(per_text, -F.col("version") == F.col("minus_version"), "left").select("id", "text", "new", F.coalesce(F.size("new"), F.lit(0)).alias("replaced"))
     return joined.mapInArrow(_replace, "id bigint, text string, replaced int").withColumnRenamed("id", id_col)
 
 
