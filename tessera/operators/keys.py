@@ -102,3 +102,17 @@ def identity_id(batch: DataFrame, order: OrderSpec, name: str, stored_max: int |
     already stored, or at ``seed`` for the first load."""
     start = seed if stored_max is None else stored_max + 1
     return sequence_id(batch, order, name=name, start=start)
+
+
+def neighbours(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows that follow each other in ``order`` within a group, as the structs ``before`` and ``row``.
+
+    A group of n rows gives n-1 pairs; nulls in ``key`` form a group.  Rows are numbered across all
+    groups and joined by number, so a group with very many rows spreads over tasks.
+    """
+    numbered = sequence_id(df, [*key, *order], name="__no").select("__no", F.struct(*df.columns).alias("row"))
+    earlier = numbered.select((F.col("__no") + 1).alias("__no"), F.col("row").alias("before"))
+    pairs = numbered.join(earlier, "__no")
+    for c in key:
+        pairs = pairs.where(F.col(f"before.{c}").eqNullSafe(F.col(f"row.{c}")))
+    return pairs.select("before", "row")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import (
@@ -183,6 +183,32 @@ def flights_by_airport_month(fact: DataFrame) -> DataFrame:
         F.avg(parse_integer("arrival_delay")).alias("mean_arrival_delay"))
 
 
+def aircraft_delay_carryover(records: DataFrame, late: int = 15) -> DataFrame:
+    """Per airline, how late arrivals of an aircraft carry over into its next departure on the same day.
+
+    A connection is two legs in a row of one aircraft and day that meet at an airport and have both
+    delays; it counts for the airline of the second.  Repeated records count as one, and different
+    legs with one scheduled departure are left out, since their order is unknown.  All steps share one
+    shuffle by aircraft and day, which hold a few legs each.
+    """
+    day = ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"]
+    row = F.struct(*records.columns)
+    legs = (records.where(F.col("TAIL_NUMBER").isNotNull() & ~F.col("CANCELLED").eqNullSafe("1"))
+            .repartition(*day).groupBy(*day, "SCHEDULED_DEPARTURE").agg(F.min(row).alias("leg"), F.max(row).alias("last"))
+            .where(F.col("leg").eqNullSafe(F.col("last"))))
+    before = F.lag("leg").over(Window.partitionBy(*day).orderBy("SCHEDULED_DEPARTURE"))
+    arrival, departure = parse_integer("before.ARRIVAL_DELAY", "bigint"), parse_integer("leg.DEPARTURE_DELAY", "bigint")
+    connections = (legs.select(*day, "leg", before.alias("before"))
+                   .where(F.col("before.DESTINATION_AIRPORT") == F.col("leg.ORIGIN_AIRPORT"))
+                   .select(F.col("leg.AIRLINE").alias("airline"), arrival.alias("arrival"), departure.alias("departure"))
+                   .dropna(subset=["arrival", "departure"]))
+    was_late = F.col("arrival") > late
+    return connections.groupBy("airline").agg(
+        F.count(F.lit(1)).alias("connections"), F.avg("arrival").alias("mean_arrival_delay"),
+        F.avg("departure").alias("mean_departure_delay"), F.count_if(was_late).alias("late_arrivals"),
+        F.count_if(was_late & (F.col("departure") > late)).alias("late_departures"))
+
+
 def flights_star(records: DataFrame, registry: DataFrame, airports: DataFrame, airlines: DataFrame) -> dict[str, DataFrame]:
     clean = clean_flights(records)
     aircraft = clean_aircraft(registry)
@@ -384,6 +410,10 @@ def flights_by_airport_month_job(spark: SparkSession, tables_dir: str) -> DataFr
     return flights_by_airport_month(fact_flights_job(spark, tables_dir))
 
 
+def aircraft_delay_carryover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aircraft_delay_carryover(_records(spark, tables_dir))
+
+
 def flight_schema_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_schema(_records(spark, tables_dir))
 
@@ -555,7 +585,23 @@ FLIGHTS_BY_AIRPORT_MONTH_SQL = f"""SELECT f.origin_airport, CAST(year(CAST(f.dat
          AS mean_arrival_delay
 FROM ({CLEAN_FLIGHTS_SQL}) f JOIN ({CLEAN_AIRCRAFT_SQL}) a USING (n_number) GROUP BY ALL"""
 
+AIRCRAFT_DELAY_CARRYOVER_SQL = """WITH legs AS (
+  SELECT *, count(*) OVER (PARTITION BY TAIL_NUMBER, YEAR, MONTH, DAY, SCHEDULED_DEPARTURE) AS same
+  FROM (SELECT DISTINCT * FROM flight_records) WHERE TAIL_NUMBER IS NOT NULL AND CANCELLED IS DISTINCT FROM '1'),
+pairs AS (
+  SELECT AIRLINE AS airline, ORIGIN_AIRPORT AS origin, DEPARTURE_DELAY AS departure, lag(ARRIVAL_DELAY) OVER day AS arrival,
+         lag(DESTINATION_AIRPORT) OVER day AS destination
+  FROM legs WHERE same = 1 WINDOW day AS (PARTITION BY TAIL_NUMBER, YEAR, MONTH, DAY ORDER BY SCHEDULED_DEPARTURE NULLS FIRST)),
+delays AS (
+  SELECT airline, CASE WHEN regexp_full_match(arrival, '\\s*[+-]?[0-9]+\\s*') THEN CAST(trim(arrival) AS BIGINT) END AS arrival,
+         CASE WHEN regexp_full_match(departure, '\\s*[+-]?[0-9]+\\s*') THEN CAST(trim(departure) AS BIGINT) END AS departure
+  FROM pairs WHERE origin = destination)
+SELECT airline, count(*) AS connections, avg(arrival) AS mean_arrival_delay, avg(departure) AS mean_departure_delay,
+       count(*) FILTER (arrival > 15) AS late_arrivals, count(*) FILTER (arrival > 15 AND departure > 15) AS late_departures
+FROM delays WHERE arrival IS NOT NULL AND departure IS NOT NULL GROUP BY airline"""
+
 ORACLES = {
+    "aircraft_delay_carryover": AIRCRAFT_DELAY_CARRYOVER_SQL,
     "flights_by_airport_month": FLIGHTS_BY_AIRPORT_MONTH_SQL,
     "flights_star_checks": FLIGHTS_STAR_CHECKS_SQL,
     "cancellation_summary": CANCELLATION_SUMMARY_SQL,

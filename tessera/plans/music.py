@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import (
-    from_epoch_ms, from_epoch_ms_truncated, hash_key, parse_integer, time_parts,
+    from_epoch_ms, from_epoch_ms_truncated, hash_key, parse_integer, strip, time_parts,
 )
 from tessera.operators.joins import join_inner, join_rounded, lookup_first
-from tessera.operators.keys import first_per_key, latest_per_key, row_ids, sequence_id
+from tessera.operators.keys import first_per_key, latest_per_key, neighbours, row_ids, sequence_id
 from tessera.operators.ordering import top_k
 from tessera.operators.quality import check_not_null, combine, enforce, run_checks
 from tessera.schemas import PLAY_LOG, SONG_CATALOG
@@ -285,6 +285,36 @@ def plays_per_session(log: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("plays").alias("plays"), F.count("song_id").alias("songs"))
 
 
+def next_songs(log: DataFrame) -> DataFrame:
+    """How often each song (title and artist) is played right after which other within a session."""
+    song = ["song", "artist"]
+    played = plays(log).distinct().select("sessionId", "itemInSession", "ts", *song)
+    pairs = neighbours(played, ["sessionId"], ["itemInSession", "ts", *song])
+    return pairs.groupBy("before.song", "before.artist", F.col("row.song").alias("next_song"), F.col("row.artist").alias("next_artist")).agg(
+        F.count(F.lit(1)).alias("times"))
+
+
+def unmatched_songs(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Played songs without a catalogue row of the same title, artist and length, with the reason.
+
+    ``reason`` is the first that holds: another ``length``; another ``spelling`` (case or outer white
+    space); another ``title`` of a known artist; else an unknown ``artist``.
+    """
+    counted = plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("n"))
+    same = [F.col(play) == F.col(listed) for play, listed in MATCH_PAIRS]
+    found = (counted.join(catalog.select("title", "artist_name", "duration"), same, "left_anti")
+             .groupBy("song", "artist").agg(F.sum("n").alias("plays")))
+    exact, loose = F.col, lambda c: F.lower(strip(c))
+    clues = {"length": [(exact, "song", "title"), (exact, "artist", "artist_name")],
+             "spelling": [(loose, "song", "title"), (loose, "artist", "artist_name")],
+             "title": [(loose, "artist", "artist_name")]}
+    for reason, pairs in clues.items():
+        listed = catalog.select(*[form(c).alias(f"{reason}{i}") for i, (form, _, c) in enumerate(pairs)]).distinct()
+        found = found.join(listed, [form(c) == F.col(f"{reason}{i}") for i, (form, c, _) in enumerate(pairs)], "left")
+    reason = F.coalesce(*[F.when(F.col(f"{r}0").isNotNull(), F.lit(r)) for r in clues], F.lit("artist"))
+    return found.select("song", "artist", "plays", reason.alias("reason"))
+
+
 def top_songs(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played song ids, ties by id."""
     counts = songplay_counts(log, catalog, ["song_id"])
@@ -403,6 +433,14 @@ def plays_per_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plays_per_session(*_inputs(spark, tables_dir))
 
 
+def next_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_songs(_inputs(spark, tables_dir)[0])
+
+
+def unmatched_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unmatched_songs(*_inputs(spark, tables_dir))
+
+
 def music_star_lake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the partitioned lake star; return its songplays fact."""
     fact = _star_job(spark, tables_dir, "lake")
@@ -589,7 +627,25 @@ PLAYS_PER_SESSION_SQL = """SELECT CAST(p.sessionId AS INTEGER) AS session_id, co
 FROM play_log p JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name AND p.length = c.duration
 WHERE p.page = 'NextSong' GROUP BY p.sessionId"""
 
+NEXT_SONGS_SQL = """WITH pairs AS (
+  SELECT song, artist, lead(song) OVER s AS next_song, lead(artist) OVER s AS next_artist, lead(true) OVER s AS followed
+  FROM (SELECT DISTINCT * FROM play_log) WHERE page = 'NextSong'
+  WINDOW s AS (PARTITION BY sessionId ORDER BY itemInSession NULLS FIRST, ts NULLS FIRST, song NULLS FIRST, artist NULLS FIRST))
+SELECT song, artist, next_song, next_artist, count(*) AS times FROM pairs WHERE followed GROUP BY ALL"""
+
+UNMATCHED_SONGS_SQL = """WITH unmatched AS (
+  SELECT song, artist, count(*) AS plays FROM play_log WHERE page = 'NextSong' AND NOT EXISTS (
+    SELECT 1 FROM song_catalog WHERE title = song AND artist_name = artist AND duration = length) GROUP BY song, artist)
+SELECT song, artist, plays, CASE
+  WHEN EXISTS (SELECT 1 FROM song_catalog WHERE title = song AND artist_name = artist) THEN 'length'
+  WHEN EXISTS (SELECT 1 FROM song_catalog WHERE lower(trim(title)) = lower(trim(song)) AND lower(trim(artist_name)) = lower(trim(artist)))
+    THEN 'spelling'
+  WHEN EXISTS (SELECT 1 FROM song_catalog WHERE lower(trim(artist_name)) = lower(trim(artist))) THEN 'title'
+  ELSE 'artist' END AS reason FROM unmatched"""
+
 ORACLES = {
+    "next_songs": NEXT_SONGS_SQL,
+    "unmatched_songs": UNMATCHED_SONGS_SQL,
     "plays_per_session": PLAYS_PER_SESSION_SQL,
     "music_star_checks": MUSIC_STAR_CHECKS_SQL,
     "staged_log_events": STAGED_LOG_EVENTS_SQL,

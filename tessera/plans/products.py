@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.keys import latest_per_key
+from tessera.operators.keys import latest_per_key, neighbours
 from tessera.operators.markup import Selector, extract_fields, extract_links, follow_links
 from tessera.session import configure, work_dir, write_stage
 from tessera.sources.files import csv_reader
@@ -30,6 +30,9 @@ DETAIL_FIELDS = [
     ("rating", Selector("span", class_exact="a-size-medium a-color-base")),
 ]
 
+PRODUCT_ID = DETAIL_MARK + "([^/?#]*)"
+PRICE = r"^£((?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})+)(?:\.[0-9]{2})?)\z"
+
 
 def listing_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("url").contains(LISTING_MARK))
@@ -76,6 +79,19 @@ def latest_page_fetch(pages: DataFrame) -> DataFrame:
     return latest_per_key(pages.select("url", "fetched_at", "html"), ["url"], ["fetched_at"])
 
 
+def product_price_changes(pages: DataFrame) -> DataFrame:
+    """Every fetch of a product whose price differs from that of the fetch before it.
+
+    A product is known by the id in its url, so its pages may have several urls.  Fetches without a
+    plain price in pounds are passed over.
+    """
+    amount = F.translate(F.regexp_extract("price", PRICE, 1), ",", "").try_cast("decimal(18,2)")
+    prices = (product_fields(pages).select(F.regexp_extract("url", PRODUCT_ID, 1).alias("product_id"), "url", "fetched_at", amount.alias("price"))
+              .where(F.col("price").isNotNull()))
+    changed = neighbours(prices, ["product_id"], ["fetched_at", "url", "price"]).where("row.price != before.price")
+    return changed.select("row.product_id", "row.url", "row.fetched_at", F.col("before.price").alias("previous_price"), "row.price")
+
+
 # Jobs -------------------------------------------------------------------------------
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,6 +111,10 @@ def listing_detail_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_detail_pairs(_pages(spark, tables_dir))
 
 
+def product_price_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_price_changes(_pages(spark, tables_dir))
+
+
 def latest_page_fetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_page_fetch(_pages(spark, tables_dir))
 

@@ -3,7 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tessera.operators.keys import first_per_key, latest_per_key, sequence_id
+from tessera.operators.keys import first_per_key, latest_per_key, neighbours, sequence_id
 from tessera.operators.quality import enforce_constraints
 
 
@@ -42,3 +42,10 @@ def test_enforce_constraints_marks_one_winner(spark):
                  enforce_constraints(df, ["user_id"], ["user_id"], ["ts"]).collect())
     assert got == [(-1, 1, "null key"), (7, 1, "duplicate key"), (7, 3, "accepted"), (7, 3, "duplicate key"),
                    (8, 2, "accepted")]
+
+
+def test_neighbours_stay_within_their_group(spark):
+    rows = [("a", 3), ("b", 9), ("a", 1), ("a", 2), (None, 5), (None, 4)] + [("hot", i) for i in range(200)]
+    pairs = neighbours(spark.createDataFrame(rows, "g string, v int"), ["g"], ["v"]).collect()
+    got = sorted((r.before.g or "", r.before.v, r.row.g or "", r.row.v) for r in pairs)
+    assert got == sorted([("a", 1, "a", 2), ("a", 2, "a", 3), ("", 4, "", 5)] + [("hot", i, "hot", i + 1) for i in range(199)])

@@ -1,5 +1,6 @@
 """Product pipelines against a plain pandas computation over the same stored pages."""
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -50,3 +51,14 @@ def test_latest_fetch_per_url(spark, data_root):
     got = products.latest_page_fetch(df).toPandas().set_index("url")
     assert len(got) == len(newest)
     assert (got.loc[newest.index, "fetched_at"].values == newest.values).all()
+
+
+def test_price_changes_follow_a_product_over_its_urls(spark):
+    # Pages made up for this test.
+    page = '<span id="productTitle">K</span><span class="a-offscreen">{}</span>'
+    fetches = [("https://s/a/dp/P1/ref=1", 1, "£1,299.00"), ("https://s/dp/P1?x", 2, "£1299"), ("https://s/dp/P1#y", 3, "£12,99"),
+               ("https://s/dp/P1", 4, "£9.50"), ("https://s/dp/P1", 5, "£1299.00"), ("https://s/dp/P2", 6, "£3.00"), ("https://s/dp/P2", 7, "")]
+    pages = spark.createDataFrame([(u, dt.datetime(2021, 1, day), page.format(price)) for u, day, price in fetches],
+                                  "url string, fetched_at timestamp, html string")
+    got = sorted((r.product_id, r.fetched_at.day, float(r.previous_price), float(r.price)) for r in products.product_price_changes(pages).collect())
+    assert got == [("P1", 4, 1299.0, 9.5), ("P1", 5, 9.5, 1299.0)]
