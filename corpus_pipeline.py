@@ -18,29 +18,38 @@ from tessera.llm.simhash import near_copies
 from tessera.session import configure, write_stage
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id isn't listed.  The list is stored first: Spark then knows its size and
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents as ``row`` with a stored ``number`` of their own, since ids may repeat or be null."""
+    return write_stage(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")),
+                       "numbered_documents")
+
+
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose number isn't listed.  The list is stored first: Spark then knows its size and
     broadcasts it only if it is small."""
-    gone = write_stage(ids.select(F.col("doc_id").alias("gone_id")).distinct(), "dropped_documents")
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    gone = write_stage(dropped.select(F.col("number").alias("gone")).distinct(), "dropped_documents")
+    return numbered.join(gone, numbered["number"] == gone["gone"], "left_anti").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that the labelled documents teach."""
     configure(spark)
-    return _without(docs, identify(docs, train(docs)).where("rejected"))
+    numbered = _numbered(docs)
+    return _without(numbered, identify(numbered, train(docs), "number", "row.text").where("rejected"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep one document of each group of near copies."""
     configure(spark)
-    return _without(docs, near_copies(docs, words=3).where("doc_id != component_id"))
+    numbered = _numbered(docs)
+    return _without(numbered, near_copies(numbered, "number", "row.text", words=3).where("number != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also with other numbers, names or units."""
     configure(spark)
-    return _without(docs, find_leaks(docs, read_corpus_table(spark, tables_dir, "benchmark")))
+    numbered = _numbered(docs)
+    return _without(numbered, find_leaks(numbered, read_corpus_table(spark, tables_dir, "benchmark"), "number", "row.text"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -82,3 +82,16 @@ def test_pipeline_stages_take_odd_and_no_rows(spark, docs, scratch):
             part = stage(spark, part, scratch)
         assert part.columns == [*docs.columns, "shard", "slot"]
         part.collect()
+
+
+def test_filters_judge_rows_not_ids(spark, scratch):
+    other = "Quiet gardens behind the station are open all summer and nobody has to pay for a seat under the trees. "
+    item = "A farmer sells forty apples at the market and keeps a third of what is left for her two neighbours and their dogs."
+    rows = [(7, PROSE), (3, PROSE), (7, other * 3), (None, PROSE), (7, PROSE), (None, item), (3, other * 3 + item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, scratch)
+    assert sorted(r.text for r in kept.collect()) == sorted({text for _, text in rows})
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    key = lambda row: (row[0] is None, row[0] or 0, row[1])
+    assert sorted(map(tuple, clean.collect()), key=key) == sorted(rows[:5], key=key)
