@@ -203,7 +203,6 @@ def replace_personal(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
 
 
 def surrogates_job(spark: SparkSession, tables_dir: str, key: str = "change this key for every release") -> DataFrame:
-    """The documents that hold personal data, with surrogates in its place."""
+    """Every document, with surrogates in place of personal data."""
     configure(spark)
-    replaced = replace_personal(read_corpus_table(spark, tables_dir, "documents"), key.encode()[:64])
-    return replaced.where("replaced > 0")
+    return replace_personal(read_corpus_table(spark, tables_dir, "documents"), key.encode()[:64])
