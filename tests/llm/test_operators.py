@@ -180,3 +180,18 @@ def test_fuzzy_passages_are_found_with_their_ends(spark):
     for i, j in itertools.product(range(40), range(35)):
         table[i + 1][j + 1] = table[i][j] + 1 if a[i] == b[j] else max(table[i][j + 1], table[i + 1][j])
     assert passages.common_words(a, b) == table[40][35]
+
+
+def test_equal_passages_of_stock_parts_are_all_found(spark):
+    rng = random.Random(9)
+    stock = [_words(rng, 20) for _ in range(12)]
+    texts = [_words(rng, 30) + [w for part in rng.sample(stock, 3) for w in part] + _words(rng, 30) for _ in range(400)]
+    first, expected = {}, set()
+    for i, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            if first.setdefault(tuple(text[at:at + 50]), i) != i:
+                expected |= {(i, k) for k in range(at, at + 50)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = passages.shared_passages(docs).collect()
+    assert expected and expected <= {(r.doc_id, k) for r in found for k in range(r.start, r.end)}
+    assert all(texts[r.doc_id][r.start:r.end] == texts[r.other_id][r.other_start:r.other_end] for r in found if r.similarity == 1)
