@@ -4,6 +4,7 @@ Texts become templates: numbers, units and names inside a sentence turn into pla
 other words are compared without case and punctuation.  Every few template words in a row are hashed and
 joined with those of the benchmark.  Where windows match along one alignment, the changed values must be
 consistent: a value of the item stands for one and the same value all through the document's passage.
+Texts are also compared word for word, so that copies count however many numbers and names they hold.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ _PUNCTUATION = """.,;:!?"'()[]{}<>«»„“”‘’¿¡*_#%&$|/\\"""
 _ENDS, _TITLE = np.uint64(1), np.uint64(2)
 _DIGIT = re.compile(r"\d")
 _FILTER = 1 << 22
-_COLUMNS = "id bigint, at int, length int, words int, window bigint, places array<int>, raw array<bigint>"
+_COLUMNS = ("id bigint, form int, at int, length int, slots int, words int, window bigint, places array<int>, raw array<bigint>, "
+            "word array<int>, width array<int>")
 
 
 def _template_word(word: str) -> int:
@@ -51,35 +53,51 @@ def _template_word(word: str) -> int:
     return template << 2 & (1 << 64) - 1 | flags
 
 
-def _template(packed: np.ndarray) -> np.ndarray:
-    """The template of every word; capitalised words inside a sentence count as names."""
+def _template(packed: np.ndarray, opens: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The template of every slot and its first word; capitalised words inside a sentence count as names.
+
+    ``opens`` tells whether the first word begins a sentence.
+    """
     template = packed >> np.uint64(2)
-    inside = np.concatenate([[False], packed[:-1] & _ENDS == 0])
-    return np.where(inside & (packed & _TITLE != 0) & (template > _NAME), _NAME, template)
+    inside = np.concatenate([[not opens], packed[:-1] & _ENDS == 0])
+    template = np.where(inside & (packed & _TITLE != 0) & (template > _NAME), _NAME, template)
+    return template, np.arange(len(template))
+
+
+def _plain_word(word: str) -> int:
+    return hash_word(word.strip(_PUNCTUATION).lower())
 
 
 def _template_windows(batches: Iterator[pa.RecordBatch], lengths: list[int], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Hashed template windows of every text; only those whose slot in ``wanted`` is set, if given."""
-    values = WordValues(_template_word)
+    """Hashed windows of every text, as templates and word for word; only those whose slot in ``wanted`` is set, if given."""
+    values, plain = WordValues(_template_word), WordValues(_plain_word)
     for batch in batches:
         found = []
         for id_, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             words = (text.as_py() or "").split()
             packed = values.of(words)
-            places = np.flatnonzero(packed)
-            template = _template(packed[places]) if len(places) else places
-            for length in lengths or [min(WINDOW, len(places))] if len(places) else []:
-                hashes = window_hashes(template, length)
-                if not len(hashes):
-                    continue
+            raw = plain.of(words)[packed != 0]
+            packed = packed[packed != 0]
+            if not len(packed):
+                continue
+            forms = [(raw | _NAME + np.uint64(1), np.arange(len(raw))), _template(packed)]
+            for form, (template, first) in enumerate(forms):
+                ends = np.append(first[1:], len(raw))
                 slots = np.cumsum(np.concatenate([[0], template <= _NAME]))
-                good = (slots[length:] - slots[:-length]) * 2 <= length
-                if wanted is not None:
-                    good &= wanted[(hashes % np.uint64(_FILTER)).astype(np.int64)]
-                for at in np.flatnonzero(good):
-                    part = slice(at, at + length)
-                    found.append((id_, int(at), length, len(places), int(hashes[at].view(np.int64)), np.flatnonzero(template[part] <= _NAME).tolist(),
-                                  [hash_word(words[i].strip(_PUNCTUATION).lower()) >> 1 for i in places[part]]))
+                for length in lengths or [min(WINDOW, len(template))]:
+                    hashes = window_hashes(template, length)
+                    if not len(hashes):
+                        continue
+                    good = (slots[length:] - slots[:-length]) * 2 <= length
+                    if wanted is not None:
+                        good &= wanted[(hashes % np.uint64(_FILTER)).astype(np.int64)]
+                    for at in np.flatnonzero(good):
+                        part = slice(at, at + length)
+                        spans = list(zip(first[part].tolist(), ends[part].tolist()))
+                        found.append((id_, form, int(at), length, len(template), len(raw), int(hashes[at].view(np.int64)),
+                                      np.flatnonzero(template[part] <= _NAME).tolist(),
+                                      [int(window_hashes(raw[a:b], b - a)[0]) >> 1 for a, b in spans],
+                                      [a for a, _ in spans], [b - a for a, b in spans]))
             if len(found) > 20_000:
                 yield _as_batch(found)
                 found = []
@@ -87,8 +105,9 @@ def _template_windows(batches: Iterator[pa.RecordBatch], lengths: list[int], wan
 
 
 def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = {"id": pa.int64(), "at": pa.int32(), "length": pa.int32(), "words": pa.int32(), "window": pa.int64(),
-             "places": pa.list_(pa.int32()), "raw": pa.list_(pa.int64())}
+    types = {"id": pa.int64(), "form": pa.int32(), "at": pa.int32(), "length": pa.int32(), "slots": pa.int32(), "words": pa.int32(),
+             "window": pa.int64(), "places": pa.list_(pa.int32()), "raw": pa.list_(pa.int64()), "word": pa.list_(pa.int32()),
+             "width": pa.list_(pa.int32())}
     columns = list(zip(*rows)) or [[]] * len(types)
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types))
 
@@ -99,7 +118,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     An item counts as held if ``matched`` of its words, or all if it has fewer, lie in matching windows along one
     alignment and its numbers, names and units are replaced consistently.  ``start`` is the word the item would
-    begin at, ``changed`` the number of replaced values.  Windows of mostly placeholders prove nothing.  Rows without
+    begin at, ``changed`` the number of replaced values.  Windows of mostly placeholders prove nothing unless they are equal
+    word for word.  A name or number at either end of an item may run on in the document and isn't compared.  Rows without
     an id or without words are in no result; repeated rows are reported once.
     """
     items = write_stage(benchmark.select(F.col(item_col).cast("bigint").alias("id"), F.col(item_text_col).alias("text"))
@@ -112,21 +132,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     seen = rows.mapInArrow(lambda b: _template_windows(b, lengths, wanted), _COLUMNS)
 
-    item = items.select("window", "length", F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("raw").alias("item_raw"),
-                        F.col("words").alias("item_words"), "places")
-    hits = seen.select("id", "at", "window", "length", "raw").join(item, ["window", "length"])
-    words = hits.select("id", "item", "item_words", (F.col("at") - F.col("item_at")).alias("start"), "item_at", "places",
-                        F.posexplode(F.arrays_zip("raw", "item_raw")).alias("i", "pair"))
-    words = words.select("id", "item", "item_words", "start", (F.col("item_at") + F.col("i")).alias("place"), "pair.*",
+    item = items.select("window", "length", F.col("id").alias("item"), "form", F.col("at").alias("item_at"), F.col("raw").alias("item_raw"),
+                        F.col("word").alias("item_word"), "width", F.col("words").alias("item_words"), "slots", "places")
+    hits = seen.select("id", "at", "window", "length", "raw", "word").join(item, ["window", "length"])
+    passage = ["id", "item", "form", "item_words", (F.col("at") - F.col("item_at")).alias("offset")]
+    words = hits.select(*passage, "item_at", "places", "slots", F.posexplode(F.arrays_zip("raw", "item_raw", "word", "item_word", "width")).alias("i", "pair"))
+    passage[-1] = "offset"
+    words = words.select(*passage, "slots", (F.col("item_at") + F.col("i")).alias("place"), "pair.*",
                          F.array_contains("places", F.col("i")).alias("open")).distinct()
-    values = (words.groupBy("id", "item", "item_words", "start", F.when(F.col("open"), F.col("item_raw")).alias("value"))
-              .agg(F.count_distinct("place").alias("n"), F.count_distinct("raw").alias("kinds"),
+    within = F.col("open") & (F.col("place") > 0) & (F.col("place") < F.col("slots") - 1)
+    values = (words.groupBy(*passage, F.when(within, F.col("item_raw")).alias("value"))
+              .agg(F.sum("width").alias("n"), F.count_distinct("raw").alias("kinds"),
+                   F.min(F.struct("place", (F.col("word") - F.col("item_word")).alias("start"))).alias("head"),
                    F.max(F.col("open") & (F.col("raw") != F.col("item_raw"))).cast("int").alias("changed")))
-    passages = (values.groupBy("id", "item", "item_words", "start")
-                .agg(F.sum("n").alias("matched"), F.sum("changed").alias("changed"),
+    passages = (values.groupBy(*passage)
+                .agg(F.sum("n").alias("matched"), F.sum("changed").alias("changed"), F.min("head")["start"].alias("start"),
                      F.max(F.when(F.col("value").isNotNull(), F.col("kinds"))).alias("kinds")))
     held = passages.where((F.col("matched") >= F.least(F.lit(matched), "item_words")) & (F.coalesce("kinds", F.lit(1)) == 1))
-    return (held.groupBy("id", "item").agg(F.max_by(F.struct("start", "matched", "changed"), F.struct("matched", -F.col("start"))).alias("best"))
+    return (held.groupBy("id", "item").agg(F.max_by(F.struct("start", "matched", "changed"), F.struct("matched", -F.col("changed"), -F.col("start"))).alias("best"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.*"))
 
 

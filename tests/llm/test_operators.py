@@ -195,3 +195,14 @@ def test_equal_passages_of_stock_parts_are_all_found(spark):
     found = passages.shared_passages(docs).collect()
     assert expected and expected <= {(r.doc_id, k) for r in found for k in range(r.start, r.end)}
     assert all(texts[r.doc_id][r.start:r.end] == texts[r.other_id][r.other_start:r.other_end] for r in found if r.similarity == 1)
+
+
+def _leaks(spark, items, texts):
+    tables = [spark.createDataFrame(list(enumerate(rows)), f"{name} long, text string") for name, rows in (("doc_id", texts), ("item_id", items))]
+    return {(r.doc_id, r.item_id) for r in decontamination.find_leaks(*tables).collect()}
+
+
+def test_copies_of_mostly_numbers_and_names_are_found(spark):
+    items = ["Compute 12 + 7, 30 - 4, 5 x 6, 81 / 9 and 14 + 2.", "Did Anna Berg, Carl Dahl, Eva Falk or Gus Holm win?"]
+    texts = [f"Some words first. {item} More follow." for item in items] + ["Compute nothing. Did Anna Berg win?"]
+    assert _leaks(spark, items, texts) == {(0, 0), (1, 1)}
