@@ -69,7 +69,11 @@ def _plain_word(word: str) -> int:
 
 
 def _template_windows(batches: Iterator[pa.RecordBatch], lengths: list[int], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Hashed windows of every text, as templates and word for word; only those whose slot in ``wanted`` is set, if given."""
+    """Hashed windows of every text, as templates and word for word; only those whose slot in ``wanted`` is set, if given.
+
+    Without ``wanted`` the texts are benchmark items.  What stands before an item in a document decides whether its first
+    word looks like a name there, so items are read both ways.
+    """
     values, plain = WordValues(_template_word), WordValues(_plain_word)
     for batch in batches:
         found = []
@@ -81,6 +85,8 @@ def _template_windows(batches: Iterator[pa.RecordBatch], lengths: list[int], wan
             if not len(packed):
                 continue
             forms = [(raw | _NAME + np.uint64(1), np.arange(len(raw))), _template(packed)]
+            if wanted is None and packed[0] & _TITLE:
+                forms.append(_template(packed, opens=False))
             for form, (template, first) in enumerate(forms):
                 ends = np.append(first[1:], len(raw))
                 slots = np.cumsum(np.concatenate([[0], template <= _NAME]))

@@ -206,3 +206,10 @@ def test_copies_of_mostly_numbers_and_names_are_found(spark):
     items = ["Compute 12 + 7, 30 - 4, 5 x 6, 81 / 9 and 14 + 2.", "Did Anna Berg, Carl Dahl, Eva Falk or Gus Holm win?"]
     texts = [f"Some words first. {item} More follow." for item in items] + ["Compute nothing. Did Anna Berg win?"]
     assert _leaks(spark, items, texts) == {(0, 0), (1, 1)}
+
+
+def test_short_questions_are_found_after_headings_and_numbering(spark):
+    item = "How many apples does Alice have left?"
+    changed = item.replace("Alice", "Bruno")
+    texts = [f"{before}{changed}" for before in ("", "Well. ", "First exercise\n", "First Exercise\n", "Read on\n- ", "and then 4) ")]
+    assert _leaks(spark, [item], texts) == {(i, 0) for i in range(len(texts))}
