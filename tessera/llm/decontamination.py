@@ -56,12 +56,15 @@ def _template_word(word: str) -> int:
 def _template(packed: np.ndarray, opens: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The template of every slot and its first word; capitalised words inside a sentence count as names.
 
+    Names in a row share a slot, and so do numbers, so that "Mary Ann" can stand for "Alice" and "1 000" for "50".
     ``opens`` tells whether the first word begins a sentence.
     """
     template = packed >> np.uint64(2)
     inside = np.concatenate([[not opens], packed[:-1] & _ENDS == 0])
     template = np.where(inside & (packed & _TITLE != 0) & (template > _NAME), _NAME, template)
-    return template, np.arange(len(template))
+    joined = inside[1:] & (template[1:] == template[:-1]) & ((template[1:] == _NUMBER) | (template[1:] == _NAME))
+    first = np.flatnonzero(np.concatenate([[True], ~joined]))
+    return template[first], first
 
 
 def _plain_word(word: str) -> int:

@@ -213,3 +213,12 @@ def test_short_questions_are_found_after_headings_and_numbering(spark):
     changed = item.replace("Alice", "Bruno")
     texts = [f"{before}{changed}" for before in ("", "Well. ", "First exercise\n", "First Exercise\n", "Read on\n- ", "and then 4) ")]
     assert _leaks(spark, [item], texts) == {(i, 0) for i in range(len(texts))}
+
+
+def test_replaced_names_and_numbers_may_have_more_words(spark):
+    item = ("In the morning the old baker gave his neighbour Alice some fresh bread and then asked her for 1000 "
+            "small coins because the mill had raised its price again.")
+    texts = [item.replace("Alice", "Mary Ann").replace("1000", "2 500"), item.replace("Alice", "Bob")]
+    assert _leaks(spark, [item], [texts[0], texts[1], "The old baker gave his neighbour bread."]) == {(0, 0), (1, 0)}
+    short = "The girl Alice sold some pears."
+    assert _leaks(spark, [short], [short.replace("Alice", "Mary Ann")]) == {(0, 0)}
