@@ -222,3 +222,11 @@ def test_replaced_names_and_numbers_may_have_more_words(spark):
     assert _leaks(spark, [item], [texts[0], texts[1], "The old baker gave his neighbour bread."]) == {(0, 0), (1, 0)}
     short = "The girl Alice sold some pears."
     assert _leaks(spark, [short], [short.replace("Alice", "Mary Ann")]) == {(0, 0)}
+
+
+def test_long_repeated_passages_of_one_or_two_lines_go(spark):
+    rng = random.Random(10)
+    one, a, b, short = (" ".join(_words(rng, n)) for n in (60, 30, 25, 40))
+    texts = [f"{one}\n{short}", f"{a}\n{b}", one, f"new\n{one}\nlines", f"{a}\n\n{b}\nmore", f"{short}\nother", a]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(7)] == [texts[0], texts[1], "", "new\nlines", "\nmore", texts[5], a]
