@@ -27,7 +27,9 @@ UNKNOWN = "und"
 _LETTERS = 1 << 17  # the lowest order gives every character at least a share of one in so many
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _REMEMBERED = 300_000  # words a task keeps the scores of
-_SLACK = 2.0  # a text is rejected when it strays this many times further than any held-back text
+_USUAL = 0.99  # share of the held-back texts that sets the limit; the rest may be odd or in another language
+_SLACK = 1.5  # a text is rejected when it strays this many times further than they do
+_LEAST = 7.5  # and at least this far
 _SETTLED = 100  # characters beyond which the entropy of a text no longer varies less with its length
 
 
@@ -228,7 +230,7 @@ def _calibrate(models: CharacterModels, held_back: DataFrame) -> None:
         if mine.any():
             models.centre[language] = np.average(own[mine], weights=length[mine])
             stray = (own[mine] - models.centre[language]) * np.sqrt(np.minimum(length[mine], _SETTLED))
-            models.reach[language] = _SLACK * max(stray.max(), 7.5)
+            models.reach[language] = max(_SLACK * np.quantile(stray, _USUAL), _LEAST)
 
 
 def identify(docs: DataFrame, models: CharacterModels | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -230,3 +230,16 @@ def test_long_repeated_passages_of_one_or_two_lines_go(spark):
     texts = [f"{one}\n{short}", f"{a}\n{b}", one, f"new\n{one}\nlines", f"{a}\n\n{b}\nmore", f"{short}\nother", a]
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert [got[i] for i in range(7)] == [texts[0], texts[1], "", "new\nlines", "\nmore", texts[5], a]
+
+
+def test_unknown_languages_of_the_same_script_are_rejected_despite_a_wrong_label(spark):
+    rng = random.Random(11)
+    made = lambda letters: " ".join(_words(rng, 30, letters))
+    rows = [(i, made(letters), lang) for i, (lang, letters) in enumerate([("xx", "aeioubcdf"), ("yy", "aeioulmnp")] * 150)]
+    models = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    held_back = [(made("aeioubcdf"), "xx") for _ in range(150)] + [(made("aeioulmnp"), "yy") for _ in range(150)]
+    wrong = [(made("aeiougkst"), lang) for lang in ("xx", "yy")]
+    language._calibrate(models, spark.createDataFrame(held_back + wrong, "text string, lang string").select("lang", "text"))
+    texts = [made("aeioubcdf") for _ in range(20)] + [made("aeiougkst") for _ in range(20)]
+    found = language.identify(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), models).collect()
+    assert {r.doc_id for r in found if r.rejected} == set(range(20, 40))
