@@ -28,29 +28,26 @@ UNITS = frozenset("""mm cm m km inch inches foot feet yard yards mile miles mg g
 ounce ounces ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks
 month months year years dollar dollars cent cents euro euros usd eur mph kmh percent""".split())
 _NUMBER, _UNIT, _NAME = (np.uint64(i) for i in (1, 2, 3))
+_WORD, _EXACT_WORD = np.uint64(1 << 60), np.uint64(1 << 61)
 _PUNCTUATION = """.,;:!?"'()[]{}<>«»„“”‘’¿¡*_#%&$|/\\"""
 _ENDS, _TITLE = np.uint64(1), np.uint64(2)
 _DIGIT = re.compile(r"\d")
 _FILTER = 1 << 22
+_REMEMBERED = 100_000
 _COLUMNS = ("id bigint, form int, at int, length int, slots int, words int, window bigint, places array<int>, raw array<bigint>, "
             "word array<int>, width array<int>")
 
 
-def _template_word(word: str) -> int:
-    """A word's template in the high bits; whether it is capitalised and ends a sentence in the lowest two.
-    Zero for bare punctuation."""
+def _word(word: str) -> int:
+    """A word's hash without case and punctuation, then two bits for its placeholder (number, unit or none) and two that tell
+    whether it is capitalised and ends a sentence.  Zero for bare punctuation."""
     bare = word.strip(_PUNCTUATION)
     if not bare:
         return 0
     low = bare.lower()
-    if not low.isalpha() and _DIGIT.search(low):
-        template = int(_NUMBER)
-    elif low in UNITS:
-        template = int(_UNIT)
-    else:
-        template = hash_word(low) >> 2 | 4
+    placeholder = int(_NUMBER) if not low.isalpha() and _DIGIT.search(low) else int(_UNIT) if low in UNITS else 0
     flags = (int(_ENDS) if word[-1] in ".!?:;\"”»" else 0) | (int(_TITLE) if len(bare) > 1 and bare.istitle() else 0)
-    return template << 2 & (1 << 64) - 1 | flags
+    return hash_word(low) << 4 & (1 << 64) - 1 | placeholder << 2 | flags
 
 
 def _template(packed: np.ndarray, opens: bool = True) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +56,8 @@ def _template(packed: np.ndarray, opens: bool = True) -> tuple[np.ndarray, np.nd
     Names in a row share a slot, and so do numbers, so that "Mary Ann" can stand for "Alice" and "1 000" for "50".
     ``opens`` tells whether the first word begins a sentence.
     """
-    template = packed >> np.uint64(2)
+    placeholder = packed >> np.uint64(2) & np.uint64(3)
+    template = np.where(placeholder > 0, placeholder, packed >> np.uint64(4) | _WORD)
     inside = np.concatenate([[not opens], packed[:-1] & _ENDS == 0])
     template = np.where(inside & (packed & _TITLE != 0) & (template > _NAME), _NAME, template)
     joined = inside[1:] & (template[1:] == template[:-1]) & ((template[1:] == _NUMBER) | (template[1:] == _NAME))
@@ -67,8 +65,17 @@ def _template(packed: np.ndarray, opens: bool = True) -> tuple[np.ndarray, np.nd
     return template[first], first
 
 
-def _plain_word(word: str) -> int:
-    return hash_word(word.strip(_PUNCTUATION).lower())
+def _slot_values(raw: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """What every slot holds, as a number that depends on all its words and their order."""
+    place = np.arange(len(raw)) - np.repeat(first, np.diff(np.append(first, len(raw))))
+    mixed = (raw + place.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return (np.add.reduceat(mixed ^ mixed >> np.uint64(32), first) >> np.uint64(1)).astype(np.int64)
+
+
+def _wanted(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which hashes have both their marks in the filter."""
+    size = np.uint64(_FILTER)
+    return wanted[(hashes % size).astype(np.int64)] & wanted[(hashes >> np.uint64(32)).astype(np.int64) % _FILTER + _FILTER]
 
 
 def _template_windows(batches: Iterator[pa.RecordBatch], lengths: list[int], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -77,21 +84,19 @@ def _template_windows(batches: Iterator[pa.RecordBatch], lengths: list[int], wan
     Without ``wanted`` the texts are benchmark items.  What stands before an item in a document decides whether its first
     word looks like a name there, so items are read both ways.
     """
-    values, plain = WordValues(_template_word), WordValues(_plain_word)
+    values = WordValues(_word, _REMEMBERED)
     for batch in batches:
         found = []
         for id_, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words = (text.as_py() or "").split()
-            packed = values.of(words)
-            raw = plain.of(words)[packed != 0]
+            packed = values.of((text.as_py() or "").split())
             packed = packed[packed != 0]
             if not len(packed):
                 continue
-            forms = [(raw | _NAME + np.uint64(1), np.arange(len(raw))), _template(packed)]
+            raw = packed >> np.uint64(4)
+            forms = [(raw | _EXACT_WORD, np.arange(len(raw))), _template(packed)]
             if wanted is None and packed[0] & _TITLE:
                 forms.append(_template(packed, opens=False))
             for form, (template, first) in enumerate(forms):
-                ends = np.append(first[1:], len(raw))
                 slots = np.cumsum(np.concatenate([[0], template <= _NAME]))
                 for length in lengths or [min(WINDOW, len(template))]:
                     hashes = window_hashes(template, length)
@@ -99,14 +104,15 @@ def _template_windows(batches: Iterator[pa.RecordBatch], lengths: list[int], wan
                         continue
                     good = (slots[length:] - slots[:-length]) * 2 <= length
                     if wanted is not None:
-                        good &= wanted[(hashes % np.uint64(_FILTER)).astype(np.int64)]
-                    for at in np.flatnonzero(good):
+                        good &= _wanted(hashes, wanted)
+                    starts = np.flatnonzero(good)
+                    if not len(starts):
+                        continue
+                    held, width = _slot_values(raw, first), np.diff(np.append(first, len(raw)))
+                    for at in starts.tolist():
                         part = slice(at, at + length)
-                        spans = list(zip(first[part].tolist(), ends[part].tolist()))
-                        found.append((id_, form, int(at), length, len(template), len(raw), int(hashes[at].view(np.int64)),
-                                      np.flatnonzero(template[part] <= _NAME).tolist(),
-                                      [int(window_hashes(raw[a:b], b - a)[0]) >> 1 for a, b in spans],
-                                      [a for a, _ in spans], [b - a for a, b in spans]))
+                        found.append((id_, form, at, length, len(template), len(raw), int(hashes[at].view(np.int64)),
+                                      np.flatnonzero(template[part] <= _NAME).tolist(), held[part].tolist(), first[part].tolist(), width[part].tolist()))
             if len(found) > 20_000:
                 yield _as_batch(found)
                 found = []
@@ -133,11 +139,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     items = write_stage(benchmark.select(F.col(item_col).cast("bigint").alias("id"), F.col(item_text_col).alias("text"))
                   .where("id IS NOT NULL").mapInArrow(lambda b: _template_windows(b, [], None), _COLUMNS), "benchmark_windows")
-    # At most one number per slot of a filter of fixed size, however large the benchmark is.
-    slots = items.select(F.expr(f"pmod(window, {_FILTER})").cast("int").alias("slot"), "length").distinct().toPandas()
-    wanted = np.zeros(_FILTER, dtype=bool)
-    wanted[slots["slot"]] = True
-    lengths = sorted(int(n) for n in slots["length"].unique())
+    # Two marks a window in a filter of fixed size, however large the benchmark is.
+    high = F.shiftrightunsigned("window", 32) % _FILTER + _FILTER
+    marks = items.select(F.explode(F.array(F.expr(f"window & {_FILTER - 1}"), high)).alias("mark")).distinct().toPandas()
+    wanted = np.zeros(2 * _FILTER, dtype=bool)
+    wanted[marks["mark"]] = True
+    lengths = sorted(r["length"] for r in items.select("length").distinct().collect())
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     seen = rows.mapInArrow(lambda b: _template_windows(b, lengths, wanted), _COLUMNS)
 

@@ -8,18 +8,17 @@ import numpy as np
 import xxhash
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_REMEMBERED = 500_000
 
 
 class WordValues(dict):
-    """Remembers a whole number per word, so that each distinct word is worked out once."""
+    """Remembers a whole number per word, so that each frequent word is worked out once."""
 
-    def __init__(self, value: Callable[[str], int]):
+    def __init__(self, value: Callable[[str], int], remembered: int = 500_000):
         super().__init__()
-        self.value = value
+        self.value, self.remembered = value, remembered
 
     def __missing__(self, word: str) -> int:
-        if len(self) > _REMEMBERED:
+        if len(self) > self.remembered:
             self.clear()
         found = self.value(word)
         if len(word) < 100:
