@@ -27,8 +27,9 @@ from tessera.operators.joins import join_inner, join_rounded, lookup_first
 from tessera.operators.keys import first_per_key, latest_per_key, neighbours, row_ids, sequence_id
 from tessera.operators.ordering import top_k
 from tessera.operators.quality import check_not_null, combine, enforce, run_checks
+from tessera.operators.similarity import loose_text, similar_rows
 from tessera.schemas import PLAY_LOG, SONG_CATALOG
-from tessera.session import configure, work_dir
+from tessera.session import configure, work_dir, write_stage
 from tessera.sources.files import scan_json_tree
 from tessera.sources.sinks import (
     insert_ignore, load_dimension, load_fact, path_exists, reset_tables, write_parquet, write_partitioned,
@@ -294,16 +295,21 @@ def next_songs(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("times"))
 
 
+def _unmatched_counts(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(``song``, ``artist``, ``plays``) of plays without a catalogue row of the same title, artist and length."""
+    counted = plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("n"))
+    same = [F.col(play) == F.col(listed) for play, listed in MATCH_PAIRS]
+    return (counted.join(catalog.select("title", "artist_name", "duration"), same, "left_anti")
+            .groupBy("song", "artist").agg(F.sum("n").alias("plays")))
+
+
 def unmatched_songs(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Played songs without a catalogue row of the same title, artist and length, with the reason.
 
     ``reason`` is the first that holds: another ``length``; another ``spelling`` (case or outer white
     space); another ``title`` of a known artist; else an unknown ``artist``.
     """
-    counted = plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("n"))
-    same = [F.col(play) == F.col(listed) for play, listed in MATCH_PAIRS]
-    found = (counted.join(catalog.select("title", "artist_name", "duration"), same, "left_anti")
-             .groupBy("song", "artist").agg(F.sum("n").alias("plays")))
+    found = _unmatched_counts(log, catalog)
     exact, loose = F.col, lambda c: F.lower(strip(c))
     clues = {"length": [(exact, "song", "title"), (exact, "artist", "artist_name")],
              "spelling": [(loose, "song", "title"), (loose, "artist", "artist_name")],
@@ -315,6 +321,23 @@ def unmatched_songs(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return found.select("song", "artist", "plays", reason.alias("reason"))
 
 
+def closest_catalog_songs(log: DataFrame, catalog: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The most similar catalogue song for every played song that the catalogue doesn't hold as played.
+
+    Titles and artists are compared by their three-character sequences, see :func:`similar_rows`; songs without a row that is
+    ``threshold`` alike in both are left out.
+    """
+    unmatched = write_stage(_unmatched_counts(log, catalog).where("song IS NOT NULL AND artist IS NOT NULL"), "unmatched_songs")
+    played = unmatched.select(loose_text("song").alias("title"), loose_text("artist").alias("artist")).distinct()
+    # Rows that only differ in case or outer white space are equally similar, so the least of them stands for all.
+    listed = (catalog.where("title IS NOT NULL AND artist_name IS NOT NULL")
+              .groupBy(loose_text("title").alias("title"), loose_text("artist_name").alias("artist")).agg(F.min(F.struct("title", "artist_name")).alias("least")))
+    best = (similar_rows(played, listed, ["title", "artist"], threshold).groupBy("left")
+            .agg(F.min(F.struct((-F.col("similarity")).alias("minus"), F.col("right.least").alias("least"))).alias("best")))
+    found = unmatched.join(best, (loose_text("song") == F.col("left.title")) & (loose_text("artist") == F.col("left.artist")))
+    return found.select("song", "artist", "plays", "best.least.*", (-F.col("best.minus")).alias("similarity"))
+
+
 def top_songs(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played song ids, ties by id."""
     counts = songplay_counts(log, catalog, ["song_id"])
@@ -441,6 +464,10 @@ def unmatched_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_songs(*_inputs(spark, tables_dir))
 
 
+def closest_catalog_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return closest_catalog_songs(*_inputs(spark, tables_dir))
+
+
 def music_star_lake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the partitioned lake star; return its songplays fact."""
     fact = _star_job(spark, tables_dir, "lake")
@@ -643,7 +670,23 @@ SELECT song, artist, plays, CASE
   WHEN EXISTS (SELECT 1 FROM song_catalog WHERE lower(trim(artist_name)) = lower(trim(artist))) THEN 'title'
   ELSE 'artist' END AS reason FROM unmatched"""
 
+CLOSEST_CATALOG_SONGS_SQL = """WITH unmatched AS (
+  SELECT song, artist, count(*) AS plays FROM play_log WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM song_catalog WHERE title = song AND artist_name = artist AND duration = length) GROUP BY song, artist),
+texts AS (SELECT song AS t FROM unmatched UNION SELECT artist FROM unmatched UNION SELECT title FROM song_catalog UNION SELECT artist_name FROM song_catalog),
+padded AS (SELECT t, '  ' || lower(trim(t, E' \\t\\n\\r\\u00a0')) || '  ' AS p FROM texts WHERE t IS NOT NULL),
+grams AS (SELECT t, list_distinct([p[i:i + 2] for i in range(1, length(p) - 1)]) AS g FROM padded),
+played AS (SELECT u.*, a.g AS song_g, b.g AS artist_g FROM unmatched u JOIN grams a ON a.t = song JOIN grams b ON b.t = artist),
+listed AS (SELECT DISTINCT title, artist_name, a.g AS title_g, b.g AS name_g FROM song_catalog JOIN grams a ON a.t = title JOIN grams b ON b.t = artist_name),
+pairs AS (
+  SELECT song, artist, plays, title, artist_name, len(list_intersect(song_g, title_g)) AS both_t, len(list_intersect(artist_g, name_g)) AS both_a,
+    least(both_t / (len(song_g) + len(title_g) - both_t), both_a / (len(artist_g) + len(name_g) - both_a)) AS similarity
+  FROM played JOIN listed ON len(song_g) BETWEEN len(title_g) / 2 AND len(title_g) * 2 AND len(artist_g) BETWEEN len(name_g) / 2 AND len(name_g) * 2)
+SELECT song, artist, plays, title, artist_name, similarity FROM pairs WHERE similarity >= 0.5
+QUALIFY row_number() OVER (PARTITION BY song, artist ORDER BY similarity DESC, title, artist_name) = 1"""
+
 ORACLES = {
+    "closest_catalog_songs": CLOSEST_CATALOG_SONGS_SQL,
     "next_songs": NEXT_SONGS_SQL,
     "unmatched_songs": UNMATCHED_SONGS_SQL,
     "plays_per_session": PLAYS_PER_SESSION_SQL,
