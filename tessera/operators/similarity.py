@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import strip
+from tessera.session import write_stage
 
 _BUCKETS = 4096
 
@@ -33,22 +34,26 @@ def _bucket(gram: Column) -> Column:
     return F.pmod(F.xxhash64(gram), F.lit(_BUCKETS)).cast("int")
 
 
-def _frequencies(rows: DataFrame, on: Sequence[str]) -> Column:
+def _with_trigrams(rows: DataFrame, name: str, on: Sequence[str]) -> DataFrame:
+    """Each row as struct ``name`` with the sequences of its fields, stored since several steps use them."""
+    filled = rows.where(" AND ".join(f"`{c}` IS NOT NULL" for c in on))
+    return write_stage(filled.select(F.struct(*rows.columns).alias(name), *[trigrams(c).alias(f"{name}{i}") for i, c in enumerate(on)]), "trigrams")
+
+
+def _frequencies(rows: DataFrame, fields: Sequence[str]) -> Column:
     """How often the sequences of each hash bucket occur, as an array of fixed size."""
-    grams = rows.select(F.explode(F.concat(*[trigrams(c) for c in on])).alias("gram"))
+    grams = rows.select(F.explode(F.concat(*fields)).alias("gram"))
     counts = {r["bucket"]: r["n"] for r in grams.groupBy(_bucket(F.col("gram")).alias("bucket")).agg(F.count("*").alias("n")).collect()}
     return F.split(F.lit(",".join(str(counts.get(i, 0)) for i in range(_BUCKETS))), ",").cast("array<bigint>")
 
 
-def _rarest(rows: DataFrame, name: str, on: Sequence[str], frequencies: Column, threshold: float) -> DataFrame:
-    """Each row as struct ``name`` once for every combination of its fields' rarest sequences, with the fields' sizes."""
-    found = rows.select(F.struct(*rows.columns).alias(name), *[trigrams(c).alias(f"grams{i}") for i, c in enumerate(on)])
-    sizes = [F.size(f"grams{i}").alias(f"{name}_size{i}") for i in range(len(on))]
-    ranked = [F.slice(F.sort_array(F.transform(f"grams{i}", lambda g: F.struct(F.get(frequencies, _bucket(g)).alias("n"), g.alias("gram")))),
-                      F.lit(1), F.size(f"grams{i}") - F.ceil(F.size(f"grams{i}") * threshold - 1e-9).cast("int") + 1)["gram"].alias(f"rare{i}")
-              for i in range(len(on))]
-    found = found.select(name, *sizes, *ranked)
-    for i in range(len(on)):
+def _rarest(rows: DataFrame, name: str, fields: int, frequencies: Column, threshold: float) -> DataFrame:
+    """Each row once for every combination of its fields' rarest sequences, with the fields' sizes."""
+    found = rows.select(name, *[F.size(f"{name}{i}").alias(f"{name}_size{i}") for i in range(fields)], *[
+        F.slice(F.sort_array(F.transform(f"{name}{i}", lambda g: F.struct(F.get(frequencies, _bucket(g)).alias("n"), g.alias("gram")))),
+                F.lit(1), F.size(f"{name}{i}") - F.ceil(F.size(f"{name}{i}") * threshold - 1e-9).cast("int") + 1)["gram"].alias(f"rare{i}")
+        for i in range(fields)])
+    for i in range(fields):
         found = found.withColumn(f"rare{i}", F.explode(f"rare{i}"))
     return found
 
@@ -59,16 +64,15 @@ def similar_rows(left: DataFrame, right: DataFrame, on: Sequence[str], threshold
     ``similarity`` is that of the least similar field: sequences found in both texts by those found in either.  Rows with a null
     field match nothing.  Both tables should hold distinct rows.
     """
-    filled = " AND ".join(f"`{c}` IS NOT NULL" for c in on)
-    left, right = left.where(filled), right.where(filled)
-    frequencies = _frequencies(right, on)
-    met = (_rarest(left, "left", on, frequencies, threshold)
-           .join(_rarest(right, "right", on, frequencies, threshold), [f"rare{i}" for i in range(len(on))]))
-    for i in range(len(on)):  # sets of very different sizes can't be alike
+    left, right, fields = _with_trigrams(left, "left", on), _with_trigrams(right, "right", on), range(len(on))
+    frequencies = _frequencies(right, [f"right{i}" for i in fields])
+    met = (_rarest(left, "left", len(on), frequencies, threshold)
+           .join(_rarest(right, "right", len(on), frequencies, threshold), [f"rare{i}" for i in fields]))
+    for i in fields:  # sets of very different sizes can't be alike
         a, b = F.col(f"left_size{i}"), F.col(f"right_size{i}")
         met = met.where((a >= b * threshold - 1e-9) & (b >= a * threshold - 1e-9))
-    pairs = met.select("left", "right").distinct()
-    for i, c in enumerate(on):
-        pairs = pairs.withColumns({f"left{i}": trigrams(F.col("left")[c]), f"right{i}": trigrams(F.col("right")[c])})
-    shares = [F.size(F.array_intersect(f"left{i}", f"right{i}")) / F.size(F.array_union(f"left{i}", f"right{i}")) for i in range(len(on))]
-    return pairs.select("left", "right", (F.least(*shares) if len(on) > 1 else shares[0]).alias("similarity")).where(F.col("similarity") >= threshold)
+    pairs = met.select("left", "right").distinct().join(left, "left").join(right, "right")
+    common = [F.size(F.array_intersect(f"left{i}", f"right{i}")).alias(f"common{i}") for i in fields]
+    pairs = pairs.select("left", "right", *common, *[(F.size(f"left{i}") + F.size(f"right{i}")).alias(f"all{i}") for i in fields])
+    shares = [F.col(f"common{i}") / (F.col(f"all{i}") - F.col(f"common{i}")) for i in fields]
+    return pairs.select("left", "right", F.array_min(F.array(*shares)).alias("similarity")).where(F.col("similarity") >= threshold)
