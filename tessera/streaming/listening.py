@@ -30,8 +30,8 @@ def listening_sessions(log: DataFrame, lateness: str = "2 days") -> DataFrame:
     plays = log.where(is_play | (F.col("page") == END_OF_LOG)).select(
         F.timestamp_millis("ts").alias("event_time"), F.when(is_play, user_id()).alias("user_id"), F.col("sessionId").alias("session_id"),
         F.struct("ts", "itemInSession", "song", "artist", F.sha2(F.to_json(F.struct(*event)), 256).alias("event")).alias("play"))
-    # A window ends before its last instant, and a pause of exactly half an hour doesn't end a session.
-    window = F.session_window("event_time", f"{PAUSE_MS + 1} milliseconds")
+    # A play at the very end of a window still joins it, so a pause of exactly half an hour doesn't end a session.
+    window = F.session_window("event_time", f"{PAUSE_MS} milliseconds")
     together = (plays.withWatermark("event_time", lateness).groupBy(window, "user_id", "session_id")
                 .agg(F.sort_array(F.collect_set("play")).alias("run")))
     return together.select("user_id", "session_id", F.timestamp_millis(F.get("run", F.lit(0))["ts"]).alias("started_at"),
