@@ -238,7 +238,7 @@ def identify(docs: DataFrame, models: CharacterModels | None, id_col: str = "doc
 
     Texts are read whole.  Null texts, texts without a letter and, without models, all texts get
     ``und``, score 0 and are rejected.  Other texts get a learned language even when rejected as
-    too unlike it.  Repeated rows and null ids are kept as they are.
+    too unlike it.  Repeated rows and null ids are kept as they are; the id may be a struct that holds the whole row.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, found in _entropies(models, batches):
@@ -247,11 +247,11 @@ def identify(docs: DataFrame, models: CharacterModels | None, id_col: str = "doc
             yield pa.record_batch([batch.column(0), pa.array(columns[0], pa.string()), pa.array(columns[1], pa.float64()),
                                    pa.array(columns[2], pa.bool_())], names=["id", "lang_pred", "score", "rejected"])
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     if models is None:
         found = rows.select("id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
     else:
-        found = rows.mapInArrow(run, "id bigint, lang_pred string, score double, rejected boolean")
+        found = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double, rejected boolean")
     return found.withColumnRenamed("id", id_col)
 
 
