@@ -34,8 +34,8 @@ def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that the labelled documents teach."""
     configure(spark)
-    numbered = _numbered(docs)
-    return _without(numbered, identify(numbered, train(docs), "number", "row.text").where("rejected"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return identify(rows, train(docs), "row", "row.text").where("NOT rejected").select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
