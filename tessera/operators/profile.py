@@ -7,6 +7,8 @@ Each profile is one pass with partial aggregation; wide profiles are computed in
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -148,6 +150,45 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
                   F.regr_r2(ys, xs).alias("r2"), F.regr_count(ys, xs).alias("n"))
 
 
+def _solve(matrix: list[list[Fraction]], right: list[Fraction]) -> list[Fraction] | None:
+    """The only solution of a system of equations, or None if there is none or more than one."""
+    rows = [[*row, value] for row, value in zip(matrix, right)]
+    for i in range(len(rows)):
+        pivot = next((r for r in range(i, len(rows)) if rows[r][i]), None)
+        if pivot is None:
+            return None
+        rows[i], rows[pivot] = rows[pivot], rows[i]
+        rows[i] = [v / rows[i][i] for v in rows[i]]
+        rows = [row if r == i else [a - row[i] * b for a, b in zip(row, rows[i])] for r, row in enumerate(rows)]
+    return [row[-1] for row in rows]
+
+
+def least_squares(df: DataFrame, outcome: str, predictors: Sequence[str]) -> DataFrame:
+    """(``term``, ``coefficient``, ``rows``, ``r2``) of the best linear fit of ``outcome``, one row per term, ``intercept`` first.
+
+    All columns hold whole numbers; rows with a null are left out.  One aggregation sums the products of all pairs of columns,
+    exactly, and the small system of equations that is left is solved as fractions, so nothing depends on the order of rows.
+    If several fits are best, coefficients and ``r2`` are null; ``r2`` is also null if the outcome is constant.
+    """
+    columns = {"intercept": F.lit(1), **{c: F.col(c) for c in [*predictors, outcome]}}
+    exact = [c.cast("decimal(19,0)") for c in columns.values()]
+    size = len(exact)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    used = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*predictors, outcome]]))
+    sums = used.agg(*[F.sum(exact[i] * exact[j]).alias(f"s{i}_{j}") for i, j in pairs]).first()
+    total = {p: Fraction(s or 0) for p, s in zip(pairs, sums)}
+    product = lambda i, j: total[min(i, j), max(i, j)]
+    last, n = size - 1, product(0, 0)
+    found = _solve([[product(i, j) for j in range(last)] for i in range(last)], [product(i, last) for i in range(last)])
+    r2 = None
+    if found is not None:
+        spread = product(last, last) - product(0, last) ** 2 / n
+        error = product(last, last) - sum(c * product(i, last) for i, c in enumerate(found))
+        r2 = float(1 - error / spread) if spread else None
+    rows = [(term, None if found is None else float(found[i]), int(n), r2) for i, term in enumerate(list(columns)[:last])]
+    return df.sparkSession.createDataFrame(rows, "term string, coefficient double, rows bigint, r2 double")
+
+
 def distribution(df: DataFrame, col: str, bins: int, name: str = "rows") -> DataFrame:
     """Equal-width histogram over [min, max]; the maximum lands in the last bin and a
     constant column puts every row in bin 1.  Empty bins are reported with 0."""

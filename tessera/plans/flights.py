@@ -319,6 +319,13 @@ def approx_delay_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFra
                     F.col("q")[2].alias("p99")))
 
 
+def arrival_delay_fit(records: DataFrame) -> DataFrame:
+    """How departure delay, taxiing out and distance explain late arrivals, as a least-squares fit over all flights that have them."""
+    names = ["ARRIVAL_DELAY", "DEPARTURE_DELAY", "TAXI_OUT", "DISTANCE"]
+    numbers = records.select(*[parse_integer(c, "bigint").alias(c) for c in names])
+    return profile.least_squares(numbers, names[0], names[1:]).withColumnRenamed("rows", "flights")
+
+
 # Analyst reports over the star ----------------------------------------------------------
 
 def cancellation_summary(clean: DataFrame) -> DataFrame:
@@ -454,6 +461,10 @@ def approx_delay_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFram
     return approx_delay_quantiles(_records(spark, tables_dir))
 
 
+def arrival_delay_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrival_delay_fit(_records(spark, tables_dir))
+
+
 def cancellation_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cancellation_summary(clean_flights(_records(spark, tables_dir)))
 

@@ -11,10 +11,11 @@ from tessera.operators.keys import neighbours
 from tessera.operators.timelines import as_of_join
 from tessera.plans.music import USER_COLUMNS, plays, user_id
 from tessera.session import configure, work_dir, write_stage
-from tessera.sources.sinks import write_parquet
+from tessera.sources.sinks import path_exists, write_parquet, write_partitioned
 from tessera.sources.tables import read_table
 
 ATTRIBUTES = USER_COLUMNS[1:]
+SKETCH_BITS = 14
 
 
 def attribute_changes(log: DataFrame) -> DataFrame:
@@ -48,6 +49,39 @@ def user_periods(spark: SparkSession, log: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/users")
 
 
+def store_daily_listeners(spark: SparkSession, log: DataFrame, target: str) -> None:
+    """Add a log's listeners to the summaries under ``target``: one sketch of distinct listeners per day with plays.
+
+    Only the days found in the log are rewritten.  A sketch doesn't change when a listener is added again, so files may be
+    loaded twice.
+    """
+    listeners = plays(log).where("userId != ''").select(F.to_date(F.timestamp_millis("ts")).alias("date"), "userId")
+    days = write_stage(listeners.groupBy("date").agg(F.hll_sketch_agg("userId", F.lit(SKETCH_BITS)).alias("listeners")), "daily_listeners")
+    if path_exists(spark, target):
+        stored = spark.read.schema("listeners binary, date date").parquet(target).join(days.select("date"), "date", "left_semi")
+        days = write_stage(days.unionByName(stored).groupBy("date").agg(F.hll_union_agg("listeners").alias("listeners")), "daily_listeners")
+    write_partitioned(days, target, ["date"], dynamic=True)
+
+
+def active_listeners(spark: SparkSession, target: str) -> DataFrame:
+    """Distinct listeners of every day with plays, of the 7 and of the 30 days that end with it, from the summaries alone.
+
+    The standard error of a number is 0.8 percent.
+    """
+    days = spark.read.schema("listeners binary, date date").parquet(target)
+    counted = days.select(F.col("date").alias("day"), "listeners", F.posexplode(F.sequence("date", F.date_add("date", 29))).alias("age", "date"))
+    within = lambda age: F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < age, F.col("listeners"))))
+    return (counted.join(days.select("date"), "date", "left_semi").groupBy("date")
+            .agg(within(1).alias("daily_listeners"), within(7).alias("weekly_listeners"), within(30).alias("monthly_listeners")))
+
+
+def active_listeners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    target = work_dir(spark, "daily_listeners")
+    store_daily_listeners(spark, read_table(spark, tables_dir, "play_log"), target)
+    return active_listeners(spark, target)
+
+
 def user_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return user_periods(spark, read_table(spark, tables_dir, "play_log"), work_dir(spark, "user_periods"))

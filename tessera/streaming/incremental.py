@@ -57,12 +57,15 @@ def scheduled_fact(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _replace_dates(rows: DataFrame, path: str, dates: list[date], spread: list[str]) -> None:
-    """Replace the ``load_date`` partitions of ``dates``; those without rows any more become empty."""
+    """Replace the ``load_date`` partitions of ``dates``; those without rows any more become empty.
+
+    If none of the dates has rows they all become empty partitions, so that a first load leaves a readable table.
+    """
     spark, rows = rows.sparkSession, write_stage(rows, "loaded_dates")
     write_partitioned(rows, path, ["load_date"], spread=spread, dynamic=True)
     filled = {r[0] for r in rows.select("load_date").distinct().collect()}
     for day in dates:
-        if day not in filled and path_exists(spark, f"{path}/load_date={day}"):
+        if day not in filled and (not filled or path_exists(spark, f"{path}/load_date={day}")):
             write_parquet(rows.drop("load_date").limit(0), f"{path}/load_date={day}")
 
 
