@@ -61,3 +61,8 @@ def run_batches(query, max_batches: int | None) -> None:
     while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] + 1 < max_batches):
         query.awaitTermination(0.2)
     query.stop()
+
+
+# Cross-check SQL: the same result in DuckDB dialect, over the raw table registered as a view ------
+
+LOG_EVENTS_ONCE_SQL = "SELECT DISTINCT * EXCLUDE (file_path) FROM play_log"
