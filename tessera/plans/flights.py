@@ -326,6 +326,32 @@ def arrival_delay_fit(records: DataFrame) -> DataFrame:
     return profile.least_squares(numbers, names[0], names[1:]).withColumnRenamed("rows", "flights")
 
 
+def airport_numbers(records: DataFrame) -> DataFrame:
+    """(``airport_number``, ``iata_code``, ``votes``, ``flights``): the letter code behind every five-digit airport number.
+
+    Months delivered with numbers fly the schedules of the other months.  A schedule votes for a code if both have been its
+    origin, and once more if both have been its destination; the first code in the alphabet wins a tie.
+    """
+    number, code = F.col("airport").rlike(r"\A[0-9]{5}\z"), F.col("airport").rlike(r"\A[A-Z]{3}\z")
+    schedule = ["AIRLINE", "FLIGHT_NUMBER", "SCHEDULED_DEPARTURE", "end"]
+    ends = records.select(*schedule[:3], F.posexplode(F.array("ORIGIN_AIRPORT", "DESTINATION_AIRPORT")).alias("end", "airport")).distinct()
+    votes = (ends.where(number).withColumnRenamed("airport", "airport_number").join(ends.where(code).withColumnRenamed("airport", "iata_code"), schedule)
+             .groupBy("airport_number", "iata_code").agg(F.count("*").alias("votes")))
+    best = votes.groupBy("airport_number").agg(F.min(F.struct((-F.col("votes")).alias("minus"), "iata_code")).alias("best"))
+    flights = (records.select(F.explode(F.array_distinct(F.array("ORIGIN_AIRPORT", "DESTINATION_AIRPORT"))).alias("airport")).where(number)
+               .groupBy(F.col("airport").alias("airport_number")).agg(F.count("*").alias("flights")))
+    return flights.join(best, "airport_number", "left").select(
+        "airport_number", "best.iata_code", F.coalesce(-F.col("best.minus"), F.lit(0)).alias("votes"), "flights")
+
+
+def repair_airport_numbers(records: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The flight records with airport numbers replaced by their codes; numbers without one stay."""
+    for end in ("ORIGIN_AIRPORT", "DESTINATION_AIRPORT"):
+        known = numbers.where("iata_code IS NOT NULL").select(F.col("airport_number").alias(end), F.col("iata_code").alias("code"))
+        records = records.join(known, end, "left").withColumn(end, F.coalesce("code", end)).drop("code")
+    return records.select(*FLIGHT_COLUMNS)
+
+
 # Analyst reports over the star ----------------------------------------------------------
 
 def cancellation_summary(clean: DataFrame) -> DataFrame:
@@ -465,6 +491,15 @@ def arrival_delay_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrival_delay_fit(_records(spark, tables_dir))
 
 
+def airport_number_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the airport numbers with their codes and the repaired flight records; return the numbers."""
+    records, out = _records(spark, tables_dir), work_dir(spark, "airport_number_repair")
+    write_parquet(airport_numbers(records), f"{out}/airport_numbers")
+    numbers = spark.read.parquet(f"{out}/airport_numbers")
+    write_parquet(repair_airport_numbers(records, numbers), f"{out}/flight_records")
+    return numbers
+
+
 def cancellation_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cancellation_summary(clean_flights(_records(spark, tables_dir)))
 
@@ -611,7 +646,19 @@ SELECT airline, count(*) AS connections, avg(arrival) AS mean_arrival_delay, avg
        count(*) FILTER (arrival > 15) AS late_arrivals, count(*) FILTER (arrival > 15 AND departure > 15) AS late_departures
 FROM delays WHERE arrival IS NOT NULL AND departure IS NOT NULL GROUP BY airline"""
 
+AIRPORT_NUMBER_REPAIR_SQL = """WITH ends AS (
+  SELECT DISTINCT AIRLINE, FLIGHT_NUMBER, SCHEDULED_DEPARTURE, 0 AS side, ORIGIN_AIRPORT AS airport FROM flight_records
+  UNION SELECT DISTINCT AIRLINE, FLIGHT_NUMBER, SCHEDULED_DEPARTURE, 1, DESTINATION_AIRPORT FROM flight_records),
+numbers AS (SELECT DISTINCT airport FROM ends WHERE regexp_full_match(airport, '[0-9]{5}')),
+votes AS (SELECT n.airport, c.airport AS code, count(*) AS votes FROM ends n JOIN ends c USING (AIRLINE, FLIGHT_NUMBER, SCHEDULED_DEPARTURE, side)
+  WHERE regexp_full_match(n.airport, '[0-9]{5}') AND regexp_full_match(c.airport, '[A-Z]{3}') GROUP BY n.airport, c.airport
+  QUALIFY row_number() OVER (PARTITION BY n.airport ORDER BY votes DESC, code) = 1)
+SELECT airport AS airport_number, code AS iata_code, coalesce(votes, 0) AS votes,
+  (SELECT count(*) FROM flight_records WHERE ORIGIN_AIRPORT = airport OR DESTINATION_AIRPORT = airport) AS flights
+FROM numbers LEFT JOIN votes USING (airport)"""
+
 ORACLES = {
+    "airport_number_repair": AIRPORT_NUMBER_REPAIR_SQL,
     "aircraft_delay_carryover": AIRCRAFT_DELAY_CARRYOVER_SQL,
     "flights_by_airport_month": FLIGHTS_BY_AIRPORT_MONTH_SQL,
     "flights_star_checks": FLIGHTS_STAR_CHECKS_SQL,
