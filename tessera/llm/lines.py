@@ -65,7 +65,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A line goes if it belongs to ``run`` or more lines in a row, or to fewer with ``words`` words or more, that occur
     before, in a document with a smaller id or further up in the same one.  Lines are compared without surrounding white space; blank lines are
     skipped in comparing and stay.  Null stays null.  Rows without an id are returned unchanged.  Rows that repeat
-    an id and a text count as one, so none of them loses a line to the others.
+    an id and a text count as one, so none of them loses a line to the others.  An empty table gives an empty one; the
+    time grows with the number of lines, also within one very long text.
     """
     text, id_ = F.col(text_col), F.col(id_col).cast("bigint")
     rows = docs.select(id_.alias("id"), text_key(text).alias("version"), text.alias("text"))
@@ -81,7 +82,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     later = near.join(firsts, -F.col("run") == F.col("minus_run")).where(~same_text | (F.col("at") >= F.col("first.at") + F.size("lines")))
     repeated = later.select("id", "version", F.explode("lines").alias("line")).groupBy("id", "version").agg(F.collect_set("line").alias("gone"))
 
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("gone", i)), "\n")
+    # A lambda's argument is worked out once, so the text isn't split again for every line.
+    kept = F.transform(F.array(F.split("text", "\n", -1)), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: F.get(lines, i)), "\n"))[0]
     return rows.join(repeated, ["id", "version"], "left").select(
         F.col("id").alias(id_col), F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("removed"))

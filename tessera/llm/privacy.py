@@ -4,7 +4,7 @@ Addresses, numbers, secrets and titled names are replaced by made-up ones of the
 for digits and letters for letters of the same case and script, given names keep their gender, payment numbers
 their check digit.  A surrogate follows from a secret key and the original, so that one person or number stays one
 throughout the corpus.  All distinct originals are then compared: while two share a surrogate, or a surrogate is
-itself somebody's original, it is drawn again.
+itself somebody's original, it is drawn again.  Short forms can run out, so after a few draws surrogates get longer.
 """
 
 from __future__ import annotations
@@ -49,6 +49,7 @@ _TITLED = re.compile(rf"\b({'|'.join(_TITLE_WORDS)})\.? ({_CAPITAL})(?: ({_CAPIT
 _COMPILED = [re.compile(pattern) for _, _, pattern in PATTERNS]
 _SIGNS = {signs for _, signs, _ in PATTERNS}
 _LETTER_RANGES = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω")
+_SAME_FORM = 3  # draws that keep an original's length
 _FOUND = "id bigint, version bigint, kind string, value string"
 
 
@@ -91,9 +92,34 @@ def _check_sum(digits: str) -> int:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def _iban_remainder(code: str) -> int:
+    """An account number's remainder by 97; valid numbers give 1."""
+    code = code.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97
+
+
+def _spare_address(attempt: int, draws: _Draws) -> str:
+    """An IP address for one whose short form has run out: any of version 4, then one of the range that version 6
+    reserves for documentation, which is never an original."""
+    if attempt < 2 * _SAME_FORM:
+        return ".".join(str(draws.below(256)) for _ in range(4))
+    return "2001:db8:" + ":".join(f"{draws.below(1 << 16):x}" for _ in range(6))
+
+
 def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
-    """The replacement of a value at its first or a later draw."""
+    """The replacement of a value at its first or a later draw.
+
+    The first draws keep the form.  Each one after them is a character longer than the one before, so that there are
+    always enough surrogates, however many values of a short form a corpus holds.
+    """
     draws = _Draws(key, kind, value, str(attempt))
+    if kind == "ip" and attempt >= _SAME_FORM:
+        return _spare_address(attempt, draws)
+    longer = max(0, attempt - _SAME_FORM + 1)
+    if kind == "email":
+        value = "a" * longer + value
+    elif longer:
+        value += next((c for c in reversed(value) if c.isalpha() or c in _DIGITS), "0") * longer
     if kind in ("given-m", "given-f"):
         names = GIVEN[kind[-1]]["CYRILLIC" if _script(value[0]) == 1 else "LATIN"].split()
         return names[draws.below(len(names))] + ("" if attempt < 2 else "-" + _redraw(value, draws))
@@ -108,9 +134,12 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
         country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
         return country + _redraw(value[len(country):], draws)
     if kind == "iban":
-        return value[:2] + _redraw(value[2:], draws)
+        new = value[:2] + _redraw(value[2:], draws)
+        if _iban_remainder(value[:len(value) - longer]) == 1:
+            new = f"{new[:2]}{98 - _iban_remainder(new[:2] + '00' + new[4:]):02d}{new[4:]}"
+        return new
     new = _redraw(value, draws, hexadecimal=re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value) is not None)
-    if kind == "card" and _check_sum(re.sub(r"\D", "", value)) == 0:
+    if kind == "card" and _check_sum(re.sub(r"\D", "", value[:len(value) - longer])) == 0:
         last = (int(new[-1]) - _check_sum(re.sub(r"\D", "", new))) % 10
         new = new[:-1] + str(last)
     return new
@@ -154,7 +183,7 @@ def _draw(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBa
 
 def assign_surrogates(values: DataFrame, key: bytes) -> DataFrame:
     """(``kind``, ``value``, ``attempt``, ``surrogate``) for distinct (``kind``, ``value``), no surrogate twice within
-    a type and none equal to an original of the type."""
+    a type and none equal to an original of the type, also if the originals use up all values of their form."""
     columns = "kind string, value string, attempt int, surrogate string"
     assigned = write_stage(values.withColumn("attempt", F.lit(0)).mapInArrow(lambda b: _draw(b, key), columns), "surrogates")
     while True:

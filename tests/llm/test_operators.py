@@ -164,6 +164,31 @@ def test_surrogates_stay_distinct_when_names_run_out(spark):
     assert len({r.surrogate for r in assigned}) == 100
 
 
+def test_surrogates_outlast_every_short_form(spark):
+    addresses = [("ip", ".".join(f"{i:04d}")) for i in range(10000)]  # all there are of one-digit parts
+    surnames = [("surname", a + b) for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "abcdefghijklmnopqrstuvwxyz"]
+    values = addresses + surnames
+    assigned = privacy.assign_surrogates(spark.createDataFrame(values, "kind string, value string"), b"k").collect()
+    new = {(r.kind, r.surrogate) for r in assigned}
+    assert {(r.kind, r.value) for r in assigned} == set(values) and len(new) == len(assigned) == len(values)
+    assert not new & set(values)
+
+
+def test_account_numbers_keep_valid_check_digits():
+    valid, other = "GB82 WEST 1234 5698 7654 32", "GB83 WEST 1234 5698 7654 32"
+    for attempt in range(6):
+        new = privacy.surrogate("iban", valid, attempt, b"k")
+        assert new[:2] == "GB" and new != valid and privacy._iban_remainder(new) == 1
+    assert len(privacy.surrogate("iban", other, 0, b"k")) == len(other)
+
+
+def test_lines_of_one_very_long_text(spark):
+    count = 200_000
+    text = "\n".join(["alpha", "beta", "gamma", ""] * (count // 4))
+    got = lines.drop_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert got.text.split() == ["alpha", "beta", "gamma"] and got.removed == count // 4 * 3 - 3
+
+
 def test_fuzzy_passages_are_found_with_their_ends(spark):
     rng = random.Random(8)
     passage, noise = _words(rng, 80), [_words(rng, 100) for _ in range(6)]
