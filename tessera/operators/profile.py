@@ -6,6 +6,7 @@ Each profile is one pass with partial aggregation; wide profiles are computed in
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.keys import sequence_id
+_SKETCH_SIZE = 10000  # a sketch's rank is off by one part in this many at most
 
 
 def _tall(df_one_row: DataFrame, names: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -84,41 +85,61 @@ def count_repeated_keys(df: DataFrame, key_expr, name: str = "mark") -> DataFram
     )
 
 
+def _values_at(df: DataFrame, wanted: set[tuple[str, int]], counts: dict[str, int]) -> dict[tuple[str, int], float]:
+    """The value at each wanted (column, rank), ranks counted from 0 among the column's sorted values.
+
+    A search starts with all values of its column.  A sketch proposes two values close to the rank on either side, and
+    one count tells exactly where the rank lies: at one of them, or in a range that now leaves both out.  Only these
+    counts reach the driver; all searches share their two passes, and a few turns settle any number of rows.
+    """
+    found: dict[tuple[str, int], float] = {}
+    searches = {key: (F.lit(True), key[1], counts[key[0]]) for key in wanted}  # range, rank inside it, rows inside it
+    while searches:
+        values = {key: F.when(inside, F.col(f"`{key[0]}`").cast("double")) for key, (inside, _, _) in searches.items()}
+        sketches = []
+        for key, (_, rank, rows) in searches.items():
+            around = [min(1.0, max(0.0, (rank + 0.5) / rows + side * 2 / _SKETCH_SIZE)) for side in (-1, 1)]
+            sketches.append(F.percentile_approx(values[key], around, _SKETCH_SIZE))
+        edges = dict(zip(searches, df.agg(*[s.alias(f"s{i}") for i, s in enumerate(sketches)]).first()))
+        zones = {key: [v < low, v == low, (v > low) & (v < high), (v == high) & (v > low), v > high]
+                 for key, v in values.items() for low, high in [map(F.lit, edges[key])]}
+        tallies = df.agg(*[F.count_if(zone).alias(f"n{i}_{j}") for i, key in enumerate(searches) for j, zone in enumerate(zones[key])]).first()
+        narrower = {}
+        for i, (key, (inside, rank, _)) in enumerate(searches.items()):
+            for zone, rows, value in zip(zones[key], tallies[5 * i:5 * i + 5], (None, edges[key][0], None, edges[key][1], None)):
+                if rank < rows:
+                    if value is None:
+                        narrower[key] = (zone, rank, rows)
+                    else:
+                        found[key] = value
+                    break
+                rank -= rows
+        searches = narrower
+    return found
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> DataFrame:
-    """Exact quantiles with linear interpolation between closest ranks.
+    """Exact quantiles with linear interpolation between closest ranks: column, q, value.
 
-    Values are ranked with the distributed dense numbering (no task holds a whole
-    column); only the two ranks around each requested position are read back.
-    Output: column, q, value.
+    Nothing is sorted or stored: the ranks around each position are found by counting, in a few passes over ``df``, which
+    must give the same rows each time.  Columns without values have no rows.
     """
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols
-    ])).alias("p")).select("p.column", "p.value").where(F.col("value").isNotNull())
-    ranked = sequence_id(long, ["value"], name="rank", start=0, within=["column"])
-    counts = long.groupBy("column").agg(F.count(F.lit(1)).alias("n"))
-    positions = (counts.select("column", "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
-                 .select("column", "q", (F.col("q") * (F.col("n") - 1)).alias("pos")))
-    positions = positions.select("column", "q", "pos", F.floor("pos").alias("lo"), F.ceil("pos").alias("hi"))
-    needed = positions.select("column", F.explode(F.array("lo", "hi")).alias("rank")).distinct()
-    picked = ranked.join(F.broadcast(needed), ["column", "rank"]).select("column", "rank", "value")
-    lo = picked.select("column", F.col("rank").alias("lo"), F.col("value").alias("v_lo"))
-    hi = picked.select("column", F.col("rank").alias("hi"), F.col("value").alias("v_hi"))
-    return (positions.join(lo, ["column", "lo"]).join(hi, ["column", "hi"])
-            .select("column", "q", (F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")))
-                    .alias("value")))
+    sizes = df.agg(*[F.count(F.col(f"`{c}`").cast("double")).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    counts = {c: n for c, n in zip(cols, sizes) if n}
+    places = {(c, float(q)): q * (n - 1) for c, n in counts.items() for q in qs}
+    value = _values_at(df, {(c, rank) for (c, _), at in places.items() for rank in (math.floor(at), math.ceil(at))}, counts)
+    rows = []
+    for (c, q), at in places.items():
+        low, high = value[c, math.floor(at)], value[c, math.ceil(at)]
+        rows.append((c, q, low + (at - math.floor(at)) * (high - low)))
+    return df.sparkSession.createDataFrame(rows, "column string, q double, value double")
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles (interpolated) and max per column."""
-    stats = []
-    for c in cols:
-        v = F.col(c).cast("double")
-        stats.append(df.agg(
-            F.lit(c).alias("column"), F.count(v).alias("count"), F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")))
-    base = stats[0]
-    for s in stats[1:]:
-        base = base.unionByName(s)
+    stats = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    base = _tall(df.agg(*[f(F.col(f"`{c}`").cast("double")).alias(f"{name}__{i}") for i, c in enumerate(cols) for name, f in stats.items()]),
+                 cols, list(stats))
     quart = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     wide = quart.groupBy("column").agg(*[F.max(F.when(F.col("q") == q, F.col("value"))).alias(name)
                                          for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])

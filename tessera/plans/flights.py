@@ -26,6 +26,7 @@ from tessera.operators.quality import (
 )
 from tessera.operators.relational import drop_columns, drop_null_rows, filter_not_in
 from tessera.schemas import AIRCRAFT_REGISTRY, AIRLINES, AIRPORTS, FLIGHT_COLUMNS, FLIGHT_RECORDS
+from tessera.sources.archives import scan_zip_csv
 from tessera.sources.files import stage_csv_positional
 from tessera.session import configure, work_dir
 from tessera.sources.sinks import write_parquet, write_sorted
@@ -72,6 +73,11 @@ SORT_KEYS = {"flights": ["flight_id"], "aircraft": ["n_number"], "airlines": ["i
 
 # Raw files -----------------------------------------------------------------------------
 
+def read_flight_archive(spark: SparkSession, path: str, members: str = "flights-*.csv") -> DataFrame:
+    """Flight records straight from the zip archive they are published in, one task for each file of the archive."""
+    return scan_zip_csv(spark, path, FLIGHT_RECORDS.names, [members])
+
+
 def read_flight_files(spark: SparkSession, flights: str, aircraft: str, airports: str, airlines: str,
                       airports_encoding: str = "ISO-8859-1") -> dict[str, DataFrame]:
     """The four raw CSV inputs with headers, every field as text bound by position to the

@@ -2,6 +2,8 @@
 
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,6 +99,20 @@ def test_statistics_edge_cases(spark):
     assert q == {0.25: 1.0, 0.5: 2.0, 0.9: pytest.approx(3.6)}
 
 
+def test_quantiles_are_exact_for_any_distribution(spark):
+    rng = np.random.default_rng(5)
+    columns = {
+        "spread": rng.normal(size=60_000), "steep": np.exp(rng.normal(scale=80, size=60_000)),
+        "one_value": np.where(rng.random(60_000) < 0.6, 7.0, rng.normal(7, 1e-9, 60_000)), "constant": np.zeros(60_000),
+    }
+    df = spark.createDataFrame(pd.DataFrame(columns)).withColumn("empty", F.lit(None).cast("double"))
+    df = df.withColumn("some", F.when(F.col("spread") > 1, F.col("spread")))
+    qs = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = {(r["column"], r["q"]): r["value"] for r in profile.exact_quantiles(df, df.columns, qs).collect()}
+    columns["some"] = columns["spread"][columns["spread"] > 1]
+    assert got == {(c, q): pytest.approx(np.quantile(v, q), rel=1e-12) for c, v in columns.items() for q in qs}
+
+
 def test_ordering_and_samples(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(20)], "id int, g int")
     assert [r["id"] for r in tail_rows(df, 2, ["id"]).collect()] == [19, 18]

@@ -8,7 +8,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from tessera.schemas import PLAY_LOG
-from tessera.sources import files, sinks
+from tessera.sources import archives, files, sinks
 
 
 def test_json_tree_keeps_relative_paths(spark, scratch):
@@ -67,12 +67,29 @@ def test_zip_members_and_manifest(spark, scratch):
         zf.writestr("b.csv", "h\n3\n")
     with open(os.path.join(scratch, "x.zip"), "wb") as fh:
         fh.write(buf.getvalue())
-    lines = files.scan_zip_members(spark, scratch, members=["a.csv"]).collect()
+    lines = archives.scan_zip_members(spark, scratch, members=["a.csv"]).collect()
     assert [(r["member"], r["line_no"], r["line"]) for r in lines] == [("a.csv", 1, "h"), ("a.csv", 2, "1"), ("a.csv", 3, "2")]
     manifest = files.list_files(spark, scratch, "*.zip").collect()
     assert len(manifest) == 1 and manifest[0]["length"] == len(buf.getvalue())
 
 
+def test_zip_archive_of_many_files_is_read_by_many_tasks(spark, scratch):
+    # made-up records with everything that CSV has to quote
+    values = ["0005", " padded ", 'a "quote", a comma', "back\\slash\\", "line\nbreak", "cr\rlf\r\n", "é", "", None, "NA", "null"]
+    quoted = ['' if v is None else '"' + v.replace('"', '""') + '"' for v in values]
+    with zipfile.ZipFile(os.path.join(scratch, "all.zip"), "w", zipfile.ZIP_DEFLATED) as zf:
+        for i in range(12):
+            zf.writestr(f"part/flights-{i}.csv", "n,other,v\n" + "".join(f"{i},x,{q}\n" for q in quoted))
+        zf.writestr("part/airlines.csv", "n,v\n99,unwanted\n")
+        zf.writestr("part/flights-empty.csv", "n,other,v\n")
+    df = archives.scan_zip_csv(spark, os.path.join(scratch, "all.zip"), ["v", "n", "absent"], ["part/flights-*.csv"])
+    rows = df.withColumn("task", F.spark_partition_id()).collect()
+    key = lambda r: (r[0], r[1] is None, r[1] or "")
+    assert sorted([(r.n, r.v) for r in rows], key=key) == sorted([(str(i), v) for i in range(12) for v in values], key=key)
+    assert len({r.task for r in rows}) == 12 and {r.absent for r in rows} == {None}
+    assert archives.scan_zip_csv(spark, scratch, ["v"], ["no such file"]).count() == 0
+
+
 def test_insert_ignore_and_upsert_are_repeatable(spark, scratch):
     target = f"{scratch}/users"
     stored = spark.createDataFrame([(1, "a", 1)], "user_id int, name string, ts int")
