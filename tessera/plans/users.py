@@ -3,7 +3,7 @@
 A first load covers plays before a cut-off; a later batch covers the rest.  The jobs
 show the three ways a batch meets stored rows: stored rows win (insert-ignore), the
 batch wins (upsert into a new version), or declared constraints split accepted from
-rejected rows.
+rejected rows.  Listeners who cancel their account can be erased from the stored tables.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.keys import first_per_key, identity_id, latest_per_key, sequence_id
+from tessera.operators.keys import first_per_key, identity_id, sequence_id
 from tessera.operators.quality import enforce_constraints
-from tessera.plans.music import DIM_USERS_SQL, PLAY_ORDER, USER_COLUMNS, plays, user_id, user_rows
+from tessera.plans.music import (
+    DIM_USERS_SQL, FACT_COLUMNS, PLAY_ORDER, USER_COLUMNS, dim_users, fact_plays, plays, user_id, user_rows,
+)
 from tessera.schemas import PLAY_LOG
 from tessera.session import configure, work_dir
 from tessera.sources.files import scan_run_dates, select_run_dates
-from tessera.sources.sinks import insert_ignore, read_current, upsert, write_parquet, write_version
+from tessera.sources.parts import erase_keys, read_buckets, upsert, write_parts
+from tessera.sources.sinks import insert_ignore, write_parquet
 from tessera.sources.tables import read_table
 
 CUTOFF = datetime(2018, 11, 16, tzinfo=timezone.utc)
@@ -47,13 +50,25 @@ def users_insert_ignore(spark: SparkSession, log: DataFrame, target: str, cutoff
 
 
 def users_upsert(spark: SparkSession, log: DataFrame, root: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Latest users before the cut-off as version 1; merging the later batch writes
-    version 2, which readers pick up once committed."""
-    first, later = split_at(log, cutoff)
-    order = list(PLAY_ORDER)
-    write_version(spark, root, latest_per_key(user_rows(first, keep_order=True), ["user_id"], order))
-    upsert(spark, root, user_rows(later, keep_order=True), ["user_id"], order)
-    return read_current(spark, root).select(*USER_COLUMNS)
+    """Latest users before the cut-off as version 1; merging the later batch writes version 2, with the buckets
+    that changed, which readers pick up once committed."""
+    rows = [user_rows(part, keep_order=True) for part in split_at(log, cutoff)]
+    for batch in rows:
+        upsert(spark, root, batch, ["user_id"], list(PLAY_ORDER))
+    return read_buckets(spark, root, rows[0].schema).select(*USER_COLUMNS)
+
+
+def forget_listeners(spark: SparkSession, log: DataFrame, catalog: DataFrame, target: str) -> DataFrame:
+    """Store the songplays and users, then erase everyone who cancelled their account from both; return the songplays left.
+
+    Stored files without a row of these listeners are not rewritten.  Plays without a listener id stay.
+    """
+    write_parts(fact_plays(log, catalog), f"{target}/songplays", ["user_id", "start_time", "songplay_id"])
+    write_parts(dim_users(log), f"{target}/users", ["user_id"])
+    cancelled = log.where(F.col("page") == "Cancellation Confirmation").select(user_id().alias("user_id")).distinct()
+    for table in ("songplays", "users"):
+        erase_keys(spark, f"{target}/{table}", cancelled)
+    return spark.read.parquet(f"{target}/songplays").select(*FACT_COLUMNS)
 
 
 def user_constraint_split(log: DataFrame) -> DataFrame:
@@ -101,6 +116,10 @@ def users_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users_upsert(spark, _log(spark, tables_dir), work_dir(spark, "users_upsert"))
 
 
+def forget_listeners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forget_listeners(spark, _log(spark, tables_dir), read_table(spark, tables_dir, "song_catalog"), work_dir(spark, "forget_listeners"))
+
+
 def user_constraint_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split candidates, store accepted rows as users and rejected rows in quarantine."""
     split = user_constraint_split(_log(spark, tables_dir))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.keys import first_per_key, latest_per_key
+from tessera.operators.keys import first_per_key
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -67,7 +67,8 @@ def insert_ignore(spark: SparkSession, target: str, batch: DataFrame, key: Seque
     fresh.write.mode("append").parquet(target)
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path's filesystem and the path itself, as Hadoop objects."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -75,13 +76,13 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists on its (Hadoop) filesystem."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version of a versioned table, or None."""
-    fs, hroot = _fs(spark, root)
+    fs, hroot = hadoop_path(spark, root)
     if not fs.exists(hroot):
         return None
     best = None
@@ -116,20 +117,10 @@ def prune_own_versions(spark: SparkSession, written: list[str], keep: int = 2) -
     readers use; the one before it is what a replayed batch rebuilds from)."""
     while len(written) > keep:
         path = written.pop(0)
-        fs, hpath = _fs(spark, path)
+        fs, hpath = hadoop_path(spark, path)
         fs.delete(hpath, True)
 
 
-def upsert(spark: SparkSession, root: str, batch: DataFrame, key: Sequence[str],
-           order: Sequence[Column | str]) -> str:
-    """Merge a batch into a versioned table: the batch's latest row per key replaces the
-    stored row with that key.  Writes a new version and returns its folder."""
-    stored = read_current(spark, root, batch.schema)
-    newest = latest_per_key(batch, key, order)
-    merged = stored.join(newest.select(*key), on=list(key), how="left_anti").unionByName(newest)
-    return write_version(spark, root, merged)
-
-
 def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str], clustering: Sequence[str] = (),
                 mode: str = "overwrite", tasks: int | None = None) -> None:
     """Store a copy laid out for lookups by ``partition_key`` (then ``clustering``).

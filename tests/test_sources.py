@@ -8,7 +8,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from tessera.schemas import PLAY_LOG
-from tessera.sources import archives, files, sinks
+from tessera.sources import archives, files, parts, sinks
 
 
 def test_json_tree_keeps_relative_paths(spark, scratch):
@@ -100,13 +100,44 @@ def test_insert_ignore_and_upsert_are_repeatable(spark, scratch):
         got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
         assert got == [(1, "a", 1), (2, "b", 2)]
     root = f"{scratch}/versions"
-    sinks.write_version(spark, root, stored)
+    parts.upsert(spark, root, stored, ["user_id"], ["ts"])
     for _ in range(2):
-        sinks.upsert(spark, root, batch, ["user_id"], ["ts"])
-        got = sorted(tuple(r) for r in sinks.read_current(spark, root).collect())
+        parts.upsert(spark, root, batch, ["user_id"], ["ts"])
+        got = sorted(tuple(r) for r in parts.read_buckets(spark, root, stored.schema).collect())
         assert got == [(1, "z", 5), (2, "c", 3)]
 
 
+def _stored_files(root):
+    return {os.path.join(folder, f): os.stat(os.path.join(folder, f)).st_mtime_ns
+            for folder, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+
+def test_upsert_writes_only_the_buckets_of_its_batch(spark, scratch):
+    root, schema = f"{scratch}/users", "user_id int, name string, ts int"
+    parts.upsert(spark, root, spark.createDataFrame([(i, "old", 1) for i in range(500)], schema), ["user_id"], ["ts"], buckets=16)
+    before = _stored_files(root)
+    touched = parts.upsert(spark, root, spark.createDataFrame([(7, "new", 0)], schema), ["user_id"], ["ts"], buckets=16)
+    after = _stored_files(root)
+    assert len(touched) == 1 and before.items() <= after.items() and len(after) == len(before) + 1
+    assert parts.upsert(spark, root, spark.createDataFrame([], schema), ["user_id"], ["ts"], buckets=16) == []
+    got = {r.user_id: r.name for r in parts.read_buckets(spark, root, spark.createDataFrame([], schema).schema).collect()}
+    assert got == {i: "new" if i == 7 else "old" for i in range(500)}
+
+
+def test_erased_keys_leave_no_row_and_other_files_alone(spark, scratch):
+    rows = [(k, i) for k in range(40) for i in range(5)] + [(100, i) for i in range(400)] + [(None, 1), (None, 1)]
+    parts.write_parts(spark.createDataFrame(rows, "k int, i int"), f"{scratch}/t", ["k", "i"], parts=12)
+    before = _stored_files(f"{scratch}/t")
+    gone = spark.createDataFrame([(3,), (100,), (None,), (77,)], "k int")  # 100 fills several parts alone
+    touched = parts.erase_keys(spark, f"{scratch}/t", gone)
+    after = _stored_files(f"{scratch}/t")
+    untouched = {f: t for f, t in before.items() if not any(f"part={p}/" in f for p in touched)}
+    assert len(untouched) > 1 and untouched.items() <= after.items()
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    assert sorted([(r.k, r.i) for r in spark.read.parquet(f"{scratch}/t").collect()], key=key) == sorted([r for r in rows if r[0] not in (3, 100)], key=key)
+    assert parts.erase_keys(spark, f"{scratch}/t", gone) == [] and _stored_files(f"{scratch}/t") == after
+
+
 def test_keyed_store_answers_point_lookups(spark, scratch):
     df = spark.range(1000).select((F.col("id") % 50).alias("s"), F.col("id").alias("i"))
     sinks.write_keyed(df, f"{scratch}/k", ["s"], ["i"])
