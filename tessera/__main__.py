@@ -14,11 +14,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import flights, music, posts, products, sessions, users
+from tessera.plans import flights, listeners, music, posts, products, recommendations, sessions, users
 from tessera.session import configure
 from tessera.streaming import incremental
 
-_MODULES = (music, users, sessions, flights, posts, products, incremental)
+_MODULES = (music, users, listeners, recommendations, sessions, flights, posts, products, incremental)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
