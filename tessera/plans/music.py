@@ -332,7 +332,7 @@ def closest_catalog_songs(log: DataFrame, catalog: DataFrame, threshold: float =
     # Rows that only differ in case or outer white space are equally similar, so the least of them stands for all.
     listed = (catalog.where("title IS NOT NULL AND artist_name IS NOT NULL")
               .groupBy(loose_text("title").alias("title"), loose_text("artist_name").alias("artist")).agg(F.min(F.struct("title", "artist_name")).alias("least")))
-    best = (similar_rows(played, listed, ["title", "artist"], threshold).groupBy("left")
+    best = (similar_rows(played, listed, ["artist", "title"], threshold).groupBy("left")
             .agg(F.min(F.struct((-F.col("similarity")).alias("minus"), F.col("right.least").alias("least"))).alias("best")))
     found = unmatched.join(best, (loose_text("song") == F.col("left.title")) & (loose_text("artist") == F.col("left.artist")))
     return found.select("song", "artist", "plays", "best.least.*", (-F.col("best.minus")).alias("similarity"))

@@ -2,6 +2,7 @@
 
 import random
 
+from tessera.operators import similarity
 from tessera.operators.similarity import similar_rows
 from tessera.operators.timelines import as_of_join
 from tessera.session import configure
@@ -35,3 +36,20 @@ def test_all_similar_rows_are_found(spark):
         share = lambda a, b: len(_grams(a) & _grams(b)) / len(_grams(a) | _grams(b))
         exp = {(*x, *y): min(share(x[0], y[0]), share(x[1], y[1])) for x in left for y in right}
         assert {(*r.left, *r.right): r.similarity for r in got} == {k: v for k, v in exp.items() if v >= threshold}
+
+
+def test_rows_of_one_very_common_text_are_found_and_only_alike_rows_are_kept(spark, monkeypatch, capsys):
+    configure(spark)
+    monkeypatch.setattr(similarity, "_LARGE", 20)
+    rng = random.Random(3)
+    titles = sorted({" ".join(rng.choices(["moon", "river", "sun", "stone", "älter", "\U0001f319"], k=3)) for _ in range(90)})
+    left, right = titles[::2], titles[1::2]
+    got = similar_rows(spark.createDataFrame([("the band", t) for t in left], "a string, t string"),
+                       spark.createDataFrame([("the bands", t) for t in right] + [("other", "moon river")], "a string, t string"), ["a", "t"])
+    share = lambda a, b: len(_grams(a) & _grams(b)) / len(_grams(a) | _grams(b))
+    exp = {(x, y): min(share("the band", "the bands"), share(x, y)) for x in left for y in right}
+    rows = got.collect()
+    assert {(r.left.t, r.right.t): r.similarity for r in rows} == {k: v for k, v in exp.items() if v >= 0.5}
+    assert len(rows) == len({(r.left.t, r.right.t) for r in rows})
+    got.explain()
+    assert "keys=[left" not in capsys.readouterr().out  # pairs are judged where they meet, not gathered first
