@@ -1,5 +1,7 @@
 """Readers and writers round-trip through fresh folders."""
 
+import datetime as dt
+import gzip
 import io
 import json
 import os
@@ -176,3 +178,11 @@ def test_scan_run_dates_skips_dates_without_files(spark, scratch):
     assert [(r["ts"], r["file_path"]) for r in got.collect()] == [(2, "log_data/2018/11/2018-11-02-events.json")]
     none = files.scan_run_dates(spark, scratch, "log_data/{year}/{month:02d}/{date}", days[:1], PLAY_LOG)
     assert none.count() == 0 and none.columns == PLAY_LOG.fieldNames()
+
+
+def test_compressed_log_files_keep_the_path_of_the_file_they_hold(spark, scratch):
+    os.makedirs(f"{scratch}/log_data/2018/11")
+    with gzip.open(f"{scratch}/log_data/2018/11/2018-11-01-events.json.gz", "wt") as out:
+        out.write('{"ts": 1}\n')  # a made-up event
+    got = files.scan_run_dates(spark, scratch, "log_data/{year}/{month:02d}/{date}", [dt.date(2018, 11, 1)], PLAY_LOG)
+    assert [(r.ts, r.file_path) for r in got.collect()] == [(1, "log_data/2018/11/2018-11-01-events.json")]
