@@ -2,11 +2,12 @@
 
 An event is a whole row.  Events are stored by the day of their ``ts``, so a copy can only lie in that day's folders, however
 long ago the first one arrived: a micro-batch is compared with the stored events of its own days, and no state grows with the log.
+Rows are compared by a digest of all their columns, which is stored with them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.schemas import PLAY_LOG
@@ -14,7 +15,13 @@ from tessera.sources.sinks import path_exists
 
 _EVENT = [f for f in PLAY_LOG if f.name != "file_path"]
 EVENT_COLUMNS = [f.name for f in _EVENT]
-_STORED = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _EVENT) + ", event_key bigint, batch_id bigint, event_day date"
+_STORED = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _EVENT) + ", event_key binary, batch_id bigint, event_day date"
+
+
+def event_key() -> Column:
+    """128 bits of the SHA-256 of a whole event; nulls differ from every text."""
+    values = [(F.col(f.name) + 0.0).alias(f.name) if f.dataType.simpleString() == "double" else F.col(f.name) for f in _EVENT]  # -0.0 equals 0.0
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)), 1, 16)
 
 
 def read_events(spark: SparkSession, target: str) -> DataFrame:
@@ -39,13 +46,13 @@ def load_events_once(spark: SparkSession, source: str, target: str, checkpoint:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         day = F.to_date(F.timestamp_millis("ts"))
-        fresh = batch.select(*EVENT_COLUMNS).distinct().withColumns({"event_key": F.xxhash64(*EVENT_COLUMNS), "event_day": day})
+        # Rows are shuffled once, by a digest of all their columns; of stored events only the digest is read.
+        fresh = (batch.select(event_key().alias("event_key"), day.alias("event_day"), *EVENT_COLUMNS)
+                 .repartition("event_key").dropDuplicates(["event_key"]))
         if batch_id and path_exists(spark, target):
             days = [r[0] for r in batch.select(day).distinct().collect()]  # the days that these files tell of
             seen = _stored(spark, target).where(F.col("event_day").isin(days) & (F.col("batch_id") < batch_id))
-            seen = seen.select(*[F.col(c).alias(f"seen_{c}") for c in ["event_day", "event_key", *EVENT_COLUMNS]])
-            equal = [F.col(c) == F.col(f"seen_{c}") for c in ("event_day", "event_key")]
-            fresh = fresh.join(seen, equal + [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in EVENT_COLUMNS], "left_anti")
+            fresh = fresh.join(seen.select("event_key"), "event_key", "left_anti")
         (fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "event_day").parquet(target))
 

@@ -62,3 +62,11 @@ def test_sessions_are_written_once_when_they_are_over(spark, scratch):
     assert found(listening.read_sessions(spark, f"{scratch}/out")) == everything
     log = spark.read.schema(PLAY_LOG).json([f"{scratch}/in/00{i}.json" for i in range(3)])
     assert found(listening.listening_sessions(log)) == everything
+
+
+def test_events_are_told_apart_by_every_column(spark):
+    rows = [dict(dict.fromkeys(delivery.EVENT_COLUMNS), ts=1, **more) for more in (  # made-up events
+        {}, {"artist": ""}, {"artist": "null"}, {"song": ""}, {"artist": "a", "song": "b"}, {"artist": "b", "song": "a"}, {"length": 0.0}, {"length": -0.0})]
+    events = spark.createDataFrame([tuple(r[c] for c in delivery.EVENT_COLUMNS) for r in rows], ", ".join(delivery._STORED.split(", ")[:len(delivery.EVENT_COLUMNS)]))
+    keys = [bytes(r[0]) for r in events.select(delivery.event_key()).collect()]
+    assert len(set(keys)) == len(rows) - 1 and keys[-1] == keys[-2] and {len(k) for k in keys} == {16}
