@@ -186,3 +186,19 @@ def test_compressed_log_files_keep_the_path_of_the_file_they_hold(spark, scratch
         out.write('{"ts": 1}\n')  # a made-up event
     got = files.scan_run_dates(spark, scratch, "log_data/{year}/{month:02d}/{date}", [dt.date(2018, 11, 1)], PLAY_LOG)
     assert [(r.ts, r.file_path) for r in got.collect()] == [(1, "log_data/2018/11/2018-11-01-events.json")]
+
+
+def test_small_folders_read_back_as_spark_writes_them(spark, scratch):
+    odd = ["a", "", None, "a/b=c", "50% é:*", "__x", 'q"\\[x]', "2018"]
+    rows = [(y, a, f"song {i}", float(i)) for i, (y, a) in enumerate([(y, a) for y in (None, 0, 1999) for a in odd] * 3)]
+    df = spark.createDataFrame(rows, "year int, artist string, title string, length double").repartition(5)
+    sinks.write_partitioned(df, f"{scratch}/plain", ["year", "artist"])
+    for _ in range(2):  # a rerun replaces the table
+        sinks.write_small_folders(df, f"{scratch}/small", ["year", "artist"], spread=["title"], tasks=3)
+        plain, small = (spark.read.parquet(f"{scratch}/{t}") for t in ("plain", "small"))
+        assert small.schema == plain.schema and small.count() == len(rows) and small.exceptAll(plain).isEmpty()
+    folders = [{os.path.relpath(d, f"{scratch}/{t}") for d, _, names in os.walk(f"{scratch}/{t}") if any(n.endswith(".parquet") for n in names)}
+               for t in ("plain", "small")]
+    assert folders[0] == folders[1]
+    sinks.write_small_folders(df.where("false"), f"{scratch}/small", ["year", "artist"])
+    assert [n for n in os.listdir(f"{scratch}/small") if not n.startswith((".", "_"))] == []
