@@ -1,8 +1,8 @@
 """Songs that listeners may like but haven't played yet.
 
 Listeners are grouped by the artists they play.  Each group has one list of all songs, ordered by what the group and
-everyone else play.  A listener is recommended the first songs of the list that are new to them: with n songs played
-they lie among the first n + 10, so the work grows with the plays and not with listeners times songs.
+everyone else play.  A listener is recommended the first songs of the list that are new to them: they lie in the gaps
+between the places of the songs played, so the work grows with the plays and not with listeners times songs.
 """
 
 from __future__ import annotations
@@ -54,19 +54,27 @@ def recommend_songs(counts: DataFrame, k: int = 10, tastes: int = TASTES) -> Dat
     """
     counts = write_stage(counts, "play_counts")
     groups = write_stage(listener_tastes(counts, tastes), "listener_tastes")
-    everyone = counts.groupBy(*SONG).agg(F.sum("times").alias("all_times"))
-    own = counts.join(groups, "user_id").groupBy("taste", *SONG).agg(F.sum("times").alias("own_times"))
+    # Songs are numbered in the order that settles equal scores, so that later steps pass on numbers instead of names.
+    songs = write_stage(sequence_id(counts.groupBy(*SONG).agg(F.sum("times").alias("all_times")), SONG, name="song_no"), "numbered_songs")
+    heard = write_stage(counts.join(songs, SONG).join(groups, "user_id").select("user_id", "taste", "song_no", "times"), "heard_songs")
+    own = heard.groupBy("taste", "song_no").agg(F.sum("times").alias("own_times"))
     totals = own.groupBy("taste").agg(F.sum("own_times").alias("own_total"))
-    total = counts.agg(F.sum("times")).first()[0] or 1
-    listed = everyone.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1)))).join(own, ["taste", *SONG], "left").join(totals, "taste")
+    total, last = songs.agg(F.coalesce(F.sum("all_times"), F.lit(1)), F.count(F.lit(1))).first()
+    listed = (songs.select("song_no", "all_times", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1))).alias("taste"))
+              .join(own, ["taste", "song_no"], "left").join(totals, "taste"))
     score = OWN_WEIGHT * F.coalesce("own_times", F.lit(0)) / F.col("own_total") + (1 - OWN_WEIGHT) * F.col("all_times") / total
-    lists = sequence_id(listed.select("taste", score.alias("score"), *SONG), [F.col("score").desc(), *SONG], name="place", within=["taste"])
-
-    reach = counts.groupBy("user_id").agg((F.count(F.lit(1)) + k).alias("reach")).join(groups, "user_id")
-    places = reach.select("user_id", "taste", F.explode(F.sequence(F.lit(1).cast("bigint"), "reach")).alias("place"))
-    new = places.join(lists, ["taste", "place"]).join(counts, ["user_id", *SONG], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))  # tasks pass on k rows a listener
-    return new.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", *SONG)
+    lists = write_stage(sequence_id(listed.select("taste", score.alias("score"), "song_no"), [F.col("score").desc(), "song_no"], name="place", within=["taste"])
+                        .select("taste", "place", "song_no"), "song_lists")
+
+    # New songs fill the gaps between the places of those heard; the end of the list closes the last gap.
+    heard_places = heard.join(lists, ["taste", "song_no"]).select("user_id", "taste", "place")
+    places = heard_places.unionByName(groups.select("user_id", "taste", F.lit(last + 1).cast("bigint").alias("place")))
+    in_order = Window.partitionBy("user_id").orderBy("place")
+    gaps = places.withColumns({"nth": F.row_number().over(in_order), "before": F.lag("place", 1, 0).over(in_order)})
+    first, final = F.col("before") - F.col("nth") + 2, F.least(F.col("place") - F.col("nth"), F.lit(k))
+    new = gaps.where(first <= final).select("user_id", "taste", "nth", F.explode(F.sequence(first, final)).alias("rank"))
+    new = new.select("user_id", "taste", F.col("rank").cast("int").alias("rank"), (F.col("rank") + F.col("nth") - 1).alias("place"))
+    return new.join(lists, ["taste", "place"]).join(songs, "song_no").select("user_id", "rank", *SONG)
 
 
 def held_out_share(log: DataFrame, since: datetime = HELD_OUT_FROM) -> DataFrame:

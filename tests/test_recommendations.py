@@ -38,3 +38,17 @@ def test_held_out_plays_confirm_the_recommendations(spark, data_root):
     configure(spark)
     shares = {r.tastes: r for r in recommendations.held_out_share(read_table(spark, os.path.join(data_root, "sf0.1"), "play_log")).collect()}
     assert shares[1].listeners > 500 and shares[recommendations.TASTES].share >= 0.9 * shares[1].share
+
+
+def test_played_songs_are_told_apart_by_number(spark, capsys):
+    configure(spark)
+    counts = spark.createDataFrame([(u, f"song {i}", "artist", 1 + i) for u in range(5) for i in range(3 * u + 1)],
+                                   "user_id int, song string, artist string, times long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        recommendations.recommend_songs(counts, tastes=1).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("artist#" in line for line in shuffles)
