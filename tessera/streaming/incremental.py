music_daily_load: read the log's files less often

Symptom: Loading a range of run dates parsed its JSON log files three times: for the plays, for the listeners' versions and for the null checks.
Evidence: These three scans took about 146 of the job's task seconds, mostly because the test for 30 run dates worked out each row's path again for every date; the job read 15,997,861 rows and took 5,247 CPU seconds a GB (ten times sf0.1).
Fix: One pass stages the plays with their listener's attributes, which both tables are written from; the run dates are looked up in one list; the staged dates are only counted again where a date is reloaded.
Effect: at 1 GB of input CPU 3041 -> 1654 s, shuffle 4.04 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 4.86 GB, longest task 65 -> 28 s, peak JVM execution memory of a task 303 -> 286 MB; at 6 GB of input CPU 16852 -> 7935 s, shuffle 24.22 -> 27.92 GB, spill 0.00 -> 0.20 GB, read 33.93 -> 28.98 GB, longest task 241 -> 68 s, peak JVM execution memory of a task 873 -> 941 MB; with hot keys, at 1 GB of input CPU 3423 -> 1784 s, shuffle 4.06 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 4.81 GB, longest task 79 -> 35 s, peak JVM execution memory of a task 303 -> 286 MB.

@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,25 +46,28 @@ def run_dates(start: date, end: date) -> list[date]:
     return [start + timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def scheduled_fact(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Scheduled-preset fact rows with the run date of their file."""
+def scheduled_fact(log: DataFrame, catalog: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Scheduled-preset fact rows with the run date of their file, and ``more`` columns of their play."""
     pairs = music.matched_pairs(log, catalog, "scheduled")
     start = from_epoch_ms_truncated("ts")
     return pairs.select(
         run_date_of().alias("load_date"),
         hash_key(F.col("sessionId").cast("string"), F.date_format(start, "yyyy-MM-dd HH:mm:ss")).alias("songplay_id"),
         start.alias("start_time"), music.user_id().alias("user_id"), "level", "song_id", "artist_id",
-        F.col("sessionId").cast("int").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
+        F.col("sessionId").cast("int").alias("session_id"), "location", F.col("userAgent").alias("user_agent"), *more)
 
 
 def _replace_dates(rows: DataFrame, path: str, dates: list[date], spread: list[str]) -> None:
-    """Replace the ``load_date`` partitions of ``dates``; those without rows any more become empty.
+    """Replace the ``load_date`` partitions of ``dates`` by staged rows; those without rows any more become empty.
 
     If none of the dates has rows they all become empty partitions, so that a first load leaves a readable table.
     """
-    spark, rows = rows.sparkSession, write_stage(rows, "loaded_dates")
+    spark = rows.sparkSession
+    stored = lambda: {day for day in dates if path_exists(spark, f"{path}/load_date={day}")}
+    reloaded = stored()
     write_partitioned(rows, path, ["load_date"], spread=spread, dynamic=True)
-    filled = {r[0] for r in rows.select("load_date").distinct().collect()}
+    # Only where dates are loaded again, a stored partition doesn't tell whether the new rows hold its date.
+    filled = (not reloaded and stored()) or {r[0] for r in rows.select("load_date").distinct().collect()}
     for day in dates:
         if day not in filled and (not filled or path_exists(spark, f"{path}/load_date={day}")):
             write_parquet(rows.drop("load_date").limit(0), f"{path}/load_date={day}")
@@ -79,12 +83,13 @@ def load_date_range(spark: SparkSession, log: DataFrame, catalog: DataFrame, sta
     base = target.rstrip("/")
     dates = run_dates(start, end)
     selected = select_run_dates(log, LOG_PREFIX, dates)
-    seen = music.plays(selected).select("*", run_date_of().alias("load_date"))
-    versions = (seen.select("load_date", music.user_id().alias("user_id"), F.col("firstName").alias("first_name"),
-                            F.col("lastName").alias("last_name"), "gender", "level")
+    # The log is read once for both tables: every play has a fact row, which carries its listener's attributes as well.
+    loaded = write_stage(scheduled_fact(selected, catalog, ["firstName", "lastName", "gender"]), "loaded_plays")
+    versions = (loaded.select("load_date", "user_id", F.col("firstName").alias("first_name"),
+                              F.col("lastName").alias("last_name"), "gender", "level")
                 .where(F.col("user_id").isNotNull()).distinct())
-    _replace_dates(scheduled_fact(selected, catalog), f"{base}/songplays", dates, spread=["start_time"])
-    _replace_dates(versions, f"{base}/user_versions", dates, spread=["user_id"])
+    _replace_dates(loaded.select(*SCHEDULED_FACT), f"{base}/songplays", dates, spread=["start_time"])
+    _replace_dates(write_stage(versions, "loaded_versions"), f"{base}/user_versions", dates, spread=["user_id"])
     fact = spark.read.parquet(f"{base}/songplays")
     dims = {
         "users": spark.read.parquet(f"{base}/user_versions").select(*music.USER_COLUMNS).distinct(),

@@ -40,6 +40,25 @@ def test_reloading_a_date_keeps_the_other_dates_and_clears_an_emptied_one(spark,
     assert [r.user_id for r in spark.read.parquet(f"{scratch}/users").collect()] == [2]
 
 
+def test_a_load_reads_the_log_once_for_plays_and_user_versions(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(1, 1541030400000, "1", "free", "NextSong"), (1, 1541030401000, "1", "free", "NextSong"), (2, 1541116800000, "1", "paid", "NextSong"),
+            (2, 1541116800000, "", "free", "NextSong"), (2, 1541116800000, None, None, "NextSong"), (2, 1541116800000, "3", "free", "Home")]
+    log, twice = _log(spark, rows).mapInArrow(counted, PLAY_LOG), _catalog(spark).union(_catalog(spark))
+    incremental.load_date_range(spark, log, twice, dt.date(2018, 11, 1), dt.date(2018, 11, 3), scratch)
+    assert read.value == len(rows)
+    versions = spark.read.parquet(f"{scratch}/user_versions").select("load_date", "user_id", "first_name", "last_name", "gender", "level").collect()
+    assert sorted((r[0].day, *r[1:]) for r in versions) == [(1, 1, "Ada", None, None, "free"), (2, 1, "Ada", None, None, "paid")]
+    fact = spark.read.parquet(f"{scratch}/songplays")
+    assert fact.count() == 2 * 5 and sorted(fact.columns) == sorted(incremental.SCHEDULED_FACT)
+
+
 def test_late_files_neither_age_users_nor_repeat_ids(spark, scratch):
     for i, rows in enumerate([[(2, 2000, "1", "paid", "NextSong"), (2, 3000, "2", "free", "NextSong")],
                               [(1, 1000, "1", "free", "NextSong")]]):

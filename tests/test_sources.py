@@ -166,6 +166,19 @@ def test_csv_reader_keeps_quoted_empty_text(spark, scratch):
     assert got == [("A1", "", "1999"), ("A2", None, "2001")]
 
 
+def test_run_dates_are_looked_up_at_once_by_the_start_of_a_path(spark):
+    paths = ["2018/1", "2018/1/x", "2018/10", "2018/12/y", "2018/9", "2018/2", "2019/1", "201", "", None]
+    df = spark.createDataFrame([(p,) for p in paths], "file_path string")
+    for template, dates in [("{year}/{month}", [dt.date(2018, 1, 5), dt.date(2018, 10, 1)]), ("{year}/{month:02d}", [dt.date(2018, 10, 1)]), ("{year}", [])]:
+        starts = tuple(files.render_prefix(template, d) for d in dates)
+        got = [r[0] for r in files.select_run_dates(df, template, dates).collect()]
+        assert got == [p for p in paths if p and p.startswith(starts)]
+    computed = df.select(F.regexp_replace("file_path", "x", "y").alias("file_path"))
+    year = [dt.date(2018, 1, 1) + dt.timedelta(days=i) for i in range(365)]
+    plan = files.select_run_dates(computed, "{date}", year)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") < 10
+
+
 def test_scan_run_dates_skips_dates_without_files(spark, scratch):
     import datetime as dt
 
